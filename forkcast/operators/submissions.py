@@ -28,9 +28,11 @@ def rating_reason() -> Column:
     )
 
 
-def check_rating_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+def check_rating_lines(lines: DataFrame, dedupe: bool = True, keep_raw: bool = False) -> DataFrame:
     """One row per rating line: batch_id, line_no, user, item, rating,
-    submitted_at, reason (null when valid; typed fields null when not)."""
+    submitted_at, reason (null when valid; typed fields null when not).
+    ``keep_raw`` also keeps the submitted text (user_ref, venue_ref,
+    rating_text), as the quarantine stores it."""
     if dedupe:
         lines = lines.dropDuplicates(list(LINE_KEY))
     checked = lines.withColumn("reason", rating_reason())
@@ -43,6 +45,7 @@ def check_rating_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(valid, parse_rating(F.col("rating"))).alias("rating"),
         "submitted_at",
         "reason",
+        *([F.col("user_ref"), F.col("venue_ref"), F.col("rating").alias("rating_text")] if keep_raw else []),
     )
 
 

@@ -3,6 +3,7 @@ tables, and a comparison of a Spark result with reference SQL."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -70,6 +71,8 @@ def duck(tables_dir):
 
 
 def _norm(value):
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
