@@ -269,3 +269,19 @@ MODEL_SAVE_LOAD_SQL = f"""
 WITH {_FACTOR_CTES}
 SELECT 'user' AS side, id, features FROM uf UNION ALL SELECT 'venue', id, features FROM vf
 """
+
+STREAM_RECOMMEND_SEARCHES_SQL = f"""
+WITH {sql_text.RESTAURANTS_CTE}, {_FACTOR_CTES}, {_VALID_USERS_CTE},
+scored AS (
+  SELECT u.id AS "user", v.id AS item, {_SCORE.format(a='u.features', b='v.features')} AS score
+  FROM (SELECT DISTINCT "user" FROM valid_users) s JOIN uf u ON u.id = s."user" CROSS JOIN vf v
+),
+top AS (
+  SELECT "user", CAST(row_number() OVER (PARTITION BY "user" ORDER BY score DESC, item) AS INTEGER) AS rank,
+         item, score
+  FROM scored QUALIFY rank <= 10
+)
+SELECT s.request_id, t.rank, t.item AS restaurant_id_hash, r.business_id, t.score AS rating
+FROM valid_users s JOIN top t ON t."user" = s."user"
+JOIN restaurants r ON r.restaurant_id_hash = t.item
+"""

@@ -186,3 +186,14 @@ SELECT "user", count(*) FILTER (WHERE origin = 'review') AS n_reviews,
        count(*) FILTER (WHERE origin = 'submission') AS n_submissions, avg(rating) AS mean_rating
 FROM training GROUP BY "user"
 """
+
+RATINGS_TABLE_SQL = f"""
+WITH {_LINES_CTE}
+SELECT batch_id, line_no, u::INTEGER AS "user", v::INTEGER AS item, r AS rating FROM checked WHERE reason IS NULL
+"""
+
+REQUESTS_TABLE_SQL = f"""
+WITH {sql_text.VALID_SEARCHES_CTE}
+SELECT v.request_id, v."user", v.zipcode, s.submitted_at
+FROM valid_searches v JOIN (SELECT DISTINCT request_id, submitted_at FROM search_log) s USING (request_id)
+"""
