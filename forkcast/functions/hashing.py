@@ -26,5 +26,6 @@ def string_hash32(col: Column) -> Column:
         F.lit(0).cast("bigint"),
         lambda acc, unit: F.pmod(acc * 31 + F.conv(unit, 16, 10).cast("bigint"), F.lit(_MOD)),
     )
-    signed = F.when(folded >= _HALF, folded - _MOD).otherwise(folded)
-    return F.when(col.isNull(), F.lit(None)).otherwise(signed).cast("int")
+    # Shift [0, 2^32) to [-2^31, 2^31) with the fold referenced once.
+    signed = F.pmod(folded + _HALF, F.lit(_MOD)) - _HALF
+    return F.when(col.isNotNull(), signed.cast("int"))

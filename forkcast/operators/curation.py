@@ -6,9 +6,12 @@ details and both integer keys. Keys are hashed on the dimension side (once
 per reviewer or venue), never per review.
 
 Plan shape of ``review_master`` at scale: the restaurant dimension is
-broadcast when its size is checked small; reviews are then shuffled once, by
-``user_id``, for the reviewer join; copies of a review (same ``review_id``,
-same row, hence same ``user_id``) are removed inside that same partitioning.
+broadcast when its size is checked small and cuts reviews to restaurant
+reviews before any shuffle; copies are removed by a map-side-combined
+distinct over the four rating fields (evenly spread, whatever the skew of
+venues or reviewers); the reviewer join is then a sort-merge join whose
+hot partitions adaptive execution splits, or a broadcast when reviewers
+are few.
 """
 
 from __future__ import annotations
@@ -106,16 +109,22 @@ def restaurants(venues: DataFrame) -> DataFrame:
 
 
 def join_master(reviews: DataFrame, restaurants_df: DataFrame, users: DataFrame) -> DataFrame:
-    """Join raw reviews with curated restaurants and active reviewers."""
+    """Join raw reviews with curated restaurants and active reviewers.
+
+    Reviews are first cut to restaurant reviews with a semi-join against the
+    broadcast restaurant keys and reduced to their four rating fields;
+    copies of a review (same review_id, same row) are then removed with a
+    plain distinct, which combines map-side and spreads evenly over all four
+    fields, so no hot venue or reviewer concentrates the shuffle. Reviewer
+    and restaurant details are joined after that, one row per review.
+    """
     revs = reviews.where(review_key_filter()).select(
         "review_id", "user_id", "business_id", F.col("stars").cast("float").alias("review_stars")
     )
-    with_restaurant = revs.join(broadcast_if_small(restaurants_df), "business_id", "inner")
-    joined = with_restaurant.join(users, "user_id", "inner")
-    # Copies of a review share user_id, so de-duplicating on (user_id,
-    # review_id) reuses the join's partitioning instead of shuffling again.
-    deduped = joined.dropDuplicates(["user_id", "review_id"])
-    return deduped.select(*MASTER_COLUMNS)
+    rest = broadcast_if_small(restaurants_df)
+    in_scope = revs.join(rest.select("business_id"), "business_id", "left_semi").distinct()
+    joined = in_scope.join(users, "user_id", "inner").join(rest, "business_id", "inner")
+    return joined.select(*MASTER_COLUMNS)
 
 
 def review_master(reviews: DataFrame, venues: DataFrame, reviewers: DataFrame) -> DataFrame:

@@ -154,9 +154,6 @@ def top_n_by_score(
     """
     keys = list(keys)
     with_labels = "label" in venues.columns
-    if not keys and (venues.limit(1).count() == 0 or users.limit(1).count() == 0):
-        schema = _result_schema(users, keys, with_labels)
-        return users.sparkSession.createDataFrame([], schema)
     user_blocks = _blocks(users, keys, block_size, "ublk", False)
     venue_blocks = _blocks(venues, keys, block_size, "vblk", with_labels)
     if keys:

@@ -285,3 +285,56 @@ SELECT s.request_id, t.rank, t.item AS restaurant_id_hash, r.business_id, t.scor
 FROM valid_users s JOIN top t ON t."user" = s."user"
 JOIN restaurants r ON r.restaurant_id_hash = t.item
 """
+
+_TRAINING_CTE = f"""{sql_text.CURATED_CTES},
+lines AS (SELECT DISTINCT batch_id, line_no, user_ref, venue_ref, rating FROM rating_log),
+parsed AS (
+  SELECT
+    CASE WHEN regexp_full_match(trim(user_ref, ' '), '-?[0-9]+')
+          AND TRY_CAST(trim(user_ref, ' ') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN TRY_CAST(trim(user_ref, ' ') AS HUGEINT) END AS u,
+    CASE WHEN regexp_full_match(trim(venue_ref, ' '), '-?[0-9]+')
+          AND TRY_CAST(trim(venue_ref, ' ') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN TRY_CAST(trim(venue_ref, ' ') AS HUGEINT) END AS v,
+    CASE WHEN regexp_full_match(trim(rating, ' '), '[+-]?[0-9]+(\\.[0-9]+)?')
+          AND isfinite(TRY_CAST(trim(rating, ' ') AS DOUBLE))
+         THEN TRY_CAST(trim(rating, ' ') AS DOUBLE) END AS r
+  FROM lines
+),
+training AS (
+  SELECT user_id_hash AS "user", restaurant_id_hash AS item, CAST(review_stars AS DOUBLE) AS rating
+  FROM master WHERE review_stars IS NOT NULL
+  UNION ALL
+  SELECT u::INTEGER, v::INTEGER, r FROM parsed WHERE u IS NOT NULL AND v IS NOT NULL AND r IS NOT NULL
+)"""
+
+FACTOR_SCORES_SQL = f"""
+WITH {_TRAINING_CTE}, {_FACTOR_CTES}
+SELECT p."user", p.item, {_SCORE.format(a='u.features', b='v.features')} AS prediction
+FROM (SELECT DISTINCT "user", item FROM training) p
+JOIN uf u ON u.id = p."user" JOIN vf v ON v.id = p.item
+"""
+
+FACTOR_MSE_SQL = f"""
+WITH {_TRAINING_CTE}, {_FACTOR_CTES},
+scored AS (
+  SELECT t."user", t.item, t.rating - {_SCORE.format(a='u.features', b='v.features')} AS err
+  FROM training t JOIN uf u ON u.id = t."user" JOIN vf v ON v.id = t.item
+),
+counted AS (SELECT err, count(*) OVER (PARTITION BY "user", item) AS k FROM scored)
+SELECT count(*) AS n, avg(err * err) AS mse, sum(k * err * err) / nullif(sum(k), 0) AS mse_pair_joined
+FROM counted
+"""
+
+RECOMMEND_FIRST_SEARCH_SQL = f"""
+WITH {sql_text.RESTAURANTS_CTE}, {_FACTOR_CTES}, {_VALID_USERS_CTE},
+first AS (SELECT "user" FROM valid_users ORDER BY request_id LIMIT 1),
+scored AS (
+  SELECT v.id AS item, {_SCORE.format(a='u.features', b='v.features')} AS score
+  FROM first s JOIN uf u ON u.id = s."user" CROSS JOIN vf v
+),
+top AS (SELECT item, score FROM scored ORDER BY score DESC, item LIMIT 10)
+SELECT t.item AS restaurant_id_hash, t.score AS rating, r.business_id, r.restaurant_name, r.address, r.latitude,
+       r.longitude, r.postal_code, r.review_count, r.restaurant_rating, r.cuisines
+FROM top t JOIN restaurants r ON r.restaurant_id_hash = t.item
+"""
