@@ -4,25 +4,32 @@ declared schema so postal codes stay text."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-}
+# Null is written as an empty field and an empty string as a quoted empty
+# field (""). On the way back the quoted empty field is read as a marker
+# that no text holds and turned back into "", so the two stay apart.
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": ""}
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+_EMPTY_MARK = "\u0000"
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header. ``single_file`` gathers the rows
     into one file for desktop tools; leave it off for large exports."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` under a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false").csv(path)
+    df = spark.read.schema(schema).options(**READ_OPTIONS).option("enforceSchema", "false").csv(path)
+    restored = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*restored)
