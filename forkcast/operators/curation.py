@@ -66,8 +66,9 @@ def active_reviewer_filter(min_reviews: int = ACTIVE_MIN_REVIEWS) -> Column:
 
 def active_reviewers(reviewers: DataFrame, min_reviews: int = ACTIVE_MIN_REVIEWS) -> DataFrame:
     """One row per active reviewer: user_id, comma-free user_name, user_id_hash."""
-    users = reviewers.where(active_reviewer_filter(min_reviews)).select("user_id", "name")
-    users = users.dropDuplicates(["user_id"])
+    # Rows of a user are copies, so a plain distinct (hash aggregate,
+    # combined map-side) keeps one.
+    users = reviewers.where(active_reviewer_filter(min_reviews)).select("user_id", "name").distinct()
     return users.select(
         "user_id",
         replace_commas(F.col("name")).alias("user_name"),
@@ -84,7 +85,7 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
     return (
         reviews.where(review_key_filter())
         .select("review_id", "user_id", "business_id", F.col("stars").alias("review_stars"))
-        .dropDuplicates(["review_id"])
+        .distinct()
     )
 
 
@@ -176,7 +177,7 @@ def review_votes(reviews: DataFrame) -> DataFrame:
     """Votes per review: useful + funny + cool (null if any is null)."""
     return (
         reviews.select("review_id", "useful", "funny", "cool")
-        .dropDuplicates(["review_id"])
+        .distinct()
         .select("review_id", (F.col("useful") + F.col("funny") + F.col("cool")).cast("bigint").alias("votes"))
     )
 
@@ -186,7 +187,7 @@ def reviewer_engagement(reviewers: DataFrame) -> DataFrame:
     compliments = reduce(lambda a, b: a + b, [F.col(c) for c in COMPLIMENT_COUNTERS])
     return (
         reviewers.select("user_id", "useful", "funny", "cool", *COMPLIMENT_COUNTERS)
-        .dropDuplicates(["user_id"])
+        .distinct()
         .select(
             "user_id",
             (F.col("useful") + F.col("funny") + F.col("cool")).cast("bigint").alias("votes"),
@@ -199,6 +200,6 @@ def review_numeric_ids(reviews: DataFrame) -> DataFrame:
     """A unique non-negative 64-bit number per review_id (layout dependent)."""
     return (
         reviews.select("review_id")
-        .dropDuplicates(["review_id"])
+        .distinct()
         .withColumn("num_id", F.monotonically_increasing_id())
     )

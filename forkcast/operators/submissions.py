@@ -34,7 +34,9 @@ def check_rating_lines(lines: DataFrame, dedupe: bool = True, keep_raw: bool = F
     ``keep_raw`` also keeps the submitted text (user_ref, venue_ref,
     rating_text), as the quarantine stores it."""
     if dedupe:
-        lines = lines.dropDuplicates(list(LINE_KEY))
+        # Deliveries of a line are copies: a distinct over the line's fields
+        # keeps one (a hash aggregate that combines map-side).
+        lines = lines.select(*LINE_KEY, "user_ref", "venue_ref", "rating", "submitted_at").distinct()
     checked = lines.withColumn("reason", rating_reason())
     valid = F.col("reason").isNull()
     return checked.select(
@@ -70,7 +72,7 @@ def valid_searches(searches: DataFrame, require_zip: bool = True, dedupe: bool =
     text, leading zeros kept), submitted_at. With ``require_zip=False`` only
     the user reference is checked (personal recommendations ignore the zip)."""
     if dedupe:
-        searches = searches.dropDuplicates(["request_id"])
+        searches = searches.select("request_id", "user_ref", "zipcode", "submitted_at").distinct()
     return searches.where(search_is_valid(require_zip)).select(
         F.col("request_id").cast("bigint").alias("request_id"),
         parse_ref(F.col("user_ref")).alias("user"),
@@ -139,7 +141,7 @@ def late_lines_per_batch(lines: DataFrame) -> DataFrame:
     running maximum over batches is a window over one row per batch, not
     over lines; the lines are then joined back by batch_id for the count.
     """
-    distinct = lines.select(*LINE_KEY, "submitted_at").dropDuplicates(list(LINE_KEY))
+    distinct = lines.select(*LINE_KEY, "submitted_at").distinct()
     per_batch = distinct.groupBy("batch_id").agg(F.max("submitted_at").alias("batch_max"))
     # One row per delivery batch: the running maximum needs a global order
     # over batches, which is small next to the lines themselves.

@@ -20,26 +20,37 @@ from forkcast.sources.tables import read_table
 DEFAULT_ZIP = "89158"
 
 
+def _in_zip(zip_code: str):
+    return F.col("postal_code") == F.lit(zip_code)
+
+
 def top_rated_in_zip(spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP) -> DataFrame:
     """Ten best-reviewed popular restaurants in one postal code."""
-    c = curated(spark, tables_dir)
+    where = _in_zip(zip_code) & (F.col("review_count") >= rk.POPULAR_MIN_REVIEWS)
+    c = curated(spark, tables_dir, where)
     return rk.top_rated_in_zip(c.master, c.restaurants, zip_code)
 
 
 def cuisine_ratings_in_zip(spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP) -> DataFrame:
     """Mean review stars per cuisine in one postal code."""
-    return rk.cuisine_ratings_in_zip(curated(spark, tables_dir).master, zip_code)
+    return rk.cuisine_ratings_in_zip(curated(spark, tables_dir, _in_zip(zip_code)).master, zip_code)
 
 
 def best_cuisine_in_zip(spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP) -> DataFrame:
     """The cuisine with the highest mean review stars in one postal code."""
-    return rk.best_cuisine_in_zip(curated(spark, tables_dir).master, zip_code)
+    return rk.best_cuisine_in_zip(curated(spark, tables_dir, _in_zip(zip_code)).master, zip_code)
 
 
 def best_cuisine_top_restaurants(spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP) -> DataFrame:
-    """Ten best popular restaurants anywhere of a zip's best cuisine."""
+    """Ten best popular restaurants anywhere of a zip's best cuisine.
+
+    The cuisine is chosen from the zip's reviews only; the list then reads
+    the reviews of that cuisine's popular restaurants (the chosen label
+    filters the restaurants before the review join)."""
     c = curated(spark, tables_dir)
-    return rk.best_cuisine_top_restaurants(c.master, c.restaurants, zip_code)
+    chosen = rk.best_cuisine_in_zip(curated(spark, tables_dir, _in_zip(zip_code)).master, zip_code).select("cuisine")
+    ranked = rk.top_rated_of_cuisines(c.master, chosen)
+    return rk.with_details(ranked, c.restaurants).select("rank", "restaurant_id_hash", "avg_rating", *rk.DETAIL_COLUMNS)
 
 
 def restaurant_avg_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
