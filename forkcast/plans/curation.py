@@ -62,7 +62,7 @@ def review_numeric_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.review_numeric_ids(read_table(spark, tables_dir, "reviews"))
 
 
-# Reference SQL (DuckDB) stating each query's result over the input tables.
+# Result SQL (DuckDB dialect): each query's result stated over the input tables, run by the tests.
 ACTIVE_REVIEWERS_SQL = f"WITH {sql_text.ACTIVE_USERS_CTE} SELECT user_id, user_name, user_id_hash FROM active_users"
 
 CLEAN_REVIEWS_SQL = """

@@ -130,7 +130,7 @@ def approx_distinct_by_cuisine(spark: SparkSession, tables_dir: str, rsd: float
     )
 
 
-# Reference SQL (DuckDB) stating each query's result over the input tables.
+# Result SQL (DuckDB dialect): each query's result stated over the input tables, run by the tests.
 _ZIP = DEFAULT_ZIP
 
 _POPULAR_MEANS = """

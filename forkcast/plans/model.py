@@ -187,7 +187,7 @@ def model_save_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
 
 
-# Reference SQL (DuckDB) stating each query's result over the input tables.
+# Result SQL (DuckDB dialect): each query's result stated over the input tables, run by the tests.
 _FACTOR_CTES = """
 uf AS (SELECT id, any_value(features) AS features FROM user_factors GROUP BY id HAVING count(*) = 1),
 vf AS (SELECT id, any_value(features) AS features FROM venue_factors GROUP BY id HAVING count(*) = 1)"""

@@ -130,7 +130,7 @@ def manufacturer_profit_ratio(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB) stating each query's result over the input tables.
+# Result SQL (DuckDB dialect): each query's result stated over the input tables, run by the tests.
 PROFIT_RATIO_SQL = """
 SELECT region, category, sum(sales) AS sales_sum, sum(profit) AS profit_sum,
        sum(profit) / nullif(sum(sales), 0) AS profit_ratio

@@ -1,6 +1,6 @@
-"""Reference SQL fragments (DuckDB dialect) that state the curated tables.
+"""Result SQL fragments (DuckDB dialect) that state the curated tables.
 
-The query modules build their reference SQL from these fragments; tests run
+The query modules build their result SQL from these fragments; tests run
 it in DuckDB over the same Parquet tables and compare with the Spark jobs.
 The cuisine rules and venue terms come from :mod:`forkcast.functions.cuisine`
 so both sides use one list.

@@ -56,7 +56,7 @@ def master_by_zip_layout(spark: SparkSession, tables_dir: str, out_dir: str | No
     return read_by_zip(spark, out_dir).groupBy("postal_code").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-# Reference SQL (DuckDB) stating each query's result over the input tables.
+# Result SQL (DuckDB dialect): each query's result stated over the input tables, run by the tests.
 MASTER_BY_ZIP_LAYOUT_SQL = f"""
 WITH {sql_text.CURATED_CTES}
 SELECT postal_code, count(*) AS n_rows FROM master GROUP BY postal_code

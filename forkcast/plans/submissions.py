@@ -90,7 +90,7 @@ def reviewer_rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating each query's result over the input tables.
+# Result SQL (DuckDB dialect): each query's result stated over the input tables, run by the tests.
 _LINES_CTE = r"""
 lines AS (
   SELECT DISTINCT batch_id, line_no, user_ref, venue_ref, rating, submitted_at FROM rating_log

@@ -91,3 +91,34 @@ def search_line_text(searches: DataFrame) -> DataFrame:
         F.date_format("submitted_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("submitted_at"),
     )
     return searches.select("batch_id", "request_id", F.to_csv(fields).alias("value"))
+
+
+def deliver(lines: DataFrame, folder: str, order, crlf: bool = False) -> None:
+    """Append delivery files under ``folder``: one file per ``batch_id``
+    (in ``batch_id=<n>/``), lines in ``order``. ``lines`` holds
+    ``batch_id``, the ordering columns and the formatted ``value``. This is
+    the submission form's sink: new batches become new files, so file
+    streams pick them up and nothing already delivered is rewritten."""
+    if crlf:
+        lines = lines.withColumn("value", F.concat("value", F.lit("\r\r")))
+    (
+        lines.repartition("batch_id")
+        .sortWithinPartitions("batch_id", *order)
+        .select("batch_id", "value")
+        .write.mode("append")
+        .partitionBy("batch_id")
+        .text(folder)
+    )
+
+
+def deliver_ratings(ratings: DataFrame, folder: str, crlf: bool = True) -> None:
+    """Deliver rating submissions (batch_id, line_no, user_ref, venue_ref,
+    rating, submitted_at) as per-batch files; a line delivered twice is
+    written twice."""
+    deliver(rating_line_text(ratings), folder, ["line_no"], crlf)
+
+
+def deliver_searches(searches: DataFrame, folder: str, crlf: bool = False) -> None:
+    """Deliver search submissions (request_id, user_ref, zipcode, batch_id,
+    submitted_at) as per-batch files."""
+    deliver(search_line_text(searches), folder, ["request_id"], crlf)

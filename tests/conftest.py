@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, DuckDB views over the input
-tables, and a comparison of a Spark result with reference SQL."""
+tables, and a comparison of a Spark result with result SQL."""
 
 from __future__ import annotations
 
@@ -95,7 +95,7 @@ def rows_of_sql(con, sql):
 
 
 def assert_same_rows(df, con, sql, float_tol=1e-6):
-    """Compare a Spark result with reference SQL as bags of rows; floats
+    """Compare a Spark result with result SQL as bags of rows; floats
     compare within ``float_tol``."""
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)

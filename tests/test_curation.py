@@ -1,4 +1,4 @@
-"""Curation queries against their reference SQL, plus hand-made edge rows."""
+"""Curation queries against their result SQL, plus hand-made edge rows."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, duck, name, job, sql):
+def test_matches_result_sql(spark, tables_dir, duck, name, job, sql):
     assert_same_rows(job(spark, tables_dir), duck, sql)
 
 

@@ -93,10 +93,7 @@ def _rating_files(spark, folder, rows):
     df = spark.createDataFrame(
         rows, "batch_id bigint, line_no int, user_ref string, venue_ref string, rating string, submitted_at timestamp"
     )
-    text = submission_files.rating_line_text(df).withColumn("value", F.concat("value", F.lit("\r\r")))
-    text.repartition("batch_id").sortWithinPartitions("batch_id", "line_no").select("batch_id", "value").write.mode(
-        "append"
-    ).partitionBy("batch_id").text(folder)
+    submission_files.deliver_ratings(df, folder)
 
 
 def _lines(batch, n, dup=None):
