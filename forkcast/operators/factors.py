@@ -30,10 +30,14 @@ MAX_BROADCAST_VENUES = 2_000_000
 
 
 def unique_factors(factors: DataFrame) -> DataFrame:
-    """Drop every id that occurs more than once (its vector is ambiguous)."""
+    """Drop every id that occurs more than once (its vector is ambiguous).
+
+    ``min`` picks the single vector of a kept id; unlike ``first`` it is
+    deterministic, which lets the optimizer push id filters (semi-joins)
+    below this aggregate."""
     return (
         factors.groupBy("id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.first("features").alias("features"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("features").alias("features"))
         .where(F.col("copies") == 1)
         .select("id", "features")
     )
@@ -225,9 +229,11 @@ def _result_schema(users: DataFrame, keys, with_labels: bool) -> T.StructType:
 
 
 def with_vectors(ids: DataFrame, factors: DataFrame, id_col: str) -> DataFrame:
-    """Distinct ids of ``ids[id_col]`` that have a vector, as (id, features)."""
+    """Distinct ids of ``ids[id_col]`` that have an unambiguous vector, as
+    (id, features). The factor table is cut to the wanted ids before its
+    repeated ids are looked for, so only those rows are shuffled."""
     wanted = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
-    return factors.join(wanted, "id", "left_semi")
+    return unique_factors(factors.join(wanted, "id", "left_semi"))
 
 
 def squared_error_summary(rows: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from forkcast.sources.tables import read_table
 
 
 def _serving_model(spark: SparkSession, tables_dir: str) -> model_store.FactorModel:
-    return model_store.from_tables(spark, tables_dir).unambiguous()
+    return model_store.from_tables(spark, tables_dir)
 
 
 def _restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,23 +34,24 @@ def _restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def factor_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted rating of every distinct (user, item) pair of the training
     ratings whose ids both have factors."""
-    model = _serving_model(spark, tables_dir)
+    model = _serving_model(spark, tables_dir).unambiguous()
     pairs = training_ratings(spark, tables_dir).select("user", "item").distinct()
     return factors.score_pairs(pairs, model.users, model.venues)
 
 
 def factor_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training error of the saved model: per rating, and pair-join weighted."""
-    model = _serving_model(spark, tables_dir)
+    model = _serving_model(spark, tables_dir).unambiguous()
     rows = training_ratings(spark, tables_dir).select("user", "item", "rating")
     pairs = rows.select("user", "item").distinct()
     return factors.squared_error_summary(rows, factors.score_pairs(pairs, model.users, model.venues))
 
 
 def _top_n_for(users: DataFrame, model: model_store.FactorModel, n: int = LIST_LENGTH) -> DataFrame:
-    """Top ``n`` venues of the model for the distinct users of ``users.user``."""
+    """Top ``n`` venues of the model for the distinct users of ``users.user``
+    (ids repeated in a factor table are ignored on both sides)."""
     user_vectors = factors.with_vectors(users, model.users, "user")
-    return factors.top_n_by_score(user_vectors, model.venues, n)
+    return factors.top_n_by_score(user_vectors, factors.unique_factors(model.venues), n)
 
 
 def factor_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def recommend_first_search(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or run_folder(spark, "first-search")
     model = model_store.from_tables(spark, tables_dir)
     model.save(f"{out_dir}/model")
-    loaded = model_store.load(spark, f"{out_dir}/model").unambiguous()
+    loaded = model_store.load(spark, f"{out_dir}/model")
     first = subs.first_search(read_table(spark, tables_dir, "search_log"), require_zip=False)
     top = _top_n_for(first, loaded)
     detail_cols = [c for c in RECOMMENDATION_COLUMNS if c not in ("restaurant_id_hash", "rating")]
@@ -130,11 +131,11 @@ def recommend_in_search_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _serving_model(spark, tables_dir)
     searches = subs.valid_searches(read_table(spark, tables_dir, "search_log"))
     asks = searches.select(F.col("user").alias("id"), "zipcode").distinct()
-    users = asks.join(model.users, "id", "inner")
+    users = asks.join(factors.with_vectors(asks, model.users, "id"), "id", "inner")
     rest = _restaurants(spark, tables_dir).select(
         F.col("restaurant_id_hash").alias("id"), F.col("postal_code").alias("zipcode"), F.col("business_id").alias("label")
     )
-    venues = rest.join(model.venues, "id", "inner")
+    venues = rest.join(factors.with_vectors(rest, model.venues, "id"), "id", "inner")
     ranked = factors.top_n_by_score(users, venues, LIST_LENGTH, keys=("zipcode",))
     lists = searches.select("request_id", "user", "zipcode").join(ranked, ["user", "zipcode"], "inner")
     return lists.select(

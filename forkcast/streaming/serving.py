@@ -15,13 +15,15 @@ it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forkcast.operators import factors, rankings
-from forkcast.sources import model_store, submission_files
 from forkcast.operators import submissions as subs
+from forkcast.session import run_folder
+from forkcast.sources import model_store, submission_files
 
 
 def _valid_requests(spark: SparkSession, files_dir: str, require_zip: bool) -> DataFrame:
@@ -70,22 +72,31 @@ def start_personal_answers(
     n: int = rankings.LIST_LENGTH,
 ) -> StreamingQuery:
     """Answer each arriving search with its user's personal top-n list."""
-    model = model_store.load(spark, model_path).unambiguous()
-    rest = restaurants.select(F.col("restaurant_id_hash").alias("item"), "business_id")
+    model = model_store.load(spark, model_path)
+    # Static sides are prepared once, not per micro-batch.
+    static = run_folder(spark, "serving-static")
+    factors.unique_factors(model.venues).write.parquet(f"{static}/venues")
+    restaurants.select(F.col("restaurant_id_hash").alias("item"), "business_id").write.parquet(f"{static}/restaurants")
+    venues = spark.read.parquet(f"{static}/venues")
+    rest = spark.read.parquet(f"{static}/restaurants")
     requests = _valid_requests(spark, files_dir, require_zip=False)
 
     def answer(batch: DataFrame, epoch_id: int) -> None:
-        users = factors.with_vectors(batch, model.users, "user")
-        top = factors.top_n_by_score(users, model.venues, n)
-        rows = batch.select("request_id", "user").join(top, "user").join(rest, "item")
-        rows.select(
-            "request_id",
-            "rank",
-            F.col("item").alias("restaurant_id_hash"),
-            "business_id",
-            F.col("score").alias("rating"),
-            F.lit(epoch_id).cast("bigint").alias("epoch"),
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(out_dir)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            users = factors.with_vectors(batch, model.users, "user")
+            top = factors.top_n_by_score(users, venues, n)
+            rows = batch.select("request_id", "user").join(top, "user").join(rest, "item")
+            rows.select(
+                "request_id",
+                "rank",
+                F.col("item").alias("restaurant_id_hash"),
+                "business_id",
+                F.col("score").alias("rating"),
+                F.lit(epoch_id).cast("bigint").alias("epoch"),
+            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(out_dir)
+        finally:
+            batch.unpersist()
 
     writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
