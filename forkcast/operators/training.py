@@ -110,3 +110,46 @@ def recommend_for_users(model: ALSModel, users: DataFrame, n: int = 10) -> DataF
         F.col("rec.item").alias("item"),
         F.col("rec.rating").cast("double").alias("score"),
     )
+
+
+HOLDOUT_SCHEMA = "n_train bigint, n_test bigint, n_scored bigint, rmse double, mae double, baseline_rmse double"
+
+
+def holdout_split(ratings: DataFrame, test_share: float = 0.2, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """Split rating rows by a hash of the whole row: reproducible whatever
+    the partitioning, and identical rows always fall on the same side."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in ratings.columns]), F.lit(10_000))
+    is_test = bucket < int(round(test_share * 10_000))
+    return ratings.where(~is_test), ratings.where(is_test)
+
+
+def holdout_error(ratings: DataFrame, test_share: float = 0.2, **fit_args) -> DataFrame:
+    """Fit on a hash-chosen share of the ratings and score the rest.
+
+    One row: training and test sizes, test rows the model could score (both
+    ids seen in training), RMSE and MAE of those predictions, and the RMSE
+    of always predicting the training mean, for scale.
+    """
+    train, test = holdout_split(ratings, test_share)
+    train = train.select("user", "item", F.col("rating").cast("double").alias("rating")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        model = fit(train, **fit_args)
+        stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean")).first()
+        scored = model.transform(test.select("user", "item", F.col("rating").cast("double").alias("rating")))
+        err = F.col("rating") - F.col("prediction").cast("double")
+        errors = scored.agg(
+            F.count(F.lit(1)).alias("n_scored"),
+            F.sqrt(F.avg(err * err)).alias("rmse"),
+            F.avg(F.abs(err)).alias("mae"),
+        ).first()
+        base = test.agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(stats.mean), 2))).alias("baseline_rmse"),
+        ).first()
+    finally:
+        train.unpersist()
+    return ratings.sparkSession.createDataFrame(
+        [(stats.n, base.n_test, errors.n_scored, errors.rmse, errors.mae, base.baseline_rmse)], HOLDOUT_SCHEMA
+    )

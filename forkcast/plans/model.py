@@ -170,6 +170,12 @@ def train_and_evaluate_model(spark: SparkSession, tables_dir: str, out_dir: str
     return summary
 
 
+def als_holdout_error(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
+    """Held-out accuracy of the rating model: fit on 80% of the training
+    ratings (chosen by row hash) and report RMSE/MAE on the other 20%."""
+    return training.holdout_error(training_ratings(spark, tables_dir), test_share)
+
+
 def als_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten venues per valid searching user from a freshly trained model."""
     ratings = training_ratings(spark, tables_dir)

@@ -79,3 +79,19 @@ def test_list_does_not_depend_on_partitioning(spark, tables_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_approx_distinct_within_bound(spark, tables_dir):
+    approx = jobs.approx_distinct_by_cuisine(spark, tables_dir)
+    from forkcast.plans.inputs import curated
+
+    exact = curated(spark, tables_dir).master.groupBy(F.col("cuisines").alias("cuisine")).agg(
+        F.count("*").alias("n"), F.countDistinct("user_id").alias("users"), F.countDistinct("business_id").alias("rests")
+    )
+    rows = approx.join(exact, "cuisine").collect()
+    assert len(rows) == exact.count() == approx.count()
+    for r in rows:
+        assert r.n_reviews == r.n
+        for est, true in ((r.approx_users, r.users), (r.approx_restaurants, r.rests)):
+            allowed = 1 if true < 20 else 0.05 * true
+            assert abs(est - true) <= allowed, r

@@ -127,3 +127,19 @@ def test_als_recommendations_are_dot_products(spark, trained):
     w = Window.partitionBy("user").orderBy("rank")
     rising = recs.withColumn("prev", F.lag("score").over(w)).where(F.col("score") > F.col("prev") + 1e-6)
     assert rising.count() == 0
+
+
+def test_holdout_split_is_stable_and_disjoint(spark, tables_dir):
+    ratings = jobs.training_ratings(spark, tables_dir)
+    train, test = training.holdout_split(ratings)
+    assert train.count() + test.count() == ratings.count()
+    assert train.intersect(test).count() == 0
+    again, _ = training.holdout_split(ratings.repartition(3))
+    assert again.exceptAll(train).count() == 0
+
+
+def test_holdout_error(spark, tables_dir):
+    row = jobs.als_holdout_error(spark, tables_dir).first()
+    assert row.n_train > row.n_test > 0
+    assert 0 < row.n_scored <= row.n_test
+    assert row.rmse > 0 and row.mae > 0 and row.baseline_rmse > 0

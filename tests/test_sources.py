@@ -126,3 +126,34 @@ def test_stream_ingest_restart_adds_nothing(spark):
     table = submission_tables.ratings_table(spark, root + "/table")
     assert table.count() == 7
     assert table.select("batch_id", "line_no").distinct().count() == 7
+
+
+def test_hourly_windows_match_batch_grouping(spark):
+    from forkcast.operators import submissions as subs
+    from forkcast.streaming import aggregates
+
+    root = _folder()
+    base = datetime.datetime(2020, 1, 1, 8, 0, 0)
+    # Made-up ratings over several hours, one batch per hour, plus a copy.
+    rows = []
+    for batch in range(6):
+        for i in range(1, 5):
+            ts = base + datetime.timedelta(hours=batch, minutes=10 * i)
+            rows.append((batch, i, str(i), str(10 + i % 2), str(1 + (i + batch) % 5), ts))
+    rows.append(rows[3])
+    _rating_files(spark, root + "/files", rows)
+    q = aggregates.start_hourly_venue_ratings(spark, root + "/files", root + "/out", root + "/ck", lateness="1 hour")
+    q.awaitTermination()
+    got = {(r.window_start, r.item): (r.n_ratings, r.mean_rating) for r in spark.read.parquet(root + "/out").collect()}
+    lines = spark.createDataFrame(
+        rows, "batch_id bigint, line_no int, user_ref string, venue_ref string, rating string, submitted_at timestamp"
+    )
+    want = {
+        (r.window_start, r.item): (r.n_ratings, r.mean_rating)
+        for r in aggregates.hourly_venue_ratings(subs.check_rating_lines(lines)).collect()
+    }
+    assert got
+    # Every emitted window is exact; windows still open at the end are not emitted.
+    assert all(want[k] == v for k, v in got.items())
+    latest = max(k[0] for k in want)
+    assert all(k in got for k in want if k[0] < latest - datetime.timedelta(hours=1))
