@@ -105,11 +105,10 @@ def recommendation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_first_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The serving job: answer the oldest search with ten venues of the saved
-    model, written as one CSV file with a header. Returns the written rows."""
+    model (the delivered factor tables), written as one CSV file with a
+    header. Returns the written rows."""
     out_dir = out_dir or run_folder(spark, "first-search")
-    model = model_store.from_tables(spark, tables_dir)
-    model.save(f"{out_dir}/model")
-    loaded = model_store.load(spark, f"{out_dir}/model")
+    loaded = model_store.from_tables(spark, tables_dir)
     first = subs.first_search(read_table(spark, tables_dir, "search_log"), require_zip=False)
     top = _top_n_for(first, loaded)
     detail_cols = [c for c in RECOMMENDATION_COLUMNS if c not in ("restaurant_id_hash", "rating")]
