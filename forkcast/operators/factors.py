@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forkcast.session import shared_root
+
 SCORE_DECIMALS = 6
 BLOCK_SIZE = 4096
 MAX_BROADCAST_VENUES = 2_000_000
@@ -158,6 +160,14 @@ def top_n_by_score(
     """
     keys = list(keys)
     with_labels = "label" in venues.columns
+    if not keys:
+        # Both sides are counted to size their blocks and then scored; they
+        # are materialised once in the shared checkpoint folder so neither is
+        # computed twice, and the long scoring stage does not depend on
+        # their lineage if an executor is lost.
+        shared_root(users.sparkSession)
+        users = users.checkpoint(eager=True)
+        venues = venues.checkpoint(eager=True)
     user_blocks = _blocks(users, keys, block_size, "ublk", False)
     venue_blocks = _blocks(venues, keys, block_size, "vblk", with_labels)
     if keys:
