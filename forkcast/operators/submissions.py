@@ -121,10 +121,15 @@ def rejects_by_reason(checked: DataFrame) -> DataFrame:
     )
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def daily_counts(checked: DataFrame) -> DataFrame:
     """Per UTC day of submitted_at: lines, valid lines and rejected lines."""
     return (
-        checked.groupBy(F.to_date("submitted_at").alias("day"))
+        checked.groupBy(utc_day(F.col("submitted_at")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.count_if(F.col("reason").isNull()).alias("n_valid"),

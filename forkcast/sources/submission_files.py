@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from forkcast import schemas
 
+# Submission times are written with their UTC offset, so reading them back
+# gives the same instant in any session time zone.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+
 CSV_OPTIONS = {"header": "false", "encoding": "UTF-8", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -78,7 +82,7 @@ def rating_line_text(lines: DataFrame) -> DataFrame:
         "user_ref",
         "venue_ref",
         "rating",
-        F.date_format("submitted_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("submitted_at"),
+        F.date_format("submitted_at", TIME_FORMAT).alias("submitted_at"),
     )
     return lines.select("batch_id", "line_no", F.to_csv(fields).alias("value"))
 
@@ -88,7 +92,7 @@ def search_line_text(searches: DataFrame) -> DataFrame:
         F.col("request_id").cast("string").alias("request_id"),
         "user_ref",
         "zipcode",
-        F.date_format("submitted_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("submitted_at"),
+        F.date_format("submitted_at", TIME_FORMAT).alias("submitted_at"),
     )
     return searches.select("batch_id", "request_id", F.to_csv(fields).alias("value"))
 
