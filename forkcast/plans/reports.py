@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forkcast import schemas
 from forkcast.operators import maps, sales
 from forkcast.plans import sql_text
-from forkcast.plans.model import recommendation_rows
+from forkcast.plans.model import recommend_first_search, recommendation_rows
 from forkcast.session import run_folder
 from forkcast.sources import csv_files
 from forkcast.sources.tables import read_table
@@ -65,8 +65,6 @@ def report_from_rows(recs: DataFrame) -> DataFrame:
 
 def recommendations_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the serving job's rows as CSV with a header and read them back."""
-    from forkcast.plans.model import recommend_first_search
-
     out_dir = out_dir or run_folder(spark, "csv-roundtrip")
     rows = recommend_first_search(spark, tables_dir, f"{out_dir}/serving")
     csv_files.write_csv(rows, f"{out_dir}/export", single_file=True)

@@ -9,10 +9,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from forkcast import schemas
+from forkcast.operators import submissions as subs
 from forkcast.plans import pipeline, storage
 from forkcast.plans.inputs import curated
 from forkcast.sources import csv_files, json_lines, model_store, submission_files, submission_tables, text_lines
-from forkcast.streaming import ingest
+from forkcast.streaming import aggregates, ingest
 from tests.conftest import assert_same_rows
 
 
@@ -129,9 +130,6 @@ def test_stream_ingest_restart_adds_nothing(spark):
 
 
 def test_hourly_windows_match_batch_grouping(spark):
-    from forkcast.operators import submissions as subs
-    from forkcast.streaming import aggregates
-
     root = _folder()
     base = datetime.datetime(2020, 1, 1, 8, 0, 0)
     # Made-up ratings over several hours, one batch per hour, plus a copy.
