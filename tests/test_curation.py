@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forkcast.functions import string_hash32
@@ -111,3 +113,25 @@ def test_edge_rows(spark):
     assert sorted(r.review_id for r in master.collect()) == ["r1", "r2", "r3", "r5", "r6", "r7"]
     pairs = curation.key_collisions(users.select(F.col("user_id").alias("id")), "user").collect()
     assert [(p.id_a, p.id_b, p.id_hash) for p in pairs] == [("Aa", "BB", 2112)]
+
+
+def _utf16_hash(text: str) -> int:
+    h = 0
+    data = text.encode("utf-16-be")
+    for i in range(0, len(data), 2):
+        h = (31 * h + int.from_bytes(data[i : i + 2], "big")) % (1 << 32)
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def test_hash_matches_utf16_definition_on_random_text(spark):
+    seen = []
+
+    @settings(max_examples=200, database=None, deadline=None)
+    @given(st.text(max_size=40))
+    def collect(text):
+        seen.append(text)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in seen], "s string")
+    got = [r.h for r in df.select(string_hash32(F.col("s")).alias("h")).collect()]
+    assert got == [_utf16_hash(t) for t in seen]
