@@ -66,3 +66,15 @@ READ_RAW_VENUE_JSON_SQL = """
 SELECT business_id, name, address, city, state, postal_code, latitude, longitude, stars, review_count, categories
 FROM venues
 """
+
+_FIELDS = (
+    "user_id, user_id_hash, business_id, restaurant_id_hash, review_id, review_stars, longitude, latitude, "
+    "postal_code, review_count, restaurant_rating, cuisines, user_name, restaurant_name, address"
+).split(", ")
+
+MASTER_TEXT_EXPORT_SQL = f"""
+WITH {sql_text.CURATED_CTES}
+SELECT review_id,
+       '[' || concat_ws(',', {", ".join(f"coalesce(CAST({c} AS VARCHAR), 'null')" for c in _FIELDS)}) || ']' AS line
+FROM master
+"""

@@ -155,3 +155,11 @@ def test_hourly_windows_match_batch_grouping(spark):
     assert all(want[k] == v for k, v in got.items())
     latest = max(k[0] for k in want)
     assert all(k in got for k in want if k[0] < latest - datetime.timedelta(hours=1))
+
+
+def test_text_export_lines(spark, tables_dir, duck):
+    assert_same_rows(storage.master_text_export(spark, tables_dir), duck, storage.MASTER_TEXT_EXPORT_SQL)
+
+
+def test_partitioned_layout_counts(spark, tables_dir, duck):
+    assert_same_rows(storage.master_by_zip_layout(spark, tables_dir), duck, storage.MASTER_BY_ZIP_LAYOUT_SQL)
