@@ -31,7 +31,7 @@ TABLE_QUERIES = {
                  "approx_distinct_by_cuisine")),
         (submissions, ("validate_rating_submissions", "training_ratings", "submission_rejects_by_reason",
                        "daily_submission_counts", "late_submission_report", "submission_key_check",
-                       "reviewer_rating_profile")),
+                       "reviewer_rating_profile", "search_rejects_by_reason")),
         (model, ("factor_scores", "factor_mse", "factor_top_n", "recommend_first_search", "recommend_per_search",
                  "recommend_in_search_zip", "recommend_all_reviewers", "train_and_evaluate_model",
                  "als_recommendations", "als_holdout_error", "model_save_load")),

@@ -59,6 +59,28 @@ def rejected_ratings(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
+BAD_ZIP = "empty_zip"
+
+
+def search_reason(require_zip: bool = True) -> Column:
+    """The first failing check of a search request, or null when valid."""
+    reason = F.when(~is_valid_ref(F.col("user_ref")), F.lit(BAD_USER))
+    if require_zip:
+        reason = reason.when(~F.coalesce(F.length(trim_spaces(F.col("zipcode"))) > 0, F.lit(False)), F.lit(BAD_ZIP))
+    return reason
+
+
+def search_rejects_by_reason(searches: DataFrame) -> DataFrame:
+    """Distinct search requests set aside, per delivery batch and reason."""
+    distinct = searches.select("request_id", "user_ref", "zipcode", "batch_id").distinct()
+    return (
+        distinct.withColumn("reason", search_reason())
+        .where(F.col("reason").isNotNull())
+        .groupBy("batch_id", "reason")
+        .agg(F.count(F.lit(1)).alias("n_requests"))
+    )
+
+
 def search_is_valid(require_zip: bool = True) -> Column:
     ok = is_valid_ref(F.col("user_ref"))
     if require_zip:

@@ -76,6 +76,12 @@ def submission_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def search_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search requests set aside per delivery batch and reason (bad_user,
+    empty_zip), for monitoring the search form."""
+    return subs.search_rejects_by_reason(read_table(spark, tables_dir, "search_log"))
+
+
 def reviewer_rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user key of the training ratings: review rows, submitted rows and
     the mean rating over both."""
@@ -197,3 +203,16 @@ WITH {sql_text.VALID_SEARCHES_CTE}
 SELECT v.request_id, v."user", v.zipcode, s.submitted_at
 FROM valid_searches v JOIN (SELECT DISTINCT request_id, submitted_at FROM search_log) s USING (request_id)
 """
+
+SEARCH_REJECTS_BY_REASON_SQL = """
+WITH requests AS (SELECT DISTINCT request_id, user_ref, zipcode, batch_id FROM search_log),
+checked AS (
+  SELECT batch_id,
+    CASE WHEN NOT coalesce(regexp_full_match(trim(user_ref, ' '), '-?[0-9]+')
+                   AND TRY_CAST(trim(user_ref, ' ') AS HUGEINT) BETWEEN -2147483648 AND 2147483647, false)
+           THEN 'bad_user'
+         WHEN NOT coalesce(length(trim(zipcode, ' ')) > 0, false) THEN 'empty_zip' END AS reason
+  FROM requests
+)
+SELECT batch_id, reason, count(*) AS n_requests FROM checked WHERE reason IS NOT NULL GROUP BY ALL
+"""

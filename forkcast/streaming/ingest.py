@@ -65,6 +65,7 @@ def checked_search_stream(spark: SparkSession, files_dir: str, max_files_per_tri
         "user_ref",
         F.col("zipcode").alias("zipcode_text"),
         "batch_id",
+        subs.search_reason().alias("reason"),
         F.when(valid, submission_tables.VALID).otherwise(submission_tables.REJECTED).alias("status"),
     )
 

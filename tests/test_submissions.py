@@ -20,6 +20,7 @@ CASES = [
     ("submission_key_check", jobs.submission_key_check, jobs.SUBMISSION_KEY_CHECK_SQL),
     ("reviewer_rating_profile", jobs.reviewer_rating_profile, jobs.REVIEWER_RATING_PROFILE_SQL),
     ("validate_rating_submissions", jobs.validate_rating_submissions, jobs.VALIDATE_RATING_SUBMISSIONS_SQL),
+    ("search_rejects_by_reason", jobs.search_rejects_by_reason, jobs.SEARCH_REJECTS_BY_REASON_SQL),
 ]
 
 
