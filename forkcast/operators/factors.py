@@ -28,6 +28,8 @@ from forkcast.session import shared_root
 
 SCORE_DECIMALS = 6
 BLOCK_SIZE = 4096
+# Venue vectors are 4 + 4*rank bytes (44 at rank 10): two million venues
+# broadcast as about 90 MB of blocks; beyond that the grid is not broadcast.
 MAX_BROADCAST_VENUES = 2_000_000
 
 
