@@ -40,6 +40,7 @@ def test_hash_vectors(spark):
         ("a\U0001F600", 1866116),
         (None, None),
     ]
+    # Known hash values of the JVM's String.hashCode for these inputs.
     df = spark.createDataFrame(vectors, "s string, want int")
     got = df.select(string_hash32(F.col("s")).alias("h"), "want").collect()
     assert [r.h for r in got] == [r.want for r in got]

@@ -34,6 +34,8 @@ def test_matches_result_sql(spark, tables_dir, duck, name, job, sql):
 
 
 def test_attributes_and_scale_edges(spark):
+    # Made-up recommendation rows: a shared point with two names, a null
+    # name, and rows without coordinates or rating.
     recs = spark.createDataFrame(
         [
             (36.1, -115.1, 4.0, "A", "Cafe"),

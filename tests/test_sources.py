@@ -35,6 +35,7 @@ def test_text_roundtrip_and_quarantine(spark, tables_dir):
 
 
 def test_csv_roundtrip_keeps_text_and_nulls(spark):
+    # Made-up rows with quotes, commas, an empty string and nulls.
     rows = [
         (1, 4.5, "b1", 'Joe\'s "Diner", Inc', "1 Main, Unit 2", 36.1, -115.2, "07190", 12, 4.0, "Cafe"),
         (2, -1.25, "b2", None, "", None, None, None, None, None, None),
@@ -77,6 +78,7 @@ def test_model_save_load(spark, tables_dir):
 
 
 def test_partitioned_layout_keeps_null_and_empty_apart(spark):
+    # Made-up master rows whose postal codes include empty and null.
     master = spark.createDataFrame(
         [("u", 1, "b", 2, f"r{i}", 5.0, 0.0, 0.0, z, 1, 1.0, "Cafe", "n", "r", "a") for i, z in
          enumerate(["89109", "", None, "", "07190"])],
@@ -98,6 +100,7 @@ def _rating_files(spark, folder, rows):
 
 
 def _lines(batch, n, dup=None):
+    """Made-up rating lines for one batch; every third rating is not a number."""
     ts = datetime.datetime(2020, 1, 1)
     rows = [(batch, i, str(100 + i), str(200 + i), "4" if i % 3 else "five", ts) for i in range(1, n + 1)]
     if dup:

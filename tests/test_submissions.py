@@ -98,6 +98,7 @@ def test_late_lines(spark):
     def t(day):
         return datetime.datetime(2020, 1, day)
 
+    # Made-up lines: batch 2 and 3 each hold a line dated before batch 1's.
     lines = spark.createDataFrame(
         [(1, 1, t(5)), (2, 1, t(3)), (2, 2, t(6)), (3, 1, t(4)), (3, 1, t(4))],
         "batch_id bigint, line_no int, submitted_at timestamp",
