@@ -71,42 +71,81 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, venue_factors: DataFr
 
 
 def _round_half_up(values: np.ndarray) -> np.ndarray:
+    """Round to SCORE_DECIMALS, halves away from zero (as Spark's round), in place."""
     scale = 10.0**SCORE_DECIMALS
-    return np.sign(values) * np.floor(np.abs(values) * scale + 0.5) / scale
+    signs = np.sign(values)
+    np.abs(values, out=values)
+    values *= scale
+    values += 0.5
+    np.floor(values, out=values)
+    values /= scale
+    values *= signs
+    return values
 
 
 def _block_scores(user_mat: np.ndarray, item_mat: np.ndarray) -> np.ndarray:
-    # Accumulate in index order, like the column expression, so both agree.
+    """Rounded scores of every user-item pair of two small blocks.
+
+    Products are accumulated in index order, like the column expression
+    :func:`dot`, so both paths give identical doubles."""
     acc = np.zeros((user_mat.shape[0], item_mat.shape[0]), dtype=np.float64)
+    term = np.empty_like(acc)
     for k in range(user_mat.shape[1]):
-        acc += user_mat[:, k, None] * item_mat[None, :, k]
+        np.multiply(user_mat[:, k, None], item_mat[None, :, k], out=term)
+        acc += term
     return _round_half_up(acc)
 
 
+# Users are scored in slices of this many rows, so a slice's score matrix
+# stays cache-sized however large the venue block is.
+USER_SLICE = 256
+
+
+def _top_n_slice(scores: np.ndarray, iids: np.ndarray, label_rank: np.ndarray, keep: int) -> np.ndarray:
+    """Column indices of each row's ``keep`` best items (score descending,
+    then item id, then label)."""
+    n_items = scores.shape[1]
+    # Every item scoring at least a row's keep-th best score is a candidate,
+    # so ties at the cut are all kept; the `width` best items of each row
+    # (width = the largest candidate count) contain all of them.
+    cut = np.partition(scores, n_items - keep, axis=1)[:, n_items - keep]
+    width = int((scores >= cut[:, None]).sum(axis=1).max())
+    if width < n_items:
+        cand = np.argpartition(scores, n_items - width, axis=1)[:, n_items - width :]
+    else:
+        cand = np.broadcast_to(np.arange(n_items), scores.shape)
+    rows = np.arange(scores.shape[0])[:, None]
+    order = np.lexsort((label_rank[cand], iids[cand], -scores[rows, cand]), axis=1)[:, :keep]
+    return cand[rows, order]
+
+
 def _top_n_rows(user_ids, user_feats, item_ids, item_labels, item_feats, rank: int, n: int):
+    """Top ``n`` items of every user of a block pair, ordered by score
+    descending, then item id, then label (vectorised per slice of users)."""
     uids = np.asarray(user_ids, dtype=np.int64)
     iids = np.asarray(item_ids, dtype=np.int64)
     if len(uids) == 0 or len(iids) == 0:
         return [], [], [], [], []
     labels = np.asarray(item_labels if item_labels is not None else [""] * len(iids), dtype=object)
+    label_rank = np.unique(labels, return_inverse=True)[1].reshape(-1)
     umat = np.asarray(user_feats, dtype=np.float64).reshape(len(uids), rank)
     imat = np.asarray(item_feats, dtype=np.float64).reshape(len(iids), rank)
-    scores = _block_scores(umat, imat)
     keep = min(n, len(iids))
-    # Per user, every item scoring at least the n-th best score is a candidate
-    # (ties at the cut included); candidates are then ordered exactly: score
-    # descending, then item id, then label ascending.
-    cut = np.partition(scores, len(iids) - keep, axis=1)[:, len(iids) - keep]
-    out = ([], [], [], [], [])
-    for row in range(len(uids)):
-        cand = np.nonzero(scores[row] >= cut[row])[0]
-        order = sorted(cand.tolist(), key=lambda j: (-scores[row, j], iids[j], labels[j]))[:keep]
-        out[0].extend([int(uids[row])] * len(order))
-        out[1].extend(range(1, len(order) + 1))
-        out[2].extend(int(iids[j]) for j in order)
-        out[3].extend(labels[j] for j in order)
-        out[4].extend(float(scores[row, j]) for j in order)
-    return out
+    out_i, out_s = [], []
+    for start in range(0, len(uids), USER_SLICE):
+        scores = _block_scores(umat[start : start + USER_SLICE], imat)
+        chosen = _top_n_slice(scores, iids, label_rank, keep)
+        rows = np.arange(scores.shape[0])[:, None]
+        out_i.append(chosen)
+        out_s.append(scores[rows, chosen])
+    chosen = np.concatenate(out_i)
+    return (
+        np.repeat(uids, keep).tolist(),
+        np.tile(np.arange(1, keep + 1), len(uids)).tolist(),
+        iids[chosen].reshape(-1).tolist(),
+        labels[chosen].reshape(-1).tolist(),
+        np.concatenate(out_s).reshape(-1).tolist(),
+    )
 
 
 def _block_ids(vectors: DataFrame, keys, block_size: int, name: str) -> DataFrame:
