@@ -47,17 +47,32 @@ def unique_factors(factors: DataFrame) -> DataFrame:
     )
 
 
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two float arrays in double, summed in index order."""
-    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+MODEL_RANK = 10
 
 
-def score(a: Column, b: Column) -> Column:
-    return F.round(dot(a, b), SCORE_DECIMALS)
+def dot(a: Column, b: Column, rank: int | None = MODEL_RANK) -> Column:
+    """Dot product of two float arrays in double, summed in index order.
 
+    With a known ``rank`` the sum is written out term by term, which stays
+    inside whole-stage code generation (it runs once per scored pair); with
+    ``rank=None`` it folds over arrays of any length. Both add the products
+    in the same order, so they give identical doubles."""
+    if rank is None:
+        products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
+        return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+    total = F.lit(0.0).cast("double")
+    for i in range(1, rank + 1):
+        total = total + F.try_element_at(a, F.lit(i)).cast("double") * F.try_element_at(b, F.lit(i)).cast("double")
+    return total
 
-def score_pairs(pairs: DataFrame, user_factors: DataFrame, venue_factors: DataFrame) -> DataFrame:
+
+def score(a: Column, b: Column, rank: int | None = MODEL_RANK) -> Column:
+    return F.round(dot(a, b, rank), SCORE_DECIMALS)
+
+
+def score_pairs(
+    pairs: DataFrame, user_factors: DataFrame, venue_factors: DataFrame, rank: int | None = MODEL_RANK
+) -> DataFrame:
     """Score distinct (user, item) pairs; pairs with an unknown id drop out.
 
     Pairs are shuffled by user for the user-vector join and by item for the
@@ -67,7 +82,7 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, venue_factors: DataFr
     uf = user_factors.select(F.col("id").alias("user"), F.col("features").alias("uvec"))
     vf = venue_factors.select(F.col("id").alias("item"), F.col("features").alias("vvec"))
     joined = pairs.join(uf, "user", "inner").join(vf, "item", "inner")
-    return joined.select("user", "item", score(F.col("uvec"), F.col("vvec")).alias("prediction"))
+    return joined.select("user", "item", score(F.col("uvec"), F.col("vvec"), rank).alias("prediction"))
 
 
 def _round_half_up(values: np.ndarray) -> np.ndarray:

@@ -88,9 +88,11 @@ def test_scores_agree_between_paths(spark):
     venues = _vectors(spark, 11, 6)
     top = factors.top_n_by_score(users, venues, 11, rank=4)
     pairs = top.select("user", "item")
-    scored = factors.score_pairs(pairs, users, venues)
-    joined = top.join(scored, ["user", "item"]).where(F.abs(F.col("score") - F.col("prediction")) > 0)
-    assert joined.count() == 0
+    for rank in (4, None):
+        scored = factors.score_pairs(pairs, users, venues, rank=rank)
+        joined = top.join(scored, ["user", "item"])
+        assert joined.count() == 9 * 11
+        assert joined.where(F.col("prediction").isNull() | (F.col("score") != F.col("prediction"))).count() == 0
 
 
 @pytest.fixture(scope="module")
