@@ -17,9 +17,11 @@ venue table's size has been checked.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -272,6 +274,9 @@ def top_n_by_score(
             yield pd.DataFrame(frame)
 
     schema = _result_schema(users, keys, with_labels)
+    # The scoring code travels with the task, so executors need numpy but
+    # not this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     candidates = grid.mapInPandas(score_blocks, schema)
     if single_block:
         return candidates
