@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forkcast.operators import submissions as subs
 from forkcast.sources import submission_files
 from forkcast.streaming.ingest import checked_rating_stream
+from forkcast.streaming.options import state_partitions
 
 DEFAULT_LATENESS = "1 day"
 DEFAULT_WINDOW = "1 hour"
@@ -31,6 +32,7 @@ def start_daily_counts(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     counts = subs.daily_counts(checked_rating_stream(spark, files_dir))
 
@@ -45,7 +47,8 @@ def start_daily_counts(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -77,6 +80,7 @@ def start_hourly_venue_ratings(
     checkpoint_dir: str,
     lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     lines = watermarked_rating_stream(spark, files_dir, lateness)
     windows = hourly_venue_ratings(lines)
@@ -86,7 +90,8 @@ def start_hourly_venue_ratings(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(out_dir)
+    with state_partitions(spark, partitions):
+        return writer.start(out_dir)
 
 
 def watermarked_rating_stream(spark: SparkSession, files_dir: str, lateness: str) -> DataFrame:

@@ -17,9 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forkcast.operators import submissions as subs
 from forkcast.sources import submission_files, submission_tables
+from forkcast.streaming.options import state_partitions
 
 
-def _start(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(
+    df: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool, name: str, partitions: int | None
+) -> StreamingQuery:
     writer = (
         df.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
@@ -28,7 +31,8 @@ def _start(df: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bo
         .queryName(name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(table_dir)
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start(table_dir)
 
 
 def checked_rating_stream(spark: SparkSession, files_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,10 +49,11 @@ def start_rating_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start (or resume from ``checkpoint_dir``) the rating ingest stream."""
     checked = submission_tables.with_status(checked_rating_stream(spark, files_dir, max_files_per_trigger))
-    return _start(checked, table_dir, checkpoint_dir, available_now, "rating_ingest")
+    return _start(checked, table_dir, checkpoint_dir, available_now, "rating_ingest", partitions)
 
 
 def checked_search_stream(spark: SparkSession, files_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,10 +82,11 @@ def start_search_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start (or resume) the search ingest stream."""
-    return _start(checked_search_stream(spark, files_dir, max_files_per_trigger), table_dir, checkpoint_dir,
-                  available_now, "search_ingest")
+    searches = checked_search_stream(spark, files_dir, max_files_per_trigger)
+    return _start(searches, table_dir, checkpoint_dir, available_now, "search_ingest", partitions)
 
 
 def read_requests(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from forkcast.operators import factors, rankings
 from forkcast.operators import submissions as subs
 from forkcast.session import run_folder
 from forkcast.sources import model_store, submission_files
+from forkcast.streaming.options import state_partitions
 
 
 def _valid_requests(spark: SparkSession, files_dir: str, require_zip: bool) -> DataFrame:
@@ -49,6 +50,7 @@ def start_zip_list_answers(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Answer each arriving valid search with its zip's top-rated list."""
     lists = spark.read.parquet(lists_path).withColumnRenamed("postal_code", "zipcode")
@@ -58,7 +60,8 @@ def start_zip_list_answers(
     )
     writer = answers.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(out_dir)
+    with state_partitions(spark, partitions):
+        return writer.start(out_dir)
 
 
 def start_personal_answers(
@@ -70,6 +73,7 @@ def start_personal_answers(
     checkpoint_dir: str,
     available_now: bool = True,
     n: int = rankings.LIST_LENGTH,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Answer each arriving search with its user's personal top-n list."""
     model = model_store.load(spark, model_path)
@@ -100,7 +104,8 @@ def start_personal_answers(
 
     writer = requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_personal_answers(spark: SparkSession, out_dir: str) -> DataFrame:
