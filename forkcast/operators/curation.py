@@ -197,7 +197,11 @@ def reviewer_engagement(reviewers: DataFrame) -> DataFrame:
 
 
 def review_numeric_ids(reviews: DataFrame) -> DataFrame:
-    """A unique non-negative 64-bit number per review_id (layout dependent)."""
+    """A unique non-negative 64-bit number per review_id (layout dependent).
+
+    The number encodes the partition index and the row's position in it, so
+    ids stay unique even when a lost partition is recomputed with its rows
+    in another order."""
     return (
         reviews.select("review_id")
         .distinct()
