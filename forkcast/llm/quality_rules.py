@@ -90,7 +90,7 @@ def votes() -> list[Column]:
     return [
         vote(per_word("n_symbols") < 0.02, per_word("n_symbols") > 0.2),
         vote(per_word("n_repeat_words") < 0.1, per_word("n_repeat_words") > 0.3),
-        vote(F.col("n_dup_lines") == 0, F.col("n_dup_lines") >= 3),
+        vote(F.col("n_dup_lines") == 0, per_word("n_dup_lines") > 0.05),
         vote((mean_length > 3) & (mean_length < 9), (mean_length < 2) | (mean_length > 14)),
         vote(capitals < 0.1, capitals > 0.4),
         vote(per_word("n_windows") > 0.8, per_word("n_windows") < 0.4),
@@ -104,11 +104,14 @@ def estimate_rates(patterns: list[tuple[list[int], int]]) -> list[tuple[float, R
     """Classes of texts from counts of vote patterns, each with its share and
     how the rules vote on it: good texts first, then for each rule the texts
     that fail it. Poor texts tend to fail in one way and to pass the other
-    rules, which a single class for all of them would take for good."""
+    rules, which a single class for all of them would take for good.
+
+    Two things are given: a rule votes bad on at most one in a hundred good
+    texts, and it does vote bad on the texts that fail it."""
     rules = len(patterns[0][0]) if patterns else 0
     total = sum(n for _, n in patterns)
     usual = {1: 0.8, 0: 0.19, -1: 0.01}
-    failing = {1: 0.02, 0: 0.08, -1: 0.9}
+    failing = {1: 0.01, 0: 0.01, -1: 0.98}
     mixed = {1: 0.6, 0: 0.2, -1: 0.2}
     classes = [(0.8, [dict(usual) for _ in range(rules)])]
     classes += [(0.2 / rules, [dict(failing if i == k else mixed) for i in range(rules)]) for k in range(rules)]
@@ -119,6 +122,11 @@ def estimate_rates(patterns: list[tuple[list[int], int]]) -> list[tuple[float, R
             size = sum(w[k] for _, w in weighed)
             start = [usual if k == 0 else failing if i == k - 1 else mixed for i in range(rules)]
             rates = [{v: (sum(w[k] for pattern, w in weighed if pattern[i] == v) + start[i][v]) / (size + 1) for v in (-1, 0, 1)} for i in range(rules)]
+            if k == 0:
+                for rate in rates:
+                    rate[-1] = min(rate[-1], usual[-1])
+            else:
+                rates[k - 1] = failing
             found.append(((size + 0.1) / (total + 0.1 * (rules + 1)), rates))
         classes = found
     return classes
