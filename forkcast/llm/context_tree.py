@@ -12,8 +12,8 @@ probabilities of all token sequences add up to one.
 Contexts never reach beyond a token, so a word costs the same wherever it
 stands. That is what makes the job small: texts become numbered words in
 blocks, only each block's different words and contexts are shuffled, and the
-tree is built level by level as grouped tables that grow with the corpus.
-Nothing of it is collected or broadcast but two totals.
+tree grows in separate subtrees, its size following the corpus. Only its top,
+of bounded size, and two totals pass through the driver.
 
 Null and empty texts consist of the end token. Each row is scored by itself,
 whatever its id.
@@ -21,7 +21,6 @@ whatever its id.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from forkcast.llm.words import portions, split_words
 from forkcast.session import run_folder, ship_package
 
-DEPTH = 7
+DEPTH = 5
 BLOCK_BYTES = 32 << 20
 END = "\n"
 CLOSE = 0x20
@@ -50,7 +49,7 @@ def contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = np.append(np.frombuffer(joined, np.uint8), np.uint8(CLOSE)).astype(np.int64)
     starts = np.concatenate(([0], np.cumsum(length + 1)))[:-1]
     place = np.arange(len(data)) - np.repeat(starts, length + 1)
-    key = np.zeros(len(data), np.int64)  # seven bytes and one fill it, sign bit included
+    key = np.zeros(len(data), np.int64)
     for back in range(DEPTH, 0, -1):
         byte = np.zeros(len(data), np.int64)
         byte[back:] = data[:-back]
@@ -114,71 +113,120 @@ def context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block.as_py())), pa.array(slots), pa.array(pairs), pa.array(n)], ["block", "slot", "pair", "n"])
 
 
-def log_gamma(x: Column) -> Column:
+def log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series at x + 8, brought back by the recurrence."""
     y = x + 8
-    series = (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(functools.reduce(lambda p, i: p * (x + i), range(1, 8), x))
+    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3)
+    return series - sum(np.log(x + i) for i in range(8))
 
 
-def log_estimate(zeros: Column, ones: Column) -> Column:
+def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a sequence's bits."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - 1.1447298858494002
-
-
-def choices(pairs: DataFrame) -> DataFrame:
-    """The eight binary choices of each pair's byte: ``node`` is the choice's
-    place in the byte's binary tree, ``bit`` what was chosen."""
-    byte = F.col("pair").bitwiseAND(F.lit(255))
-    each = [F.struct((F.shiftright(byte, bit + 1) + F.lit(1 << 7 - bit)).alias("node"), F.shiftright(byte, bit).bitwiseAND(F.lit(1)).alias("bit")) for bit in range(8)]
-    return pairs.select("*", F.shiftrightunsigned("pair", 8).alias("context"), F.explode(F.array(*each)).alias("c")).select("*", "c.*").drop("c")
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+
+
+def choices(pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight binary choices of each pair's byte: their places in the
+    byte's binary tree (1 to 255) and what was chosen."""
+    byte = (pair & 255)[:, None]
+    return (256 | byte) >> np.arange(8, 0, -1), byte >> np.arange(7, -1, -1) & 1
+
+
+class Level:
+    """All nodes of one depth: their own estimates, mixed with those below."""
+
+    def __init__(self, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None):
+        own = log_estimate(zeros, ones)
+        self.one = (ones + 0.5) / (zeros + ones + 1)
+        self.mixed = own if below is None else np.logaddexp(own, below) - np.log(2)
+        self.weight = np.ones(len(own)) if below is None else np.exp(own - self.mixed) / 2
+
+
+# The tree is cut below this depth: the many subtrees grow in separate tasks,
+# and of what lies above there are at most 256 contexts of 255 choices.
+TOP = 1
+
+
+def grow(pair: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """What whole subtrees predict for each of a pair's choices, and their
+    roots: context and choice, zeros, ones, mixed log probability."""
+    node, bit = choices(pair)
+    times, ones = np.repeat(n, 8).astype(float), (n[:, None] * bit).ravel().astype(float)
+    levels, below = [], None
+    for depth in range(DEPTH, TOP, -1):
+        key = ((pair >> 8 & (1 << 8 * depth) - 1)[:, None] << 8 | node).ravel()
+        keys, first, which = np.unique(key, return_index=True, return_inverse=True)
+        if levels:
+            below = np.bincount(which[child], weights=levels[-1][0].mixed, minlength=len(keys))
+        one = np.bincount(which, weights=ones)
+        zero = np.bincount(which, weights=times) - one
+        levels.append((Level(zero, one, below), which))
+        child = first
+    predicted, left = np.zeros(len(times)), np.ones(len(times))
+    for level, of in reversed(levels):
+        predicted += left * (level.weight * level.one)[of]
+        left *= 1 - level.weight[of]
+    return predicted.reshape(-1, 8), (keys, zero, one, levels[-1][0].mixed)
+
+
+TREE = "pair long, predicted array<double>, root long, zeros double, ones double, mixed double"
+GROW_PAIRS = 100_000
+
+
+def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task over rows ``root, pair, n`` sorted by root. Returns a row per
+    pair with its predictions, and a row per choice at the roots."""
+
+    def rows(pair: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        predicted, roots = grow(pair, n)
+        bounds = pa.array(np.arange(0, 8 * len(pair) + 1, 8), pa.int32())
+        lists = pa.ListArray.from_arrays(bounds, pa.array(predicted.ravel()))
+        names = [part.split()[0] for part in TREE.split(", ")]
+        empty = lambda size, kinds: [pa.nulls(size, kind) for kind in kinds]
+        yield pa.RecordBatch.from_arrays([pa.array(pair), lists, *empty(len(pair), [pa.int64(), *3 * [pa.float64()]])], names)
+        yield pa.RecordBatch.from_arrays([*empty(len(roots[0]), [pa.int64(), pa.list_(pa.float64())]), *map(pa.array, roots)], names)
+
+    held, count = [], 0
+    for batch in batches:
+        held.append([column.to_numpy() for column in batch.columns])
+        count += batch.num_rows
+        if count >= GROW_PAIRS:
+            root, pair, n = map(np.concatenate, zip(*held))
+            whole = int(np.searchsorted(root, root[-1]))  # the last root may go on
+            if whole:
+                yield from rows(pair[:whole], n[:whole])
+            held, count = [[root[whole:], pair[whole:], n[whole:]]], 0
+    if held:
+        _, pair, n = map(np.concatenate, zip(*held))
+        yield from rows(pair, n)
 
 
 def code_lengths(pairs: DataFrame) -> DataFrame:
     """``pair, log_p``: the weighted probability (log10) of each pair's byte
     in its context, from rows ``pair, n``."""
     spark, folder = pairs.sparkSession, run_folder(pairs.sparkSession, "context-tree")
+    rooted = pairs.select(F.shiftright("pair", 8).bitwiseAND(F.lit((1 << 8 * (TOP + 1)) - 1)).alias("root"), "pair", "n")
+    rooted.repartition("root").sortWithinPartitions("root").mapInArrow(subtrees, TREE).write.parquet(folder)
+    tree = spark.read.parquet(folder)
+    # The two top levels: at most 65,280 rows.
+    top = tree.where("root is not null").groupBy(F.shiftright("root", 8).bitwiseAND(F.lit(255)).alias("context"), F.col("root").bitwiseAND(F.lit(255)).alias("node"))
+    top = top.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below")).toArrow()
+    context, node, zeros, ones, below = (column.to_numpy() for column in top.columns)
+    first = Level(zeros, ones, below)
+    root = Level(*(np.bincount(node, weights=w, minlength=256) for w in (zeros, ones, first.mixed)))
+    sums, left = np.zeros((256, 256)), np.ones((256, 256))
+    sums[context, node] = (root.weight * root.one)[node] + (1 - root.weight[node]) * first.weight * first.one
+    left[context, node] = (1 - root.weight[node]) * (1 - first.weight)
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair = batch.column(0).to_numpy()
+            node, bit = choices(pair)
+            last = (pair >> 8 & 255)[:, None]
+            one = sums[last, node] + left[last, node] * batch.column(1).flatten().to_numpy().reshape(-1, 8)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.log10(np.where(bit == 1, one, 1 - one)).sum(axis=1))], ["pair", "log_p"])
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    pairs = stored(pairs, "pairs")
-    zeros, ones = F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)), F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0))
-    # A context ends at the token's start, or at full depth.
-    byte_at = lambda i: F.shiftright("context", 8 * i).bitwiseAND(F.lit(255))
-    depth = F.coalesce(*[F.when(byte_at(i) == CLOSE, i + 1) for i in range(DEPTH)], F.lit(DEPTH))
-    leaves = stored(choices(pairs).groupBy("context", "node").agg(zeros.alias("zeros"), ones.alias("ones")).withColumn("depth", depth), "leaves")
-    estimate = log_estimate(F.col("zeros"), F.col("ones"))
-    shorter = lambda level: F.col("context").bitwiseAND(F.lit((1 << 8 * (level - 1)) - 1))
-    levels, inner = {}, None
-    for level in range(DEPTH, -1, -1):
-        nodes = leaves.where(F.col("depth") == level).select("context", "node", "zeros", "ones", estimate.alias("own"), estimate.alias("mixed"))
-        if inner is not None:
-            own, below = F.col("own"), F.col("below")
-            mixed = F.greatest(own, below) + F.log1p(F.exp(-F.abs(own - below))) - 0.6931471805599453
-            nodes = nodes.union(inner.withColumn("own", estimate).select("context", "node", "zeros", "ones", "own", mixed.alias("mixed")))
-        levels[level] = stored(nodes, f"level-{level}")
-        if level:
-            inner = levels[level].groupBy(shorter(level).alias("context"), "node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
-    # From the root down: what the shallower depths predict, and the weight
-    # that they leave to the deeper ones.
-    predicted, above = None, None
-    for level in range(DEPTH + 1):
-        one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-        is_leaf = F.lit(level == DEPTH) if level in (0, DEPTH) else F.shiftright("context", 8 * (level - 1)) == CLOSE
-        weight = F.when(is_leaf, 1.0).otherwise(F.exp(F.col("own") - F.col("mixed")) / 2)
-        nodes = levels[level].select("context", "node", one.alias("one"), weight.alias("weight"), is_leaf.alias("leaf"))
-        if above is None:
-            nodes = nodes.select("*", F.lit(0.0).alias("sum"), F.lit(1.0).alias("left"))
-        else:
-            nodes = nodes.withColumn("parent", shorter(level)).join(above, ["parent", "node"])
-        nodes = nodes.select("context", "node", "leaf", (F.col("sum") + F.col("left") * F.col("weight") * F.col("one")).alias("sum"), (F.col("left") * (1 - F.col("weight"))).alias("left"))
-        found = nodes.where("leaf").select("context", "node", F.col("sum").alias("p"))
-        predicted = found if predicted is None else predicted.union(found)
-        above = nodes.where("not leaf").select(F.col("context").alias("parent"), "node", "sum", "left")
-    chosen = F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))
-    return choices(pairs).join(predicted, ["context", "node"]).groupBy("pair").agg(F.sum(chosen).alias("log_p"))
+    return tree.where("pair is not null").select("pair", "predicted").mapInArrow(lengths, "pair long, log_p double")
 
 
 def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
