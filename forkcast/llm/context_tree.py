@@ -34,7 +34,7 @@ from forkcast.llm.words import portions, split_words
 from forkcast.session import run_folder, ship_package
 
 DEPTH = 5
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 28 << 20
 END = "\n"
 CLOSE = 0x20
 
@@ -44,25 +44,38 @@ def contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     of which is the end token), each as one number: the last ``DEPTH`` bytes,
     the latest lowest, then the next byte. Also every byte's pair, and where
     each word's bytes begin."""
-    length = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    length = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int32)
     joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_buffer()
-    data = np.append(np.frombuffer(joined, np.uint8), np.uint8(CLOSE)).astype(np.int64)
-    starts = np.concatenate(([0], np.cumsum(length + 1)))[:-1]
-    place = np.arange(len(data)) - np.repeat(starts, length + 1)
+    # the end token, the first, has no closing space
+    data = np.delete(np.append(np.frombuffer(joined, np.uint8), np.uint8(CLOSE)), 1)
+    length[1:] += 1
+    starts = np.concatenate(([0], np.cumsum(length, dtype=np.int64)))[:-1]
+    place = np.minimum(np.arange(len(data)) - np.repeat(starts, length), DEPTH).astype(np.uint8)
     key = np.zeros(len(data), np.int64)
     for back in range(DEPTH, 0, -1):
-        byte = np.zeros(len(data), np.int64)
+        byte = np.zeros(len(data), np.uint8)
         byte[back:] = data[:-back]
         byte[place < back] = 0
         byte[place == back - 1] = CLOSE
-        key = key << 8 | byte
-    key = key << 8 | data
-    key = np.delete(key, 1)  # the end token has no closing space
-    starts[1:] -= 1
+        key <<= 8
+        key |= byte
+    key <<= 8
+    key |= data
     pairs, which = np.unique(key, return_inverse=True)
     return pairs, which, starts
 
 
+def pack_codes(codes: np.ndarray) -> bytes:
+    """Word numbers, compressed by byte place: they are most of what is
+    stored and shuffled."""
+    return pa.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_codes(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel()
+
+
 def to_blocks(docs: DataFrame) -> DataFrame:
     """Rows ``id, text, learn`` as blocks of numbered words. ``counts`` has
     how often each word occurs in texts to learn from."""
@@ -81,7 +94,7 @@ def to_blocks(docs: DataFrame) -> DataFrame:
             counts[0] = learn.sum()
             one = lambda values, of: pa.array([values], pa.list_(of))
             return pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0).chunk(0)), one(n_words, pa.int32()), pa.array([codes.astype("<i4").tobytes()]), pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary), one(counts, pa.int64())],
+                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0).chunk(0)), one(n_words, pa.int32()), pa.array([pack_codes(codes)], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary), one(counts, pa.int64())],
                 ["block", "ids", "n_words", "codes", "words", "counts"],
             )
 
@@ -248,19 +261,19 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
     pairs = blocks.select("block", "words", "counts").mapInArrow(context_rows, "block long, slot int, pair long, n long")
     model = code_lengths(pairs.groupBy("pair").agg(F.sum("n").alias("n")))
-    values = words.join(vocabulary, "word").select("block", "slot", F.col("total").cast("double").alias("value"))
+    # Most words occur in one block only, whose own count is then the total.
+    values = words.join(vocabulary, "word").where("total != n").select("block", "slot", F.col("total").cast("double").alias("value"))
     values = values.union(pairs.join(model, "pair").select("block", "slot", "log_p"))
 
     values = values.withColumnRenamed("block", "of")
 
     def scored(block: pa.Table, values: pa.Table) -> pa.Table:
-        value = np.empty(len(values))
+        ids, n_words, codes, words, counts = (block.column(name)[0] for name in ("ids", "n_words", "codes", "words", "counts"))
+        words, n_words = words.values, n_words.values.to_numpy()
+        codes = unpack_codes(codes.as_py(), int(n_words.sum()))
+        pairs, which, starts = contexts(words)
+        value = np.concatenate((counts.values.to_numpy(), np.zeros(len(pairs))))
         value[values.column("slot").to_numpy()] = values.column("value").to_numpy()
-        block = block.combine_chunks()
-        ids, n_words, codes, words = (block.column(name)[0] for name in ("ids", "n_words", "codes", "words"))
-        words = words.values
-        n_words, codes = n_words.values.to_numpy(), np.frombuffer(codes.as_buffer(), "<i4")
-        _, which, starts = contexts(words)
         log_p = np.add.reduceat(value[len(words) :][which], starts)
         total = value[: len(words)]
         base = np.log10((total + 0.5) / (tokens + 0.5 * (distinct + 1)))
