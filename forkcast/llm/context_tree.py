@@ -37,18 +37,19 @@ DEPTH = 5
 BLOCK_BYTES = 28 << 20
 END = "\n"
 CLOSE = 0x20
+WORDS_AT_ONCE = 50_000
 
 
-def contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different pairs of context and next byte in ``words`` (the first
-    of which is the end token), each as one number: the last ``DEPTH`` bytes,
-    the latest lowest, then the next byte. Also every byte's pair, and where
-    each word's bytes begin."""
+def byte_contexts(words: pa.Array, with_end: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of ``words`` and of their closing spaces one number: the
+    last ``DEPTH`` bytes, the latest lowest, then the byte itself. Also where
+    each word's bytes begin. ``with_end``: the first word is the end token."""
     length = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int32)
     joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_buffer()
-    # the end token, the first, has no closing space
-    data = np.delete(np.append(np.frombuffer(joined, np.uint8), np.uint8(CLOSE)), 1)
-    length[1:] += 1
+    data = np.append(np.frombuffer(joined, np.uint8), np.uint8(CLOSE))
+    length += 1
+    if with_end:  # it has no closing space
+        data, length[0] = np.delete(data, 1), 1
     starts = np.concatenate(([0], np.cumsum(length, dtype=np.int64)))[:-1]
     place = np.minimum(np.arange(len(data)) - np.repeat(starts, length), DEPTH).astype(np.uint8)
     key = np.zeros(len(data), np.int64)
@@ -61,8 +62,22 @@ def contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         key |= byte
     key <<= 8
     key |= data
-    pairs, which = np.unique(key, return_inverse=True)
-    return pairs, which, starts
+    return key, starts
+
+
+def contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different numbers of :func:`byte_contexts` in ``words`` (the first
+    of which is the end token), each byte's place among them, and where each
+    word's bytes begin. Works on some words at a time to save memory."""
+    parts, before = [], 0
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        key, starts = byte_contexts(words.slice(first, WORDS_AT_ONCE), with_end=first == 0)
+        found, which = np.unique(key, return_inverse=True)
+        parts.append((found, which.astype(np.int32), starts + before))
+        before += len(key)
+    pairs = np.unique(np.concatenate([found for found, _, _ in parts]))
+    which = np.concatenate([np.searchsorted(pairs, found).astype(np.int32)[which] for found, which, _ in parts])
+    return pairs, which, np.concatenate([starts for _, _, starts in parts])
 
 
 def pack_codes(codes: np.ndarray) -> bytes:

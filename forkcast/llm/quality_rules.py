@@ -106,11 +106,11 @@ def estimate_rates(patterns: list[tuple[list[int], int]]) -> list[tuple[float, R
     that fail it. Poor texts tend to fail in one way and to pass the other
     rules, which a single class for all of them would take for good.
 
-    Two things are given: a rule votes bad on at most one in a hundred good
+    Two things are given: a rule votes bad on at most two in a thousand good
     texts, and it does vote bad on the texts that fail it."""
     rules = len(patterns[0][0]) if patterns else 0
     total = sum(n for _, n in patterns)
-    usual = {1: 0.8, 0: 0.19, -1: 0.01}
+    usual = {1: 0.8, 0: 0.198, -1: 0.002}
     failing = {1: 0.01, 0: 0.01, -1: 0.98}
     mixed = {1: 0.6, 0: 0.2, -1: 0.2}
     classes = [(0.8, [dict(usual) for _ in range(rules)])]

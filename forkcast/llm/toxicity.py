@@ -44,13 +44,15 @@ PREFIXES = (4, 5, 6)
 MIN_DOCUMENTS = 4
 SPACED_LETTERS = 4
 ALPHABET = 27  # the word's edge, then a to z
+THRICE = "|".join(3 * chr(c) for c in range(97, 123))
 
 
 def letter_counts(texts: pa.Array) -> np.ndarray:
     """How often each letter follows each two, over words of a to z."""
     counted = split_words(pc.ascii_lower(texts))[0].value_counts()
     words, times = counted.field(0), counted.field(1)
-    plain = pc.match_substring_regex(words, "^[a-z]+$")
+    # words with a letter three times in a row may be disguised themselves
+    plain = pc.and_not(pc.match_substring_regex(words, "^[a-z]+$"), pc.match_substring_regex(words, THRICE))
     words, times = words.filter(plain), times.filter(plain).to_numpy()
     if not len(words):
         return np.zeros(ALPHABET**3)
@@ -108,7 +110,7 @@ def restore(word: str, model: list[float]) -> str:
     return max((score + model[(a * ALPHABET + b) * ALPHABET], text) for (a, b), (score, text) in best.items())[1]
 
 
-DISGUISED = r"^.*[a-z].*[^\p{L}].*$|^[^\p{L}]+[a-z]|" + "|".join(3 * chr(c) for c in range(97, 123))
+DISGUISED = r"^.*[a-z].*[^\p{L}].*$|^[^\p{L}]+[a-z]|" + THRICE
 
 
 class Reader:
