@@ -5,7 +5,8 @@ merges in a priority queue ordered by merge rank; entries whose symbols have
 changed since are skipped. Decoding joins the vocabulary's strings.
 
 The file is the JSON form of the ``tokenizers`` library for a lower-casing
-vocabulary with word ends, and ids equal that library's. Null and empty
+vocabulary with word ends, and ids equal that library's, but for characters
+that only the later of the two's Unicode tables knows as letters. Null and empty
 texts have no ids; their decoded text is empty. Texts of any length are
 encoded whole, word by word.
 """

@@ -25,7 +25,7 @@ from forkcast.llm.words import arrow_function, portions
 WHITE = r"\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 DOUBTFUL = f"[{WHITE}] | [{WHITE}]|^ | $"
 SAFE = regex.compile(r"(?<=\S) (?=\S)")
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 500_000
 
 
 class Counter:

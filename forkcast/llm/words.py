@@ -35,6 +35,8 @@ def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[pa.Arr
         end = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, end - start)
         start = end
+        # workers are used again: give back what the portion took
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -63,7 +65,7 @@ class WordCodes:
     distinct word is encoded once and kept; the store is emptied when it
     reaches ``max_words``, which bounds a worker's memory."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_words: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_words: int = 500_000):
         self.encode, self.max_words = encode, max_words
         self.known: dict[str, bytes] = {}
 

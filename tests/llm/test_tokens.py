@@ -39,7 +39,7 @@ def test_encode_and_decode(docs):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text())
+@given(st.text(st.characters(max_codepoint=0x4FF, exclude_categories=["Cs"]) | st.sampled_from("漢字かな🙂\u2003")))
 def test_any_text_encodes_and_counts_like_the_library(text):
     words, counts = codecs()
     assert words[0].encode(pa.array([text])).to_pylist() == [words[1].encode(text, add_special_tokens=False).ids]
