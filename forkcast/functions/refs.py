@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 INT32_MIN = -(1 << 31)
 INT32_MAX = (1 << 31) - 1
 
-_REF_PATTERN = r"^-?[0-9]+$"
-_RATING_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_REF_PATTERN = r"^-?[0-9]+\z"
+_RATING_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def trim_spaces(col: Column) -> Column:

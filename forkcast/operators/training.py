@@ -7,8 +7,6 @@ fixed so a rerun on the same ratings gives the same factors.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -21,14 +19,9 @@ ITERATIONS = 10
 REGULARISATION = 0.01
 SEED = 20190501
 
-RATINGS_PER_BLOCK = 250_000
-
-
-def block_count(ratings: DataFrame) -> int:
-    """ALS blocks for a ratings table: one per RATINGS_PER_BLOCK ratings,
-    between 1 and the session's shuffle partitions."""
-    limit = max(1, int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(limit, math.ceil(ratings.count() / RATINGS_PER_BLOCK)))
+# The fitted factors depend on the number of blocks, so it is a setting of the
+# model, not of the session or the data. Raise it for larger clusters.
+BLOCKS = 10
 
 
 SUMMARY_SCHEMA = (
@@ -42,20 +35,15 @@ def fit(
     iterations: int = ITERATIONS,
     regularisation: float = REGULARISATION,
     seed: int = SEED,
-    blocks: int | None = None,
+    blocks: int = BLOCKS,
 ) -> ALSModel:
     """Fit ALS on ``(user int, item int, rating double)`` rows (repeats kept).
 
     ``blocks`` sets the user and item block counts (the parallelism of each
-    half-iteration); by default about one block per
-    ``RATINGS_PER_BLOCK`` ratings, at most the session's shuffle partitions.
-    The factors depend on the block count, so it follows only the data size
-    and that setting. ALS checkpoints its factor lineage every few
+    half-iteration). ALS checkpoints its factor lineage every few
     iterations to the session's checkpoint folder, so a lost executor does
     not replay the whole fit.
     """
-    if blocks is None:
-        blocks = block_count(ratings)
     als = ALS(
         rank=rank,
         maxIter=iterations,

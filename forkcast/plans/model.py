@@ -178,7 +178,7 @@ def als_holdout_error(spark: SparkSession, tables_dir: str, test_share: float =
 def als_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten venues per valid searching user from a freshly trained model."""
     ratings = training_ratings(spark, tables_dir)
-    model, _ = training.train_and_evaluate(ratings)
+    model = training.fit(ratings)
     searches = subs.valid_searches(read_table(spark, tables_dir, "search_log"), require_zip=False)
     return training.recommend_for_users(model, searches.select("user"), LIST_LENGTH)
 

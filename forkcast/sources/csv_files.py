@@ -11,15 +11,18 @@ from pyspark.sql import types as T
 # field (""). On the way back the quoted empty field is read as a marker
 # that no text holds and turned back into "", so the two stay apart.
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": ""}
-WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# White space around a text and line breaks within it are part of the text.
+SPACE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+WRITE_OPTIONS = {**CSV_OPTIONS, **SPACE_OPTIONS, "emptyValue": '""'}
 _EMPTY_MARK = "\u0000"
-READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
+READ_OPTIONS = {**CSV_OPTIONS, **SPACE_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header. ``single_file`` gathers the rows
-    into one file for desktop tools; leave it off for large exports."""
-    out = df.coalesce(1) if single_file else df
+    into one file for desktop tools, after all other work is done in
+    parallel; leave it off for large exports."""
+    out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 

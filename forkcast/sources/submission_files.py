@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast import schemas
+from forkcast.sources.csv_files import SPACE_OPTIONS
 
 # Submission times are written with their UTC offset, so reading them back
 # gives the same instant in any session time zone.
@@ -84,7 +85,7 @@ def rating_line_text(lines: DataFrame) -> DataFrame:
         "rating",
         F.date_format("submitted_at", TIME_FORMAT).alias("submitted_at"),
     )
-    return lines.select("batch_id", "line_no", F.to_csv(fields).alias("value"))
+    return lines.select("batch_id", "line_no", F.to_csv(fields, SPACE_OPTIONS).alias("value"))
 
 
 def search_line_text(searches: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def search_line_text(searches: DataFrame) -> DataFrame:
         "zipcode",
         F.date_format("submitted_at", TIME_FORMAT).alias("submitted_at"),
     )
-    return searches.select("batch_id", "request_id", F.to_csv(fields).alias("value"))
+    return searches.select("batch_id", "request_id", F.to_csv(fields, SPACE_OPTIONS).alias("value"))
 
 
 def deliver(lines: DataFrame, folder: str, order, crlf: bool = False) -> None:

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from forkcast import schemas
+from forkcast.functions import refs
 from forkcast.operators import submissions as subs
 from forkcast.plans import pipeline, storage
 from forkcast.plans.inputs import curated
@@ -166,3 +167,26 @@ def test_text_export_lines(spark, tables_dir, duck):
 
 def test_partitioned_layout_counts(spark, tables_dir, duck):
     assert_same_rows(storage.master_by_zip_layout(spark, tables_dir), duck, storage.MASTER_BY_ZIP_LAYOUT_SQL)
+
+
+def test_csv_export_keeps_text_intact(spark, tmp_path):
+    """Made-up names with outer spaces, line breaks, quotes and commas."""
+    rows = [(1, " Joe "), (2, "12 Main\nSuite 4"), (3, 'a "b", c'), (4, ""), (5, None), (6, "\ttab")]
+    df = spark.createDataFrame(rows, "n int, name string")
+    csv_files.write_csv(df, str(tmp_path / "out"), single_file=True)
+    assert sorted(tuple(r) for r in csv_files.read_csv(spark, str(tmp_path / "out"), df.schema).collect()) == rows
+
+
+def test_references_must_be_digits_to_the_end(spark):
+    """Made-up references with stray line ends and tabs."""
+    given = ["12", " 12 ", "12\n", "12\r", "\t7", "-5"]
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(given)], "i int, text string")
+    found = df.select("i", refs.parse_ref(F.col("text")), refs.parse_rating(F.col("text"))).orderBy("i").collect()
+    assert [r[1] for r in found] == [12, 12, None, None, None, -5]
+    assert [r[2] for r in found] == [12.0, 12.0, None, None, None, -5.0]
+
+
+def test_delivered_lines_keep_tabs(spark):
+    """A made-up reference that a tab makes invalid stays invalid."""
+    df = spark.sql("SELECT 1L AS batch_id, 1 AS line_no, '\t7' AS user_ref, '8' AS venue_ref, '5' AS rating, timestamp'2020-01-01' AS submitted_at")
+    assert submission_files.rating_line_text(df).first()["value"].startswith("1,\t7,8,5,")
