@@ -137,7 +137,7 @@ def library_codes(spec: str) -> WordCodes:
             for found in tokenizer.encode_batch_fast(words[start : start + 20_000], add_special_tokens=False):
                 yield array("I", found.ids).tobytes()
 
-    return WordCodes(encode)
+    return WordCodes(encode, max_words=1_000_000)
 
 
 def pack(docs: DataFrame, path: str, closing_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
