@@ -51,6 +51,20 @@ def check_rating_lines(lines: DataFrame, dedupe: bool = True, keep_raw: bool = F
     )
 
 
+def check_form_lines(lines: DataFrame) -> DataFrame:
+    """One row per line of the form's file: line, user, item, rating, reason
+    (null when valid; typed fields null when not). Equal lines all stay."""
+    reason = rating_reason()
+    valid = reason.isNull()
+    return lines.select(
+        "line",
+        F.when(valid, parse_ref(F.col("user_ref"))).alias("user"),
+        F.when(valid, parse_ref(F.col("venue_ref"))).alias("item"),
+        F.when(valid, parse_rating(F.col("rating"))).alias("rating"),
+        reason.alias("reason"),
+    )
+
+
 def valid_ratings(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(*LINE_KEY, "user", "item", "rating")
 

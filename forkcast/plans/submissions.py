@@ -198,6 +198,11 @@ WITH {_LINES_CTE}
 SELECT batch_id, line_no, u::INTEGER AS "user", v::INTEGER AS item, r AS rating FROM checked WHERE reason IS NULL
 """
 
+FORM_RATINGS_SQL = f"""
+WITH {_LINES_CTE}
+SELECT u::INTEGER AS "user", v::INTEGER AS item, r AS rating FROM checked WHERE reason IS NULL
+"""
+
 REQUESTS_TABLE_SQL = f"""
 WITH {sql_text.VALID_SEARCHES_CTE}
 SELECT v.request_id, v."user", v.zipcode, s.submitted_at

@@ -67,6 +67,16 @@ RAW_REVIEW = _struct(
     ("date", S),
 )
 
+# A checked line of the rating form's own file, with the text it came from.
+FORM_LINE = _struct(
+    ("line", S),
+    ("user", I),
+    ("item", I),
+    ("rating", D),
+    ("reason", S),
+    ("status", S),
+)
+
 # Curated tables.
 RESTAURANT = _struct(
     ("business_id", S),

@@ -3,13 +3,14 @@
 Raw profiles and reviews arrive as JSON lines, one object per line. Reading
 uses a declared schema, so nothing is inferred (postal codes stay text) and
 fields outside the schema, nested ``hours``/``attributes`` included, are
-never decoded. A line that does not parse as an object of the schema is
-kept aside as a bad line instead of failing the job.
+skipped. Each field is typed by itself: a value that does not fit its type is
+null and the rest of the object is kept. A line that is not one JSON object is
+kept aside as a bad line instead of failing the job; blank lines are skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,16 +19,25 @@ from forkcast import schemas
 BAD_LINE = "_bad_line"
 
 
+def typed(text: Column, to: T.DataType) -> Column:
+    """A field's text as its declared type, null where it does not fit. Whole
+    numbers may be written with a fraction of zero."""
+    if isinstance(to, T.LongType):
+        number = text.try_cast("decimal(38,6)")
+        return F.coalesce(text.try_cast(to), F.when(number == F.floor(number), number.try_cast(to)))
+    return text if isinstance(to, T.StringType) else text.try_cast(to)
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All lines of ``path`` under ``schema`` plus a ``_bad_line`` column that
-    holds the raw text of lines that did not parse (null otherwise)."""
-    with_bad = T.StructType(list(schema.fields) + [T.StructField(BAD_LINE, T.StringType(), True)])
-    return (
-        spark.read.schema(with_bad)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", BAD_LINE)
-        .json(path)
-    )
+    holds the raw text of lines that are not one object (null otherwise)."""
+    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+    # Inside brackets, a line with anything after its object is no list of one.
+    objects = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), as_text)
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S")).select("value", objects.alias("objects"))
+    good = F.col("value").rlike(r"^\s*\{") & F.coalesce(F.size("objects") == 1, F.lit(False))
+    lines = lines.select(F.when(good, F.col("objects")[0]).alias("object"), F.when(~good, F.col("value")).alias(BAD_LINE))
+    return lines.select(*[typed(F.col("object")[f.name], f.dataType).alias(f.name) for f in schema.fields], BAD_LINE)
 
 
 def good_rows(lines: DataFrame) -> DataFrame:
@@ -36,9 +46,7 @@ def good_rows(lines: DataFrame) -> DataFrame:
 
 def stage_json_lines(spark: SparkSession, path: str, schema: T.StructType, out: str, mode: str = "overwrite") -> DataFrame:
     """Parse JSON lines once into Parquet (bad lines kept with their text)
-    and return the staged table. Later steps read columns, not JSON text,
-    and can count bad lines (Spark refuses to scan raw JSON for the
-    bad-line column alone)."""
+    and return the staged table. Later steps read columns, not JSON text."""
     read_json_lines(spark, path, schema).write.mode(mode).parquet(out)
     return spark.read.parquet(out)
 

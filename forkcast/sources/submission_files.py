@@ -5,7 +5,8 @@ one file in a ``batch_id=<n>`` folder. Rating lines carry
 ``line_no, user_ref, venue_ref, rating, submitted_at`` and search lines
 ``request_id, user_ref, zipcode, submitted_at``. Every field is read as
 text under a declared schema (never inferred, so ``07190`` keeps its zero)
-and typed by the checks; lines may end in ``\\r\\r\\n``.
+and typed by the checks; lines may end in ``\\r\\r\\n``. The form's own rating
+file has three fields, ``user_ref, venue_ref, rating``, and keeps growing.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from forkcast.sources.csv_files import SPACE_OPTIONS
 # gives the same instant in any session time zone.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
+# How the form ends each line of the file it appends to.
+FORM_LINE_END = "\r\r\n"
+
 CSV_OPTIONS = {"header": "false", "encoding": "UTF-8", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -61,6 +65,33 @@ def read_search_files(spark: SparkSession, folder: str, files: list[str] | None
     return _typed_search_lines(raw)
 
 
+def read_form_file(spark: SparkSession, path: str) -> DataFrame:
+    """The finished lines (``line``) of the form's own rating file, one file
+    that the form appends to. A last line whose end is not written yet is left
+    out. Fields may hold line breaks of their own."""
+    lines = spark.read.option("lineSep", FORM_LINE_END).text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    # Were every line finished, lines and line ends would add up to the file.
+    whole = F.sum(F.octet_length("line") + len(FORM_LINE_END)) <= F.max("file_size")
+    last = lines.agg(whole.alias("whole"), F.max(F.struct("block", "place")).alias("at")).first()
+    if last.whole is False:
+        lines = lines.where((F.col("block") != last["at"].block) | (F.col("place") != last["at"].place))
+    return lines.select("line")
+
+
+def form_fields(lines: DataFrame) -> DataFrame:
+    """Split lines of the form's file into user_ref, venue_ref and rating."""
+    fields = F.from_csv("line", "user_ref string, venue_ref string, rating string", CSV_OPTIONS)
+    names = ("user_ref", "venue_ref", "rating")
+    return lines.select("line", fields.alias("fields")).select(
+        "line", *[F.coalesce(F.col("fields")[name], F.lit("")).alias(name) for name in names]
+    )
+
+
 def stream_rating_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.RATING_FILE).options(**CSV_OPTIONS)
     if max_files_per_trigger:

@@ -190,3 +190,59 @@ def test_delivered_lines_keep_tabs(spark):
     """A made-up reference that a tab makes invalid stays invalid."""
     df = spark.sql("SELECT 1L AS batch_id, 1 AS line_no, '\t7' AS user_ref, '8' AS venue_ref, '5' AS rating, timestamp'2020-01-01' AS submitted_at")
     assert submission_files.rating_line_text(df).first()["value"].startswith("1,\t7,8,5,")
+
+
+def test_json_lines_keep_every_object(spark, tmp_path):
+    """Made-up lines: only single objects count, and a value of another type
+    does not cost its row."""
+    lines = [
+        '{"business_id": "x", "review_count": 3.0, "stars": "4.5"}',
+        '  {"business_id": "y", "review_count": 9007199254740993, "stars": [1]}',
+        "{}",
+        "",
+        '[{"business_id": "x"}]',
+        "[]",
+        "5",
+        '{"business_id": "z"} {"business_id": "w"}',
+        '{"business_id": "z"},{"business_id": "w"}',
+        '{"business_id": "cut',
+    ]
+    path = tmp_path / "venues.json"
+    path.write_text("\n".join(lines))
+    found = json_lines.read_json_lines(spark, str(path), schemas.RAW_VENUE).collect()
+    good = [(r.business_id, r.review_count, r.stars) for r in found if r[json_lines.BAD_LINE] is None]
+    assert good == [("x", 3, 4.5), ("y", 9007199254740993, None), (None, None, None)]
+    assert [r[json_lines.BAD_LINE] for r in found if r[json_lines.BAD_LINE] is not None] == lines[4:]
+
+
+def test_request_delivered_in_two_batches_is_stored_once(spark, tmp_path):
+    """Made-up searches; the second batch repeats one of the first."""
+    schema = "batch_id bigint, request_id bigint, user_ref string, zipcode string, submitted_at timestamp"
+    at = datetime.datetime(2020, 1, 1)
+    files, table = str(tmp_path / "files"), str(tmp_path / "table")
+    for rows in ([(1, 10, "7", "89109", at), (1, 11, "8", "89109", at)], [(2, 11, "8", "89109", at), (2, 12, "9", "89109", at)]):
+        submission_files.deliver_searches(spark.createDataFrame(rows, schema), files)
+        requests = pipeline.ingest_searches(spark, files, table)
+    assert sorted(r.request_id for r in requests.collect()) == [10, 11, 12]
+
+
+def test_form_file_that_grows(spark, tmp_path):
+    """Made-up form lines: equal ratings all count, a last line without its end
+    waits, and a field may hold a line break."""
+    path, table = tmp_path / "ratings.csv", str(tmp_path / "table")
+
+    def run(more: str) -> list[tuple]:
+        with open(path, "a", newline="") as file:
+            file.write(more)
+        return sorted(tuple(r) for r in pipeline.ingest_form_file(spark, str(path), table).collect())
+
+    end = "\r\r\n"
+    assert run("") == []
+    first = [(-5, 8, 4.5), (7, 8, 5.0), (7, 8, 5.0)]
+    assert run(f"7,8,5{end}7,8,5{end}-5,8,4.5{end}7,9,1") == first
+    assert run("") == first
+    assert run("\r") == first
+    second = sorted([*first, (7, 8, 5.0), (7, 9, 1.0)])
+    assert run(f'\r\n"12\n",8,5{end},8,5{end}7,8,5{end}') == second
+    rejected = submission_tables.quarantine_table(spark, table).collect()
+    assert sorted((r.line, r.reason) for r in rejected) == [('"12\n",8,5', "bad_user"), (",8,5", "bad_user")]
