@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.llm.words import portions, split_words
+from forkcast.llm.words import portions, release_memory, split_words
 from forkcast.session import run_folder, ship_package
 
 DEPTH = 5
@@ -121,10 +121,13 @@ def to_blocks(docs: DataFrame) -> DataFrame:
                 if held and size + texts.nbytes > BLOCK_BYTES:
                     yield block(held)
                     number, held, size = number + 1, [], 0
+                    release_memory()
                 held.append(part)
                 size += texts.nbytes
         if held:
             yield block(held)
+            held.clear()
+            release_memory()
 
     return docs.mapInArrow(blocks, f"block long, ids array<{kind}>, n_words array<int>, codes binary, words array<string>, counts array<long>")
 
@@ -132,13 +135,18 @@ def to_blocks(docs: DataFrame) -> DataFrame:
 def context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``block, slot, pair, n`` for each block's different contexts; slots go
     on after the block's words."""
+
+    def rows(block: pa.Scalar, words: pa.Array, counts: pa.Array) -> pa.RecordBatch:
+        pairs, which, starts = contexts(words)
+        each = np.repeat(counts.to_numpy(), np.diff(np.append(starts, len(which))))
+        n = np.bincount(which, weights=each, minlength=len(pairs)).astype(np.int64)
+        slots = np.arange(len(pairs), dtype=np.int32) + len(words)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block.as_py())), pa.array(slots), pa.array(pairs), pa.array(n)], ["block", "slot", "pair", "n"])
+
     for batch in batches:
         for block, words, counts in zip(*batch.columns):
-            pairs, which, starts = contexts(words.values)
-            each = np.repeat(counts.values.to_numpy(), np.diff(np.append(starts, len(which))))
-            n = np.bincount(which, weights=each, minlength=len(pairs)).astype(np.int64)
-            slots = np.arange(len(pairs), dtype=np.int32) + len(words.values)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block.as_py())), pa.array(slots), pa.array(pairs), pa.array(n)], ["block", "slot", "pair", "n"])
+            yield rows(block, words.values, counts.values)
+            release_memory()
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -223,10 +231,12 @@ def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             whole = int(np.searchsorted(root, root[-1]))  # the last root may go on
             if whole:
                 yield from rows(pair[:whole], n[:whole])
+                release_memory()
             held, count = [[root[whole:], pair[whole:], n[whole:]]], 0
     if held:
         _, pair, n = map(np.concatenate, zip(*held))
         yield from rows(pair, n)
+        release_memory()
 
 
 def code_lengths(pairs: DataFrame) -> DataFrame:
@@ -283,6 +293,11 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     values = values.withColumnRenamed("block", "of")
 
     def scored(block: pa.Table, values: pa.Table) -> pa.Table:
+        texts = scored_texts(block, values)
+        release_memory()
+        return texts
+
+    def scored_texts(block: pa.Table, values: pa.Table) -> pa.Table:
         ids, n_words, codes, words, counts = (block.column(name)[0] for name in ("ids", "n_words", "codes", "words", "counts"))
         words, n_words = words.values, n_words.values.to_numpy()
         codes = unpack_codes(codes.as_py(), int(n_words.sum()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -24,6 +25,15 @@ def arrow_function(returns: str) -> Callable:
     return F.arrow_udf(returns)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers are used again,
+    and what idle ones keep is missing to the others of an executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[pa.Array]:
     """Cut a text column into consecutive slices of at most ``max_bytes``
     (one text at least); nulls become empty texts."""
@@ -35,8 +45,7 @@ def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[pa.Arr
         end = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, end - start)
         start = end
-        # workers are used again: give back what the portion took
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
