@@ -5,10 +5,13 @@
     python -m forkcast curate --reviewers R --venues V --reviews W --out OUT
     python -m forkcast ingest-ratings --files RATINGS --table TABLE
     python -m forkcast ingest-searches --files SEARCHES --table TABLE
-    python -m forkcast query NAME --tables TABLES --out OUT
+    python -m forkcast query NAME --tables TABLES --out OUT [--model MODEL] [--reviews REVIEWS] [--zip ZIP]
 
 ``query`` runs one table query (for example ``top_rated_all_zips``) over a
-folder of Parquet input tables and writes its result as Parquet. The
+folder of Parquet input tables and writes its result as Parquet. Queries that
+serve the rating model take ``--model``, the folder of a saved model; queries
+of one postal code take ``--zip`` and ``--reviews``, a curated review table
+stored by postal code. The
 session comes from ``spark-submit``/the environment; shared scratch space is
 the cluster's ``spark.checkpoint.dir``.
 """
@@ -16,6 +19,7 @@ the cluster's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from forkcast.plans import curation, lists, model, pipeline, reports, storage, submissions
 from forkcast.session import build_session
@@ -45,6 +49,9 @@ TABLE_QUERIES = {
 }
 
 
+QUERY_OPTIONS = {"model": "model_path", "reviews": "reviews_path", "zip": "zip_code"}
+
+
 def _raw(args) -> pipeline.RawFiles:
     return pipeline.RawFiles(args.reviewers, args.venues, args.reviews, args.ratings, args.searches)
 
@@ -66,7 +73,14 @@ def main(argv=None) -> None:
     p.add_argument("name", choices=sorted(TABLE_QUERIES))
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
+    for flag, option in QUERY_OPTIONS.items():
+        p.add_argument(f"--{flag}", dest=option)
     args = parser.parse_args(argv)
+    if args.command == "query":
+        options = {name: getattr(args, name) for name in QUERY_OPTIONS.values() if getattr(args, name) is not None}
+        unknown = options.keys() - inspect.signature(TABLE_QUERIES[args.name]).parameters.keys()
+        if unknown:
+            parser.error(f"{args.name} does not take {', '.join(sorted(unknown))}")
 
     spark = build_session(f"forkcast-{args.command}")
     if args.command == "refresh":
@@ -78,7 +92,7 @@ def main(argv=None) -> None:
     elif args.command == "ingest-searches":
         pipeline.ingest_searches(spark, args.files, args.table)
     else:
-        TABLE_QUERIES[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        TABLE_QUERIES[args.name](spark, args.tables, **options).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":

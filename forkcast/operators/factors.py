@@ -6,18 +6,18 @@ are reproducible. Ids that occur more than once in a factor table are
 ambiguous and ignored.
 
 Top-n per user is exact and blocked: users and venues are grouped into
-blocks of at most ``BLOCK_SIZE`` vectors, each pair of blocks is scored as
-one matrix product inside a Python task (NumPy), and only the best ``n`` of
-each user per venue block leave the task. The final cut per user merges at
-most ``n`` candidates per venue block. Nothing per user-venue pair is ever
-materialised as a row, and the venue blocks are broadcast only when the
-venue table's size has been checked.
+blocks, each pair of blocks is scored as one matrix product inside a Python
+task (NumPy), and a task keeps only the best ``n`` of each user over the
+venue blocks it has seen. User blocks are dealt to an explicit number of
+tasks. Nothing per user-venue pair is ever materialised as a row, and the
+venue blocks are broadcast only when the venue table's size has been checked.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -26,10 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forkcast.session import shared_root
+from forkcast.session import shared_root, store
 
 SCORE_DECIMALS = 6
 BLOCK_SIZE = 4096
+# Users per block: small, so that user blocks spread over many tasks.
+USER_BLOCK_SIZE = 1024
+MAX_SCORING_TASKS = 20_000
 # Venue vectors are 4 + 4*rank bytes (44 at rank 10): two million venues
 # broadcast as about 90 MB of blocks; beyond that the grid is not broadcast.
 MAX_BROADCAST_VENUES = 2_000_000
@@ -75,16 +78,19 @@ def score(a: Column, b: Column, rank: int | None = MODEL_RANK) -> Column:
 def score_pairs(
     pairs: DataFrame, user_factors: DataFrame, venue_factors: DataFrame, rank: int | None = MODEL_RANK
 ) -> DataFrame:
-    """Score distinct (user, item) pairs; pairs with an unknown id drop out.
+    """Score distinct (user, item) pairs, keeping their other columns; pairs
+    with an unknown id drop out.
 
     Pairs are shuffled by user for the user-vector join and by item for the
-    venue-vector join (broadcast instead when the venue table is small
-    enough; adaptive execution splits a hot venue's partition otherwise).
+    venue-vector join, or a small factor table is broadcast. Adaptive
+    execution splits a hot user's or venue's partition when the factor tables
+    are read from storage (see :meth:`FactorModel.prepared`): the output of an
+    aggregate by id would be joined in place, in one task per id.
     """
     uf = user_factors.select(F.col("id").alias("user"), F.col("features").alias("uvec"))
     vf = venue_factors.select(F.col("id").alias("item"), F.col("features").alias("vvec"))
     joined = pairs.join(uf, "user", "inner").join(vf, "item", "inner")
-    return joined.select("user", "item", score(F.col("uvec"), F.col("vvec"), rank).alias("prediction"))
+    return joined.select(*pairs.columns, score(F.col("uvec"), F.col("vvec"), rank).alias("prediction"))
 
 
 def _round_half_up(values: np.ndarray) -> np.ndarray:
@@ -136,33 +142,42 @@ def _top_n_slice(scores: np.ndarray, iids: np.ndarray, label_rank: np.ndarray, k
     return cand[rows, order]
 
 
-def _top_n_rows(user_ids, user_feats, item_ids, item_labels, item_feats, rank: int, n: int):
+@dataclass
+class Best:
+    """The best items of a block's users, one row per user, best first."""
+
+    items: np.ndarray
+    labels: np.ndarray
+    scores: np.ndarray
+
+    def merge(self, other: Best, n: int) -> Best:
+        items = np.concatenate([self.items, other.items], axis=1)
+        labels = np.concatenate([self.labels, other.labels], axis=1)
+        scores = np.concatenate([self.scores, other.scores], axis=1)
+        order = np.lexsort((_label_rank(labels), items, -scores), axis=1)[:, :n]
+        return Best(*(np.take_along_axis(a, order, axis=1) for a in (items, labels, scores)))
+
+
+def _label_rank(labels: np.ndarray) -> np.ndarray:
+    return np.unique(labels, return_inverse=True)[1].reshape(labels.shape)
+
+
+def _best_of_block(user_mat: np.ndarray, item_ids, item_labels, item_feats, n: int) -> Best:
     """Top ``n`` items of every user of a block pair, ordered by score
     descending, then item id, then label (vectorised per slice of users)."""
-    uids = np.asarray(user_ids, dtype=np.int64)
     iids = np.asarray(item_ids, dtype=np.int64)
-    if len(uids) == 0 or len(iids) == 0:
-        return [], [], [], [], []
-    labels = np.asarray(item_labels if item_labels is not None else [""] * len(iids), dtype=object)
-    label_rank = np.unique(labels, return_inverse=True)[1].reshape(-1)
-    umat = np.asarray(user_feats, dtype=np.float64).reshape(len(uids), rank)
-    imat = np.asarray(item_feats, dtype=np.float64).reshape(len(iids), rank)
+    labels = np.zeros(len(iids), dtype=np.int8) if item_labels is None else np.asarray(item_labels, dtype=object)
+    label_rank = _label_rank(labels)
+    imat = np.asarray(item_feats, dtype=np.float64).reshape(len(iids), user_mat.shape[1])
     keep = min(n, len(iids))
-    out_i, out_s = [], []
-    for start in range(0, len(uids), USER_SLICE):
-        scores = _block_scores(umat[start : start + USER_SLICE], imat)
-        chosen = _top_n_slice(scores, iids, label_rank, keep)
-        rows = np.arange(scores.shape[0])[:, None]
-        out_i.append(chosen)
-        out_s.append(scores[rows, chosen])
-    chosen = np.concatenate(out_i)
-    return (
-        np.repeat(uids, keep).tolist(),
-        np.tile(np.arange(1, keep + 1), len(uids)).tolist(),
-        iids[chosen].reshape(-1).tolist(),
-        labels[chosen].reshape(-1).tolist(),
-        np.concatenate(out_s).reshape(-1).tolist(),
-    )
+    chosen, best = [], []
+    for start in range(0, len(user_mat), USER_SLICE):
+        scores = _block_scores(user_mat[start : start + USER_SLICE], imat)
+        picked = _top_n_slice(scores, iids, label_rank, keep)
+        chosen.append(picked)
+        best.append(np.take_along_axis(scores, picked, axis=1))
+    picked = np.concatenate(chosen)
+    return Best(iids[picked], labels[picked], np.concatenate(best))
 
 
 def _block_ids(vectors: DataFrame, keys, block_size: int, name: str) -> DataFrame:
@@ -183,8 +198,14 @@ def _block_ids(vectors: DataFrame, keys, block_size: int, name: str) -> DataFram
     return counted.withColumn(name, F.pmod(F.xxhash64("id"), n_blocks.cast("bigint"))).drop("_n")
 
 
-def _blocks(vectors: DataFrame, keys, block_size: int, name: str, with_labels: bool) -> DataFrame:
+def _blocks(
+    vectors: DataFrame, keys, block_size: int, name: str, with_labels: bool, tasks: int | None = None
+) -> DataFrame:
+    """One row per block, holding its members' ids and vectors; with ``tasks``
+    the blocks are dealt to that many tasks."""
     keyed = _block_ids(vectors, keys, block_size, name)
+    if tasks:
+        keyed = keyed.repartition(tasks, *keys, name)
     members = [F.col("id"), F.col("features")] + ([F.col("label")] if with_labels else [])
     grouped = keyed.groupBy(*keys, name).agg(F.collect_list(F.struct(*members)).alias("members"))
     cols = [
@@ -198,87 +219,103 @@ def _blocks(vectors: DataFrame, keys, block_size: int, name: str, with_labels: b
     return grouped.select(*cols)
 
 
+@dataclass
+class VenueBlocks:
+    """Venue vectors in blocks, ready to be scored."""
+
+    frame: DataFrame
+    n_venues: int
+    block_size: int
+    with_labels: bool
+
+    def stored(self) -> VenueBlocks:
+        """The same blocks read from storage, for jobs that score repeatedly."""
+        return replace(self, frame=store(self.frame, "venue-blocks"))
+
+
+def venue_blocks(venues: DataFrame, keys=(), block_size: int = BLOCK_SIZE) -> VenueBlocks:
+    """Group ``venues`` ``(id int, features array<float>, *keys[, label
+    string])`` into blocks within each key group. They are stored first, as
+    they are counted to size the blocks and then read."""
+    venues = store(venues, "venues")
+    with_labels = "label" in venues.columns
+    blocks = _blocks(venues, keys, block_size, "vblk", with_labels)
+    return VenueBlocks(blocks, venues.count(), block_size, with_labels)
+
+
+def _user_blocks(users: DataFrame, keys, block_size: int) -> DataFrame:
+    """Blocks of users, dealt to about one task each."""
+    tasks = min(MAX_SCORING_TASKS, max(1, math.ceil(users.count() / block_size)))
+    return _blocks(users, keys, block_size, "ublk", False, tasks)
+
+
 def top_n_by_score(
     users: DataFrame,
-    venues: DataFrame,
+    venues: DataFrame | VenueBlocks,
     n: int,
     keys=(),
-    rank: int = 10,
+    rank: int = MODEL_RANK,
     block_size: int = BLOCK_SIZE,
     max_broadcast_venues: int = MAX_BROADCAST_VENUES,
 ) -> DataFrame:
     """Exact top ``n`` venues per user (and per ``keys`` group) by rounded
     score; ties by venue id, then by venue ``label`` when given.
 
-    ``users`` is ``(id int, features array<float>, *keys)`` and ``venues`` is
-    ``(id int, features array<float>, *keys[, label string])``. Within a key
-    group, user ids are unique. Returns ``(*keys, user, rank, item[, label],
-    score)``. With keys, only blocks of the same group meet (an equi-join on
-    the keys); without keys every user block meets every venue block.
+    ``users`` is ``(id int, features array<float>, *keys)``; ``venues`` is a
+    table for :func:`venue_blocks` or its result. Within a key group, user ids
+    are unique. Returns ``(*keys, user, rank, item[, label], score)``. With
+    keys, only blocks of the same group meet (an equi-join on the keys);
+    without keys every user block meets every venue block.
     """
     keys = list(keys)
-    with_labels = "label" in venues.columns
-    if not keys:
-        # Both sides are counted to size their blocks and then scored; they
-        # are materialised once in the shared checkpoint folder so neither is
-        # computed twice, and the long scoring stage does not depend on
-        # their lineage if an executor is lost.
-        shared_root(users.sparkSession)
-        users = users.checkpoint(eager=True)
-        venues = venues.checkpoint(eager=True)
-    user_blocks = _blocks(users, keys, block_size, "ublk", False)
-    venue_blocks = _blocks(venues, keys, block_size, "vblk", with_labels)
-    if keys:
-        grid = user_blocks.join(venue_blocks, keys, "inner")
-        single_block = False
-    else:
-        n_venues = venues.count()
-        single_block = n_venues <= block_size
-        if n_venues <= max_broadcast_venues:
-            venue_blocks = F.broadcast(venue_blocks)
-        # Every user block meets every venue block once: the scoring grid has
-        # (users / block) x (venues / block) rows, each a bounded matrix product.
-        grid = user_blocks.crossJoin(venue_blocks)
+    blocks = venues if isinstance(venues, VenueBlocks) else venue_blocks(venues, keys, block_size)
+    with_labels = blocks.with_labels
+    # Users are counted and then scored, so they are computed once, into the
+    # shared checkpoint folder.
+    shared_root(users.sparkSession)
+    users = users.checkpoint(eager=True)
+    user_blocks = _user_blocks(users, keys, min(block_size, USER_BLOCK_SIZE))
+    right = F.broadcast(blocks.frame) if blocks.n_venues <= max_broadcast_venues else blocks.frame
+    # The scoring grid has one row per pair of blocks that meet, each a
+    # bounded matrix product.
+    grid = user_blocks.join(right, keys, "inner") if keys else user_blocks.crossJoin(right)
+    schema = _result_schema(users, keys, with_labels)
 
-    key_names = keys
+    def frame(block: tuple, user_ids: np.ndarray, best: Best) -> pd.DataFrame:
+        n_users, kept = best.items.shape
+        columns = {name: [value] * (n_users * kept) for name, value in zip(keys, block)}
+        columns["user"] = np.repeat(user_ids, kept).astype(np.int32)
+        columns["rank"] = np.tile(np.arange(1, kept + 1, dtype=np.int32), n_users)
+        columns["item"] = best.items.reshape(-1).astype(np.int32)
+        if with_labels:
+            columns["label"] = best.labels.reshape(-1)
+        columns["score"] = best.scores.reshape(-1)
+        return pd.DataFrame(columns)
 
     def score_blocks(batches):
-        for pdf in batches:
-            out = {k: [] for k in key_names}
-            cols = ([], [], [], [], [])
-            for row in pdf.to_dict("records"):
-                part = _top_n_rows(
-                    row["ublk_ids"],
-                    row["ublk_feats"],
-                    row["vblk_ids"],
-                    row.get("vblk_labels"),
-                    row["vblk_feats"],
-                    rank,
-                    n,
-                )
-                for k in key_names:
-                    out[k].extend([row[k]] * len(part[0]))
-                for acc, vals in zip(cols, part):
-                    acc.extend(vals)
-            frame = {k: out[k] for k in key_names}
-            frame.update(
-                {
-                    "user": pd.array(cols[0], dtype="int32"),
-                    "rank": pd.array(cols[1], dtype="int32"),
-                    "item": pd.array(cols[2], dtype="int32"),
-                }
-            )
-            if with_labels:
-                frame["label"] = pd.array(cols[3], dtype=object)
-            frame["score"] = pd.array(cols[4], dtype="float64")
-            yield pd.DataFrame(frame)
+        # Pairs of one user block mostly follow each other; their results are
+        # merged here and leave as one frame. Where they don't, the ranking
+        # below merges them.
+        current = best = user_ids = user_mat = None
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                block = (*(row[k] for k in keys), row["ublk"])
+                if block != current:
+                    if best is not None:
+                        yield frame(current, user_ids, best)
+                    current, best = block, None
+                    user_ids = np.asarray(row["ublk_ids"], dtype=np.int64)
+                    user_mat = np.asarray(row["ublk_feats"], dtype=np.float64).reshape(len(user_ids), rank)
+                found = _best_of_block(user_mat, row["vblk_ids"], row.get("vblk_labels"), row["vblk_feats"], n)
+                best = found if best is None else best.merge(found, n)
+        if best is not None:
+            yield frame(current, user_ids, best)
 
-    schema = _result_schema(users, keys, with_labels)
     # The scoring code travels with the task, so executors need numpy but
     # not this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     candidates = grid.mapInPandas(score_blocks, schema)
-    if single_block:
+    if blocks.n_venues <= blocks.block_size:  # one venue block per group: already final
         return candidates
     order = [F.desc("score"), F.asc("item")] + ([F.asc("label")] if with_labels else [])
     w = Window.partitionBy(*keys, "user").orderBy(*order)
@@ -307,25 +344,25 @@ def with_vectors(ids: DataFrame, factors: DataFrame, id_col: str) -> DataFrame:
     return unique_factors(factors.join(wanted, "id", "left_semi"))
 
 
-def squared_error_summary(rows: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Training error of ``predictions`` (user, item, prediction) over rating
-    ``rows`` (user, item, rating) whose pair was scored.
-
-    Rows are first reduced per (user, item) pair map-side (count, mean and
-    centred sum of squares, which merge exactly), so only one row per pair
-    is shuffled and joined with its prediction. ``mse`` has one term per
-    rating; ``mse_pair_joined`` weights each rating's error by its pair's
-    count k (the k^2 terms a join of ratings with per-rating predictions
-    yields).
-    """
-    per_pair = rows.groupBy("user", "item").agg(
+def ratings_per_pair(rows: DataFrame) -> DataFrame:
+    """Rating ``rows`` (user, item, rating) reduced to one row per pair: count,
+    mean and centred sum of squares, which merge exactly map-side."""
+    return rows.groupBy("user", "item").agg(
         F.count(F.lit(1)).alias("k"),
         F.avg("rating").alias("mean_rating"),
         (F.var_pop("rating") * F.count(F.lit(1))).alias("m2"),
     )
-    joined = per_pair.join(predictions, ["user", "item"], "inner")
+
+
+def squared_error_totals(scored: DataFrame) -> DataFrame:
+    """Error of the ``prediction`` of each row of :func:`ratings_per_pair`.
+
+    ``mse`` has one term per rating; ``mse_pair_joined`` weights each rating's
+    error by its pair's count k (the k^2 terms a join of ratings with
+    per-rating predictions yields).
+    """
     sse = F.col("m2") + F.col("k") * F.pow(F.col("mean_rating") - F.col("prediction"), 2)
-    totals = joined.agg(
+    totals = scored.agg(
         F.sum("k").alias("n"),
         F.sum(sse).alias("sse"),
         F.sum(F.col("k") * sse).alias("weighted_sse"),
@@ -336,3 +373,9 @@ def squared_error_summary(rows: DataFrame, predictions: DataFrame) -> DataFrame:
         F.try_divide(F.col("sse"), F.col("n").cast("double")).alias("mse"),
         F.try_divide(F.col("weighted_sse"), F.col("weights").cast("double")).alias("mse_pair_joined"),
     )
+
+
+def squared_error_summary(rows: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Training error of ``predictions`` (user, item, prediction) over rating
+    ``rows`` (user, item, rating) whose pair was scored."""
+    return squared_error_totals(ratings_per_pair(rows).join(predictions, ["user", "item"], "inner"))

@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.operators.factors import squared_error_summary
+from forkcast.operators.factors import ratings_per_pair, squared_error_totals
 
 RANK = 10
 ITERATIONS = 10
@@ -79,11 +79,8 @@ def train_and_evaluate(ratings: DataFrame, **fit_args) -> tuple[ALSModel, DataFr
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit(rows, **fit_args)
-        pairs = rows.select("user", "item").distinct()
-        predictions = model.transform(pairs).select(
-            "user", "item", F.col("prediction").cast("double").alias("prediction")
-        )
-        errors = squared_error_summary(rows, predictions).first()
+        scored = model.transform(ratings_per_pair(rows))
+        errors = squared_error_totals(scored.withColumn("prediction", F.col("prediction").cast("double"))).first()
         counts = rows.agg(
             F.count(F.lit(1)).alias("n_ratings"),
             F.countDistinct("user").alias("n_users"),

@@ -3,7 +3,10 @@ once, and for whole tables of search requests.
 
 Each function takes ``(spark, tables_dir, ...)`` and returns a DataFrame
 plan. Single-zip functions take the postal code as text; the default is
-the busiest Las Vegas postal code of the review data.
+the busiest Las Vegas postal code of the review data. They curate the raw
+reviews, or read ``reviews_path`` where a curated table is stored by postal
+code (:func:`forkcast.plans.storage.write_by_zip`): then only that code's
+files are opened.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from forkcast.operators import rankings as rk
 from forkcast.operators import submissions as subs
 from forkcast.plans import sql_text
 from forkcast.plans.inputs import curated
+from forkcast.plans.storage import read_by_zip
 from forkcast.sources.tables import read_table
 
 DEFAULT_ZIP = "89158"
@@ -24,32 +28,48 @@ def _in_zip(zip_code: str):
     return F.col("postal_code") == F.lit(zip_code)
 
 
-def top_rated_in_zip(spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP) -> DataFrame:
+def _reviews_in_zip(spark: SparkSession, tables_dir: str, zip_code: str, reviews_path: str | None) -> DataFrame:
+    if reviews_path:
+        return read_by_zip(spark, reviews_path, zip_code)
+    return curated(spark, tables_dir, _in_zip(zip_code)).master
+
+
+def top_rated_in_zip(
+    spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP, reviews_path: str | None = None
+) -> DataFrame:
     """Ten best-reviewed popular restaurants in one postal code."""
     where = _in_zip(zip_code) & (F.col("review_count") >= rk.POPULAR_MIN_REVIEWS)
     c = curated(spark, tables_dir, where)
-    return rk.top_rated_in_zip(c.master, c.restaurants, zip_code)
+    master = read_by_zip(spark, reviews_path, zip_code) if reviews_path else c.master
+    return rk.top_rated_in_zip(master, c.restaurants, zip_code)
 
 
-def cuisine_ratings_in_zip(spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP) -> DataFrame:
+def cuisine_ratings_in_zip(
+    spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP, reviews_path: str | None = None
+) -> DataFrame:
     """Mean review stars per cuisine in one postal code."""
-    return rk.cuisine_ratings_in_zip(curated(spark, tables_dir, _in_zip(zip_code)).master, zip_code)
+    return rk.cuisine_ratings_in_zip(_reviews_in_zip(spark, tables_dir, zip_code, reviews_path), zip_code)
 
 
-def best_cuisine_in_zip(spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP) -> DataFrame:
+def best_cuisine_in_zip(
+    spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP, reviews_path: str | None = None
+) -> DataFrame:
     """The cuisine with the highest mean review stars in one postal code."""
-    return rk.best_cuisine_in_zip(curated(spark, tables_dir, _in_zip(zip_code)).master, zip_code)
+    return rk.best_cuisine_in_zip(_reviews_in_zip(spark, tables_dir, zip_code, reviews_path), zip_code)
 
 
-def best_cuisine_top_restaurants(spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP) -> DataFrame:
+def best_cuisine_top_restaurants(
+    spark: SparkSession, tables_dir: str, zip_code: str = DEFAULT_ZIP, reviews_path: str | None = None
+) -> DataFrame:
     """Ten best popular restaurants anywhere of a zip's best cuisine.
 
     The cuisine is chosen from the zip's reviews only; the list then reads
     the reviews of that cuisine's popular restaurants (the chosen label
     filters the restaurants before the review join)."""
     c = curated(spark, tables_dir)
-    chosen = rk.best_cuisine_in_zip(curated(spark, tables_dir, _in_zip(zip_code)).master, zip_code).select("cuisine")
-    ranked = rk.top_rated_of_cuisines(c.master, chosen)
+    chosen = rk.best_cuisine_in_zip(_reviews_in_zip(spark, tables_dir, zip_code, reviews_path), zip_code).select("cuisine")
+    master = read_by_zip(spark, reviews_path) if reviews_path else c.master
+    ranked = rk.top_rated_of_cuisines(master, chosen)
     return rk.with_details(ranked, c.restaurants).select("rank", "restaurant_id_hash", "avg_rating", *rk.DETAIL_COLUMNS)
 
 

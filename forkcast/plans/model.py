@@ -1,7 +1,8 @@
 """Model jobs: training, evaluation and serving of the rating model.
 
-Serving reads a saved factor model (by default the delivered
-``user_factors`` / ``venue_factors`` tables); ids occurring more than once
+Serving reads a saved factor model: the one in the folder ``model_path``
+(as ``train_and_evaluate_model`` saves under ``factors``), or else the
+``user_factors`` / ``venue_factors`` input tables. Ids occurring more than once
 in a factor table are ignored. Scores are dot products in double, rounded to
 6 decimals; lists are ranked by score descending, then venue id ascending.
 """
@@ -18,33 +19,32 @@ from forkcast.operators.rankings import LIST_LENGTH
 from forkcast.operators.sizing import broadcast_if_small
 from forkcast.plans import sql_text
 from forkcast.plans.submissions import training_ratings
-from forkcast.session import run_folder
+from forkcast.session import run_folder, store
 from forkcast.sources import csv_files, model_store
 from forkcast.sources.tables import read_table
 
 
-def _serving_model(spark: SparkSession, tables_dir: str) -> model_store.FactorModel:
-    return model_store.from_tables(spark, tables_dir)
+def _serving_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> model_store.FactorModel:
+    return model_store.load(spark, model_path) if model_path else model_store.from_tables(spark, tables_dir)
 
 
 def _restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curation.restaurants(read_table(spark, tables_dir, "venues"))
 
 
-def factor_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def factor_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Predicted rating of every distinct (user, item) pair of the training
     ratings whose ids both have factors."""
-    model = _serving_model(spark, tables_dir).unambiguous()
+    model = _serving_model(spark, tables_dir, model_path).prepared()
     pairs = training_ratings(spark, tables_dir).select("user", "item").distinct()
     return factors.score_pairs(pairs, model.users, model.venues)
 
 
-def factor_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def factor_mse(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Training error of the saved model: per rating, and pair-join weighted."""
-    model = _serving_model(spark, tables_dir).unambiguous()
-    rows = training_ratings(spark, tables_dir).select("user", "item", "rating")
-    pairs = rows.select("user", "item").distinct()
-    return factors.squared_error_summary(rows, factors.score_pairs(pairs, model.users, model.venues))
+    model = _serving_model(spark, tables_dir, model_path).prepared()
+    pairs = factors.ratings_per_pair(training_ratings(spark, tables_dir))
+    return factors.squared_error_totals(factors.score_pairs(pairs, model.users, model.venues))
 
 
 def _top_n_for(users: DataFrame, model: model_store.FactorModel, n: int = LIST_LENGTH) -> DataFrame:
@@ -54,10 +54,10 @@ def _top_n_for(users: DataFrame, model: model_store.FactorModel, n: int = LIST_L
     return factors.top_n_by_score(user_vectors, factors.unique_factors(model.venues), n)
 
 
-def factor_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+def factor_top_n(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Ten best-scoring venues of the model for every valid searching user."""
     searches = subs.valid_searches(read_table(spark, tables_dir, "search_log"), require_zip=False)
-    return _top_n_for(searches, _serving_model(spark, tables_dir))
+    return _top_n_for(searches, _serving_model(spark, tables_dir, model_path))
 
 
 def _with_restaurants(top: DataFrame, restaurants: DataFrame, columns) -> DataFrame:
@@ -67,15 +67,16 @@ def _with_restaurants(top: DataFrame, restaurants: DataFrame, columns) -> DataFr
     return top.join(broadcast_if_small(rest), "item", "inner")
 
 
-def recommend_per_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_per_search(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Personal recommendations for every valid search request in one pass.
 
-    Lists are computed once per distinct user, then attached to each of the
-    user's requests (the zip code is ignored, as in the serving job)."""
+    Lists are computed and stored once per distinct user, then attached to
+    each of the user's requests (the zip code is ignored, as in the serving
+    job)."""
     searches = subs.valid_searches(read_table(spark, tables_dir, "search_log"), require_zip=False)
-    top = _top_n_for(searches, _serving_model(spark, tables_dir))
+    top = _top_n_for(searches, _serving_model(spark, tables_dir, model_path))
     detailed = _with_restaurants(top, _restaurants(spark, tables_dir), ("business_id", "restaurant_name", "postal_code", "cuisines"))
-    lists = searches.select("request_id", "user").join(detailed, "user", "inner")
+    lists = searches.select("request_id", "user").join(store(detailed, "user-lists"), "user", "inner")
     return lists.select(
         "request_id",
         "rank",
@@ -91,26 +92,26 @@ def recommend_per_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 RECOMMENDATION_COLUMNS = tuple(f.name for f in schemas.RECOMMENDATION.fields)
 
 
-def recommendation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommendation_rows(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Every valid request's recommendation rows with the 11 export columns."""
     searches = subs.valid_searches(read_table(spark, tables_dir, "search_log"), require_zip=False)
-    top = _top_n_for(searches, _serving_model(spark, tables_dir))
+    top = _top_n_for(searches, _serving_model(spark, tables_dir, model_path))
     detail_cols = [c for c in RECOMMENDATION_COLUMNS if c not in ("restaurant_id_hash", "rating")]
     detailed = _with_restaurants(top, _restaurants(spark, tables_dir), detail_cols)
-    lists = searches.select("request_id", "user").join(detailed, "user", "inner")
+    lists = searches.select("request_id", "user").join(store(detailed, "user-lists"), "user", "inner")
     return lists.select(
         F.col("item").alias("restaurant_id_hash"), F.col("score").alias("rating"), *detail_cols
     )
 
 
-def recommend_first_search(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def recommend_first_search(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """The serving job: answer the oldest search with ten venues of the saved
-    model (the delivered factor tables), written as one CSV file with a
-    header. Returns the written rows."""
+    model, written as one CSV file with a header. Returns the written rows."""
     out_dir = out_dir or run_folder(spark, "first-search")
-    loaded = model_store.from_tables(spark, tables_dir)
     first = subs.first_search(read_table(spark, tables_dir, "search_log"), require_zip=False)
-    top = _top_n_for(first, loaded)
+    top = _top_n_for(first, _serving_model(spark, tables_dir, model_path))
     detail_cols = [c for c in RECOMMENDATION_COLUMNS if c not in ("restaurant_id_hash", "rating")]
     rows = _with_restaurants(top, _restaurants(spark, tables_dir), detail_cols).select(
         F.col("item").alias("restaurant_id_hash"), F.col("score").alias("rating"), *detail_cols
@@ -119,7 +120,7 @@ def recommend_first_search(spark: SparkSession, tables_dir: str, out_dir: str |
     return csv_files.read_csv(spark, f"{out_dir}/recommendations", schemas.RECOMMENDATION)
 
 
-def recommend_in_search_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_in_search_zip(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """For each valid search, the ten restaurants of its zip code that the
     model scores highest for its user.
 
@@ -127,7 +128,7 @@ def recommend_in_search_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct (user, zip) pair times the zip's restaurants; lists are then
     attached to every request of that pair.
     """
-    model = _serving_model(spark, tables_dir)
+    model = _serving_model(spark, tables_dir, model_path)
     searches = subs.valid_searches(read_table(spark, tables_dir, "search_log"))
     asks = searches.select(F.col("user").alias("id"), "zipcode").distinct()
     users = asks.join(factors.with_vectors(asks, model.users, "id"), "id", "inner")
@@ -136,7 +137,9 @@ def recommend_in_search_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     venues = rest.join(factors.with_vectors(rest, model.venues, "id"), "id", "inner")
     ranked = factors.top_n_by_score(users, venues, LIST_LENGTH, keys=("zipcode",))
-    lists = searches.select("request_id", "user", "zipcode").join(ranked, ["user", "zipcode"], "inner")
+    lists = searches.select("request_id", "user", "zipcode").join(
+        store(ranked, "zip-lists"), ["user", "zipcode"], "inner"
+    )
     return lists.select(
         "request_id",
         "rank",
@@ -146,10 +149,10 @@ def recommend_in_search_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def recommend_all_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_all_reviewers(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Ten model venues for every active reviewer the model knows, kept if
     they are restaurants."""
-    model = _serving_model(spark, tables_dir)
+    model = _serving_model(spark, tables_dir, model_path)
     users = curation.active_reviewers(read_table(spark, tables_dir, "reviewers")).select(
         F.col("user_id_hash").alias("user")
     )

@@ -10,7 +10,7 @@ from forkcast import schemas
 from forkcast.operators import maps, sales
 from forkcast.plans import sql_text
 from forkcast.plans.model import recommend_first_search, recommendation_rows
-from forkcast.session import run_folder
+from forkcast.session import run_folder, store
 from forkcast.sources import csv_files
 from forkcast.sources.tables import read_table
 
@@ -30,7 +30,8 @@ def map_viewport(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_color_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each map point's score on a 0-to-1 colour scale."""
-    points = maps.with_color_scale(maps.map_points(recommendation_rows(spark, tables_dir)))
+    # The scale's bounds are read from the points too, so they are stored.
+    points = maps.with_color_scale(store(maps.map_points(recommendation_rows(spark, tables_dir)), "map-points"))
     return points.select("latitude", "longitude", "rating", "rating_scaled")
 
 
@@ -57,7 +58,7 @@ def recommendation_map_report(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def report_from_rows(recs: DataFrame) -> DataFrame:
-    points = maps.with_color_scale(maps.in_viewport(maps.map_points(recs)))
+    points = maps.with_color_scale(store(maps.in_viewport(maps.map_points(recs)), "map-points"))
     return points.select(
         "latitude", "longitude", "rating", "n_records", "x", "y", "restaurant_name", "cuisines", "rating_scaled"
     )

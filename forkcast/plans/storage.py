@@ -34,8 +34,11 @@ def master_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def write_by_zip(master: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store reviews partitioned by postal code. Rows of one code are brought
+    together first, so it gets few files; adaptive execution spreads a code
+    with very many reviews over several tasks."""
     part = F.concat(F.lit(ZIP_PREFIX), F.col("postal_code"))
-    master.withColumn(ZIP_PART, part).write.mode(mode).partitionBy(ZIP_PART).parquet(path)
+    master.withColumn(ZIP_PART, part).hint("rebalance", ZIP_PART).write.mode(mode).partitionBy(ZIP_PART).parquet(path)
 
 
 def read_by_zip(spark: SparkSession, path: str, zip_code: str | None = None) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from forkcast.operators import curation
 from forkcast.operators import submissions as subs
-from forkcast.operators.sizing import broadcast_if_small
 from forkcast.plans import sql_text
 from forkcast.plans.inputs import curated
-from forkcast.session import run_folder
+from forkcast.session import run_folder, store
 from forkcast.sources import submission_tables
 from forkcast.sources.tables import read_table
 
@@ -63,8 +62,9 @@ def submission_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = subs.valid_ratings(checked_lines(spark, tables_dir))
     user_keys = curation.active_reviewers(reviewers).select(F.col("user_id_hash").alias("user")).distinct()
     item_keys = curation.restaurants(venues).select(F.col("restaurant_id_hash").alias("item")).distinct()
-    flagged = valid.join(user_keys.withColumn("user_known", F.lit(True)), "user", "left").join(
-        broadcast_if_small(item_keys.withColumn("item_known", F.lit(True))), "item", "left"
+    # Stored keys let a join split the lines of a hot user or venue over tasks.
+    flagged = valid.join(store(user_keys, "user-keys").withColumn("user_known", F.lit(True)), "user", "left").join(
+        store(item_keys, "venue-keys").withColumn("item_known", F.lit(True)), "item", "left"
     )
     return flagged.select(
         "batch_id",

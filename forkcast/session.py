@@ -13,7 +13,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the jobs rely on: adaptive execution (runtime join strategy,
 # skew splitting, partition coalescing), UTC timestamps, and a RocksDB state
@@ -63,6 +63,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/forkcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back.
+
+    It is computed once however often it is used, survives lost executors,
+    and comes back without the partitioning of the plan that made it: a join
+    then shuffles it itself, which lets adaptive execution split hot keys."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _shipped: set[str] = set()
 
 

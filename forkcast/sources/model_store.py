@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forkcast import schemas
 from forkcast.operators.factors import unique_factors
+from forkcast.session import store
 from forkcast.sources.tables import read_table
 
 
@@ -31,6 +32,11 @@ class FactorModel:
         """The model without ids that occur more than once in a table."""
         return FactorModel(unique_factors(self.users), unique_factors(self.venues))
 
+    def prepared(self) -> FactorModel:
+        """The unambiguous model, stored once for joins by id."""
+        clear = self.unambiguous()
+        return FactorModel(store(clear.users, "user-factors"), store(clear.venues, "venue-factors"))
+
 
 def load(spark: SparkSession, path: str) -> FactorModel:
     reader = spark.read.schema(schemas.FACTORS)

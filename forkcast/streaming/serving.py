@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forkcast.operators import factors, rankings
 from forkcast.operators import submissions as subs
-from forkcast.session import run_folder
+from forkcast.session import store
 from forkcast.sources import model_store, submission_files
 from forkcast.streaming.options import state_partitions
 
@@ -78,11 +78,8 @@ def start_personal_answers(
     """Answer each arriving search with its user's personal top-n list."""
     model = model_store.load(spark, model_path)
     # Static sides are prepared once, not per micro-batch.
-    static = run_folder(spark, "serving-static")
-    factors.unique_factors(model.venues).write.parquet(f"{static}/venues")
-    restaurants.select(F.col("restaurant_id_hash").alias("item"), "business_id").write.parquet(f"{static}/restaurants")
-    venues = spark.read.parquet(f"{static}/venues")
-    rest = spark.read.parquet(f"{static}/restaurants")
+    venues = factors.venue_blocks(factors.unique_factors(model.venues)).stored()
+    rest = store(restaurants.select(F.col("restaurant_id_hash").alias("item"), "business_id"), "restaurants")
     requests = _valid_requests(spark, files_dir, require_zip=False)
 
     def answer(batch: DataFrame, epoch_id: int) -> None:

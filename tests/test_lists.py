@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from forkcast.operators import curation, rankings
 from forkcast.operators.factors import squared_error_summary
 from forkcast.plans import lists as jobs
+from forkcast.plans import storage
 from forkcast.plans.inputs import curated
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, rows_of_spark
 from tests.test_curation import _edge_tables
 
 CASES = [
@@ -94,3 +95,10 @@ def test_approx_distinct_within_bound(spark, tables_dir):
         for est, true in ((r.approx_users, r.users), (r.approx_restaurants, r.rests)):
             allowed = 1 if true < 20 else 0.05 * true
             assert abs(est - true) <= allowed, r
+
+
+def test_lists_from_stored_reviews(spark, tables_dir, tmp_path):
+    storage.write_by_zip(curated(spark, tables_dir).master, f"{tmp_path}/reviews")
+    for job in (jobs.top_rated_in_zip, jobs.cuisine_ratings_in_zip, jobs.best_cuisine_top_restaurants):
+        stored = job(spark, tables_dir, reviews_path=f"{tmp_path}/reviews")
+        assert rows_of_spark(stored) == rows_of_spark(job(spark, tables_dir))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from forkcast.operators import factors, training
 from forkcast.plans import model as jobs
+from forkcast.plans.submissions import submission_key_check
+from forkcast.sources import model_store
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -144,3 +146,53 @@ def test_holdout_error(spark, tables_dir):
     assert row.n_train > row.n_test > 0
     assert 0 < row.n_scored <= row.n_test
     assert row.rmse > 0 and row.mae > 0 and row.baseline_rmse > 0
+
+
+def test_top_n_without_broadcast(spark):
+    users, venues = _vectors(spark, 30, 7, coarse=True), _vectors(spark, 40, 8, coarse=True)
+    got = factors.top_n_by_score(users, venues, 6, rank=4, block_size=8, max_broadcast_venues=0)
+    assert {(r.user, r.rank, r.item, round(r.score, 6)) for r in got.collect()} == _brute_force(users, venues, 6, 4)
+
+
+def test_one_frame_per_user_block(spark):
+    users, venues = _vectors(spark, 40, 9), _vectors(spark, 64, 10)
+    blocks = factors.venue_blocks(venues, block_size=8).stored()
+    got = factors.top_n_by_score(users, blocks, 5, rank=4, block_size=8)
+    assert {(r.user, r.rank, r.item, round(r.score, 6)) for r in got.collect()} == _brute_force(users, venues, 5, 4)
+
+
+@pytest.fixture
+def splitting_joins(spark):
+    """No broadcasts, and partitions count as skewed at test size."""
+    conf = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100b",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.01",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100b",
+    }
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("job", [jobs.factor_scores, submission_key_check, jobs.recommend_per_search])
+def test_hot_keys_are_split(spark, tables_dir, splitting_joins, job):
+    result = job(spark, tables_dir)
+    result.collect()
+    assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_serving_a_saved_model(spark, tables_dir, tmp_path):
+    venues = _vectors(spark, 20, 11, rank=10)
+    users = jobs.factor_top_n(spark, tables_dir).select(F.col("user").alias("id")).distinct()
+    vector = F.array(*[F.lit(float(i)) for i in range(10)]).cast("array<float>")
+    model_store.FactorModel(users.withColumn("features", vector), venues).save(f"{tmp_path}/model")
+    got = jobs.factor_top_n(spark, tables_dir, f"{tmp_path}/model")
+    assert got.select("user").distinct().count() == users.count()
+    assert {r.item for r in got.select("item").distinct().collect()} <= {r.id for r in venues.collect()}
