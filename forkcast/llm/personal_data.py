@@ -4,9 +4,9 @@ Fixed patterns find e-mail and IP addresses, payment cards and telephone
 numbers. These seeds then teach lexical patterns: the words before and after
 them. Every other token with a digit or an at sign is a possible identifier,
 and patterns and instances form a graph: a pattern is as reliable as the
-instances it surrounds, an instance as the patterns it occurs in. A few
-rounds of scoring on Spark spread the seeds' certainty, and patterns that
-score high and that enough different seeds support turn the other tokens
+instances it surrounds, an instance as the reliable patterns it occurs in. A
+few rounds of scoring on Spark spread the seeds' certainty over the patterns
+around which seeds stand out, and those that score high turn the other tokens
 they surround into findings of the seeds' kind.
 
 Texts are searched whole, in linear time. Null and empty texts have no
@@ -15,6 +15,7 @@ findings. Positions are code points, ends exclusive.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -29,7 +30,7 @@ from forkcast.session import run_folder
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 MIN_SCORE = 0.8
-MIN_SEEDS = 5
+MIN_ODDS = 4.0
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A number's first digit only: if no address starts there, none starts later
@@ -123,6 +124,29 @@ def scan(text: Column) -> Column:
     return scanned(text)
 
 
+def supported_patterns(edges: DataFrame, folder: str) -> DataFrame:
+    """``pattern, pattern_kind`` where seeds of one kind stand out.
+
+    Their odds among the pattern's different instances must be ``MIN_ODDS``
+    times those everywhere else, and the excess larger than chance gives to
+    the best of all patterns. Both compare shares, so common words, which
+    meet seeds more often the larger a table is, gain nothing from that."""
+    spark = edges.sparkSession
+    edges.groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    everywhere = {row["kind"]: row["n"] for row in counts.groupBy("kind").agg(F.sum("n").alias("n")).collect()}
+    every = float(sum(everywhere.values()))
+    seeds_of = F.when(F.col("kind") >= 0, F.struct("n", "kind"))
+    patterns = counts.groupBy("pattern").agg(F.sum("n").alias("all"), F.max(seeds_of).alias("best")).where("best is not null")
+    tried = 2 * math.log(max(patterns.count(), 1))
+    here, size = F.col("best.n"), F.col("all")
+    total = F.get(F.array(*[F.lit(float(everywhere.get(kind, 0))) for kind in range(len(KINDS))]), F.col("best.kind"))
+    odds = (here + 0.5) / (size - here + 0.5) * (every - size - total + here + 0.5) / (total - here + 0.5)
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+    excess = 2 * (part(here, size * total / every) + part(size - here, size * (every - total) / every))
+    return patterns.where((odds >= MIN_ODDS) & (excess > tried)).select("pattern", F.col("best.kind").alias("pattern_kind"))
+
+
 def reliable_patterns(found: DataFrame) -> DataFrame:
     """``pattern, kind`` of the patterns to trust, from rows ``kind, instance,
     pattern``.
@@ -134,20 +158,20 @@ def reliable_patterns(found: DataFrame) -> DataFrame:
     edges = found.groupBy("pattern", "instance").agg(F.count(F.lit(1)).alias("n"), F.max("kind").alias("kind"))
     edges.write.parquet(f"{folder}/edges")
     edges = spark.read.parquet(f"{folder}/edges")
-    # A pattern that no seed supports never gains trust: leave those out.
-    support = edges.where("kind >= 0").groupBy("pattern", "kind").agg(F.countDistinct("instance").alias("seeds"))
-    support = support.groupBy("pattern").agg(F.max_by("kind", F.struct("seeds", "kind")).alias("pattern_kind"), F.max("seeds").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-    support.write.parquet(f"{folder}/support")
-    support = spark.read.parquet(f"{folder}/support")
-    edges = edges.join(support, "pattern", "left_semi")
-    trust = edges.withColumn("trust", F.when(F.col("kind") >= 0, 1.0).otherwise(0.0))
+    supported_patterns(edges, folder).write.parquet(f"{folder}/support")
+    edges = edges.join(spark.read.parquet(f"{folder}/support"), "pattern")
+    reliable = spark.createDataFrame([], "pattern string, kind int, score double")
     for turn in range(ROUNDS):
-        scores = trust.groupBy("pattern").agg((F.sum(F.col("trust") * F.col("n")) / (F.sum("n") + 1)).alias("score"))
-        scores.write.parquet(f"{folder}/scores-{turn}")
-        scores = spark.read.parquet(f"{folder}/scores-{turn}")
-        believed = edges.join(scores, "pattern").groupBy("instance").agg(F.max("score").alias("believed"))
-        trust = edges.join(believed, "instance").withColumn("trust", F.when(F.col("kind") >= 0, 1.0).otherwise(F.col("believed")))
-    return scores.where(F.col("score") >= MIN_SCORE).join(support, "pattern").select("pattern", F.col("pattern_kind").alias("kind"))
+        # Only patterns that are reliable already lend trust, and their own
+        # scores stay: no pattern vouches for itself.
+        trusted = reliable.select("pattern", "score")
+        believed = edges.join(trusted, "pattern").groupBy("instance", "pattern_kind").agg(F.max("score").alias("believed"))
+        others = edges.join(trusted, "pattern", "left_anti").join(believed, ["instance", "pattern_kind"], "left")
+        trust = F.when(F.col("kind") >= 0, (F.col("kind") == F.col("pattern_kind")).cast("double")).otherwise(F.coalesce("believed", F.lit(0.0)))
+        scores = others.groupBy("pattern", F.col("pattern_kind").alias("kind")).agg((F.sum(trust * F.col("n")) / (F.sum("n") + 1)).alias("score"))
+        scores.where(F.col("score") >= MIN_SCORE).write.parquet(f"{folder}/reliable-{turn}")
+        reliable = spark.read.parquet(*[f"{folder}/reliable-{t}" for t in range(turn + 1)])
+    return reliable.select("pattern", "kind")
 
 
 def find(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -61,3 +61,12 @@ def test_masked_texts(docs):
     assert texts[0] is None and texts[1] == "" and texts[201] == "the year 1999 was long"
     assert texts[4].startswith("card [CARD] and 4111-")
     assert personal_data.mask(docs.limit(0)).count() == 0
+
+
+def test_common_words_are_no_patterns(spark):
+    """A word before seeds and ordinary numbers alike says nothing, however
+    often both occur."""
+    for size in (20, 400):
+        texts = [text for i in range(size) for text in (f"sold the user{i}@mail.example.com house", f"sold the {i + 1000} house", f"built in {i % 7} days")]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert all(r.found == r.seeds for r in personal_data.find(docs).collect())
