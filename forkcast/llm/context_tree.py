@@ -2,16 +2,15 @@
 
 A text is a sequence of tokens: its lower-cased words, then one end token.
 A word is its bytes and a closing space. Each byte is eight binary choices,
-and each choice is predicted from the bytes before it within the token, the
-closing space of the token before included, at all depths from none to
-``DEPTH`` at once. Every node of the context tree keeps a Krichevsky-Trofimov
-estimate; a node's weighted probability is the even mix of its own and the
-product of its children's, which gives the weight of each depth. The
-probabilities of all token sequences add up to one.
-
-Contexts never reach beyond a token, so a word costs the same wherever it
-stands. That is what makes the job small: texts become numbered words in
-blocks, only each block's different words and contexts are shuffled, and the
+and each choice is predicted from the bytes before it in the running text, at
+all depths from none to ``DEPTH`` at once. Every node of the context tree
+keeps a Krichevsky-Trofimov estimate; a node's weighted probability is the
+even mix of its own and the product of its children's, which gives the weight
+of each depth. The probabilities of all token sequences add up to one.
+
+Contexts reach over the spaces between words, so the order of words counts,
+but never beyond a text's start. Texts are kept as numbered words in blocks.
+Each block counts its different contexts before they are shuffled, and the
 tree grows in separate subtrees, its size following the corpus. Only its top,
 of bounded size, and two totals pass through the driver.
 
@@ -36,48 +35,56 @@ from forkcast.session import run_folder, ship_package
 DEPTH = 5
 BLOCK_BYTES = 28 << 20
 END = "\n"
-CLOSE = 0x20
-WORDS_AT_ONCE = 50_000
-
-
-def byte_contexts(words: pa.Array, with_end: bool) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of ``words`` and of their closing spaces one number: the
-    last ``DEPTH`` bytes, the latest lowest, then the byte itself. Also where
-    each word's bytes begin. ``with_end``: the first word is the end token."""
-    length = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int32)
-    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_buffer()
-    data = np.append(np.frombuffer(joined, np.uint8), np.uint8(CLOSE))
-    length += 1
-    if with_end:  # it has no closing space
-        data, length[0] = np.delete(data, 1), 1
-    starts = np.concatenate(([0], np.cumsum(length, dtype=np.int64)))[:-1]
-    place = np.minimum(np.arange(len(data)) - np.repeat(starts, length), DEPTH).astype(np.uint8)
-    key = np.zeros(len(data), np.int64)
-    for back in range(DEPTH, 0, -1):
-        byte = np.zeros(len(data), np.uint8)
-        byte[back:] = data[:-back]
-        byte[place < back] = 0
-        byte[place == back - 1] = CLOSE
-        key <<= 8
-        key |= byte
-    key <<= 8
-    key |= data
-    return key, starts
-
-
-def contexts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different numbers of :func:`byte_contexts` in ``words`` (the first
-    of which is the end token), each byte's place among them, and where each
-    word's bytes begin. Works on some words at a time to save memory."""
-    parts, before = [], 0
-    for first in range(0, len(words), WORDS_AT_ONCE):
-        key, starts = byte_contexts(words.slice(first, WORDS_AT_ONCE), with_end=first == 0)
-        found, which = np.unique(key, return_inverse=True)
-        parts.append((found, which.astype(np.int32), starts + before))
-        before += len(key)
-    pairs = np.unique(np.concatenate([found for found, _, _ in parts]))
-    which = np.concatenate([np.searchsorted(pairs, found).astype(np.int32)[which] for found, which, _ in parts])
-    return pairs, which, np.concatenate([starts for _, _, starts in parts])
+WORDS_AT_ONCE = 500_000
+
+
+def running_text(codes: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers of all texts in order, with the end token (0) before the
+    first and after each, and where each text begins."""
+    ends = np.cumsum(n_words, dtype=np.int64)
+    return np.insert(codes, np.append(0, ends), 0), ends - n_words + np.arange(1, len(ends) + 1)
+
+
+def byte_contexts(words: pa.Array, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each byte of a running text one number: the ``DEPTH`` bytes before
+    it, the latest lowest, then the byte itself. The end of the text before is
+    the first byte seen, what lies before it is zero. Also where each token's
+    bytes begin. Works on some tokens at a time to save memory."""
+    closed = pa.concat_arrays([words.slice(0, 1), pc.binary_join_element_wise(words.slice(1), "", " ")])
+    for first in range(1, len(tokens), WORDS_AT_ONCE):
+        lead = min(first, DEPTH)  # as many tokens have at least as many bytes
+        part = tokens[first - lead : first + WORDS_AT_ONCE]
+        taken = closed.take(pa.array(part))
+        bounds = np.concatenate(([0], np.cumsum(pc.binary_length(taken).to_numpy(), dtype=np.int64)))
+        data = np.frombuffer(pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(taken)], pa.int32()), taken), "")[0].as_buffer(), np.uint8)
+        key = np.zeros(len(data), np.int64)
+        for back in range(DEPTH, -1, -1):
+            key <<= 8
+            key[back:] |= data[: max(len(data) - back, 0)]
+        begins = bounds[1:][part == 0]
+        for place in range(DEPTH - 1):
+            at = begins + place
+            key[at[at < len(key)]] &= (1 << 8 * (place + 2)) - 1
+        yield key[bounds[lead] :], bounds[lead:-1] - bounds[lead]
+
+
+def count_contexts(words: pa.Array, tokens: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers of :func:`byte_contexts`, sorted, and how often
+    each occurs in tokens to learn from."""
+    pairs, n, done = [], [], 1
+    for key, starts in byte_contexts(words, tokens):
+        key <<= 1
+        key |= np.repeat(learn[done : done + len(starts)], np.diff(np.append(starts, len(key))))
+        done += len(starts)
+        key.sort()
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        pairs.append(key[first] >> 1)
+        n.append(np.diff(np.append(first, len(key))) * (key[first] & 1))
+    pair, n = np.concatenate(pairs), np.concatenate(n)
+    order = np.argsort(pair, kind="stable")
+    pair = pair[order]
+    first = np.flatnonzero(np.diff(pair, prepend=-1))
+    return pair[first], np.add.reduceat(n[order], first)
 
 
 def pack_codes(codes: np.ndarray) -> bytes:
@@ -109,8 +116,8 @@ def to_blocks(docs: DataFrame) -> DataFrame:
             counts[0] = learn.sum()
             one = lambda values, of: pa.array([values], pa.list_(of))
             return pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0).chunk(0)), one(n_words, pa.int32()), pa.array([pack_codes(codes)], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary), one(counts, pa.int64())],
-                ["block", "ids", "n_words", "codes", "words", "counts"],
+                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0).chunk(0)), one(learn, pa.bool_()), one(n_words, pa.int32()), pa.array([pack_codes(codes)], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary), one(counts, pa.int64())],
+                ["block", "ids", "learn", "n_words", "codes", "words", "counts"],
             )
 
         for batch in batches:
@@ -129,23 +136,20 @@ def to_blocks(docs: DataFrame) -> DataFrame:
             held.clear()
             release_memory()
 
-    return docs.mapInArrow(blocks, f"block long, ids array<{kind}>, n_words array<int>, codes binary, words array<string>, counts array<long>")
+    return docs.mapInArrow(blocks, f"block long, ids array<{kind}>, learn array<boolean>, n_words array<int>, codes binary, words array<string>, counts array<long>")
 
 
 def context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``block, slot, pair, n`` for each block's different contexts; slots go
-    on after the block's words."""
+    """``block, pair, n`` for each block's different contexts."""
 
-    def rows(block: pa.Scalar, words: pa.Array, counts: pa.Array) -> pa.RecordBatch:
-        pairs, which, starts = contexts(words)
-        each = np.repeat(counts.to_numpy(), np.diff(np.append(starts, len(which))))
-        n = np.bincount(which, weights=each, minlength=len(pairs)).astype(np.int64)
-        slots = np.arange(len(pairs), dtype=np.int32) + len(words)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block.as_py())), pa.array(slots), pa.array(pairs), pa.array(n)], ["block", "slot", "pair", "n"])
+    def rows(block: pa.Scalar, learn: np.ndarray, n_words: np.ndarray, codes: bytes, words: pa.Array) -> pa.RecordBatch:
+        tokens, _ = running_text(unpack_codes(codes, int(n_words.sum())), n_words)
+        pairs, n = count_contexts(words, tokens, np.append(False, np.repeat(learn, n_words + 1)))
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block.as_py())), pa.array(pairs), pa.array(n)], ["block", "pair", "n"])
 
     for batch in batches:
-        for block, words, counts in zip(*batch.columns):
-            yield rows(block, words.values, counts.values)
+        for block, learn, n_words, codes, words in zip(*batch.columns):
+            yield rows(block, learn.values.to_numpy(zero_copy_only=False), n_words.values.to_numpy(), codes.as_py(), words.values)
             release_memory()
 
 
@@ -244,7 +248,7 @@ def code_lengths(pairs: DataFrame) -> DataFrame:
     in its context, from rows ``pair, n``."""
     spark, folder = pairs.sparkSession, run_folder(pairs.sparkSession, "context-tree")
     rooted = pairs.select(F.shiftright("pair", 8).bitwiseAND(F.lit((1 << 8 * (TOP + 1)) - 1)).alias("root"), "pair", "n")
-    rooted.repartition("root").sortWithinPartitions("root").mapInArrow(subtrees, TREE).write.parquet(folder)
+    rooted.repartition("root").sortWithinPartitions("root").mapInArrow(subtrees, TREE).write.option("compression", "zstd").parquet(folder)
     tree = spark.read.parquet(folder)
     # The two top levels: at most 65,280 rows.
     top = tree.where("root is not null").groupBy(F.shiftright("root", 8).bitwiseAND(F.lit(255)).alias("context"), F.col("root").bitwiseAND(F.lit(255)).alias("node"))
@@ -281,16 +285,16 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     to_blocks(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))).write.option("compression", "zstd").parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("slot", "w")).select("block", "slot", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    words.groupBy("word").agg(F.sum("n").alias("total")).write.parquet(f"{folder}/vocabulary")
+    words.groupBy("word").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("blocks")).write.option("compression", "zstd").parquet(f"{folder}/vocabulary")
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
-    pairs = blocks.select("block", "words", "counts").mapInArrow(context_rows, "block long, slot int, pair long, n long")
+    tokens_learned, distinct = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count_if(F.col("total") > 0)).first()
+    pairs = blocks.select("block", "learn", "n_words", "codes", "words").mapInArrow(context_rows, "block long, pair long, n long")
     model = code_lengths(pairs.groupBy("pair").agg(F.sum("n").alias("n")))
-    # Most words occur in one block only, whose own count is then the total.
-    values = words.join(vocabulary, "word").where("total != n").select("block", "slot", F.col("total").cast("double").alias("value"))
-    values = values.union(pairs.join(model, "pair").select("block", "slot", "log_p"))
-
-    values = values.withColumnRenamed("block", "of")
+    # Most words occur in one block only, whose own count is then the total:
+    # only the others are looked up.
+    # Words have keys below zero, contexts their own numbers.
+    values = words.join(vocabulary.where("blocks > 1"), "word").where("total != n").select(F.col("block").alias("of"), (-1 - F.col("slot").cast("long")).alias("key"), F.col("total").cast("double").alias("value"))
+    values = values.union(pairs.select("block", "pair").join(model, "pair").select("block", "pair", "log_p"))
 
     def scored(block: pa.Table, values: pa.Table) -> pa.Table:
         texts = scored_texts(block, values)
@@ -300,23 +304,23 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     def scored_texts(block: pa.Table, values: pa.Table) -> pa.Table:
         ids, n_words, codes, words, counts = (block.column(name)[0] for name in ("ids", "n_words", "codes", "words", "counts"))
         words, n_words = words.values, n_words.values.to_numpy()
-        codes = unpack_codes(codes.as_py(), int(n_words.sum()))
-        pairs, which, starts = contexts(words)
-        value = np.concatenate((counts.values.to_numpy(), np.zeros(len(pairs))))
-        value[values.column("slot").to_numpy()] = values.column("value").to_numpy()
-        log_p = np.add.reduceat(value[len(words) :][which], starts)
-        total = value[: len(words)]
-        base = np.log10((total + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        size = np.diff(np.append(starts, len(which))).astype(float)
-        ends = np.cumsum(n_words)
-
-        def sums(of_word: np.ndarray) -> np.ndarray:
-            # a text's words and its end token
-            before = np.add.reduceat(np.append(of_word[codes], 0.0), np.minimum(ends - n_words, len(codes)))
-            return np.where(n_words > 0, before, 0) + of_word[0]
-
+        tokens, begins = running_text(unpack_codes(codes.as_py(), int(n_words.sum())), n_words)
+        key, value = values.column("key").to_numpy(), values.column("value").to_numpy()
+        total = counts.values.to_numpy().astype(float)
+        total[-1 - key[key < 0]] = value[key < 0]
+        value, key = value[key >= 0], key[key >= 0]
+        order = np.argsort(key)
+        key, value = key[order], value[order]
+        log_p, size, done = np.zeros(len(tokens)), np.zeros(len(tokens)), 1
+        for found, starts in byte_contexts(words, tokens):
+            part = slice(done, done + len(starts))
+            log_p[part] = np.add.reduceat(value[np.searchsorted(key, found)], starts)
+            size[part] = np.diff(np.append(starts, len(found)))
+            done += len(starts)
+        base = np.log10((total + 0.5) / (tokens_learned + 0.5 * (distinct + 1)))
+        sums = lambda of_token: np.add.reduceat(of_token, begins)
         n_bytes, model_score = sums(size), sums(log_p)
-        out = {"id": ids.values, "n_tokens": n_words + 1, "n_known": sums((total > 0) * 1.0), "train_tokens": np.full(len(n_words), tokens), "n_bytes": n_bytes, "base_score": sums(base), "score": model_score, "bits_per_byte": -model_score / np.log10(2) / n_bytes}
+        out = {"id": ids.values, "n_tokens": n_words + 1, "n_known": sums((total > 0)[tokens] * 1.0), "train_tokens": np.full(len(n_words), tokens_learned), "n_bytes": n_bytes, "base_score": sums(base[tokens]), "score": model_score, "bits_per_byte": -model_score / np.log10(2) / n_bytes}
         return pa.table({name: pc.cast(pa.array(column) if isinstance(column, np.ndarray) else column, pa.int64()) if name[:2] in ("n_", "tr") else column for name, column in out.items()})
 
     columns = f"id {kind}, n_tokens long, n_known long, train_tokens long, n_bytes long, base_score double, score double, bits_per_byte double"

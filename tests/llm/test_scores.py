@@ -93,6 +93,29 @@ def test_language_model(docs):
     assert context_tree.score(docs.limit(0), learn).count() == 0
 
 
+def test_order_of_words_counts(spark):
+    """Shuffled words are less likely than the same words in their order, and
+    a text's score depends on no other text in its block."""
+    line = "we go to the sea and sit by a big old oak so it is an ok day"
+    shuffled = " ".join(random.Random(3).sample(line.split(), len(line.split())))
+    texts = [*[f"{line} {line}"] * 50, line, "", shuffled, "b", line]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    scores = {r.doc_id: r.score for r in context_tree.score(docs, F.col("doc_id") < 50).collect()}
+    assert scores[52] < 2 * scores[50]
+    assert scores[50] == pytest.approx(scores[54])
+
+
+def test_contexts_of_running_text(monkeypatch):
+    words, tokens = pa.array(["\n", "ab", "c"]), np.array([0, 1, 2, 0, 0, 2, 1, 0], np.uint32)
+    texts, want = ["ab c \n", "\n", "c ab \n"], []
+    for text in texts:
+        seen = b"\0" * (context_tree.DEPTH - 1) + b"\n" + text.encode()
+        want += [int.from_bytes(seen[i : i + context_tree.DEPTH + 1]) for i in range(len(text))]
+    for at_once in (1, 3, 100):
+        monkeypatch.setattr(context_tree, "WORDS_AT_ONCE", at_once)
+        assert np.concatenate([key for key, _ in context_tree.byte_contexts(words, tokens)]).tolist() == want
+
+
 def test_probabilities_of_a_byte_add_up():
     """Over all bytes that may follow a context."""
     pair = np.arange(256) | 0x6120 << 8
