@@ -4,7 +4,8 @@ Disguises are a noisy channel: letters became look-alike signs (``1d1ot``),
 were repeated (``stuuupid``) or set apart (``s.c.u.m``, ``s c u m``). Each
 such word is a lattice of the letters that may stand behind its characters,
 and a Viterbi search under a character model of the corpus restores the
-likeliest word.
+likeliest word, or words where letters are set apart. Where a word may be plain
+as well (``good``, ``stupid!``), both readings count.
 
 Restored words and their beginnings are then looked up in a lexicon learned
 from labelled documents, and a small logistic model turns a document's
@@ -87,9 +88,10 @@ def letter_model(docs: DataFrame, text_column: str) -> np.ndarray:
     return np.log(table / table.sum(axis=1, keepdims=True)).ravel()
 
 
-def restore(word: str, model: list[float]) -> str:
+def restore(word: str, model: list[float], breaks: bool = False) -> str:
     """The likeliest plain word behind ``word``; ``word`` itself where it
-    holds other characters than letters a to z, look-alikes and separators."""
+    holds other characters than letters a to z, look-alikes and separators.
+    With ``breaks`` it may be several words, with spaces between them."""
     # by the last two letters: the best score so far and its letters
     best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     before = ""
@@ -106,11 +108,18 @@ def restore(word: str, model: list[float]) -> str:
             for state, value, letters in found:
                 if state not in after or value > after[state][0]:
                     after[state] = (value, letters)
+        if breaks:
+            ends = max((score + model[(a * ALPHABET + b) * ALPHABET], text) for (a, b), (score, text) in after.items() if b)
+            after[0, 0] = (ends[0], ends[1] + " ")
         best, before = after, char
-    return max((score + model[(a * ALPHABET + b) * ALPHABET], text) for (a, b), (score, text) in best.items())[1]
+    return max((score + model[(a * ALPHABET + b) * ALPHABET], text) for (a, b), (score, text) in best.items() if b or not breaks)[1]
 
 
 DISGUISED = r"^.*[a-z].*[^\p{L}].*$|^[^\p{L}]+[a-z]|" + THRICE
+TWICE = "|".join(2 * chr(c) for c in range(97, 123))
+# Around a word: signs that never stand for a letter, and those that may.
+OPENING, CLOSING = "#%&.,;:?\"'([{", "#%&.,;:?\"')]}"
+MAYBE_OPENING, MAYBE_CLOSING = "|", "*$!|"
 
 
 class Reader:
@@ -125,20 +134,32 @@ class Reader:
         words, bounds = split_words(pc.ascii_lower(texts))
         texts_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
         coded = words.dictionary_encode()
-        plain = pc.utf8_ltrim(pc.utf8_rtrim(coded.dictionary, "#*%$&!|.,;:?\"')]}"), "#%&|.,;:?\"'([{")
+        whole = pc.utf8_ltrim(pc.utf8_rtrim(coded.dictionary, CLOSING), OPENING)
+        plain = pc.utf8_ltrim(pc.utf8_rtrim(coded.dictionary, CLOSING + MAYBE_CLOSING), OPENING + MAYBE_OPENING)
         odd = pc.fill_null(pc.match_substring_regex(plain, DISGUISED), False)
         if pc.any(odd).as_py():
             plain = pc.replace_with_mask(plain, odd, pa.array([self.restore(w) for w in plain.filter(odd).to_pylist()], pa.string()))
         codes = coded.indices.to_numpy()
+        # second readings: signs around a word as letters, double letters as one
+        signs = pc.and_(pc.not_equal(whole, plain), pc.match_substring_regex(whole, "[a-z]"))
+        again = pc.if_else(signs, whole, plain)
+        unsure = np.flatnonzero(pc.or_(signs, pc.match_substring_regex(plain, TWICE)).to_numpy(zero_copy_only=False))
+        second = [self.restore(w) for w in again.take(pa.array(unsure)).to_pylist()]
+        new = [(at, word) for at, word, first in zip(unsure, second, plain.take(pa.array(unsure)).to_pylist()) if word != first]
         # runs of single letters, as in "s c u m"
-        single = pc.match_substring_regex(plain, "^[a-z0-9@$!]$").to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, bool)
+        single = pc.match_substring_regex(whole, "^[a-z0-9@$!]$").to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, bool)
         change = np.flatnonzero(np.diff(np.concatenate(([0], single, [0]))) | np.concatenate(([1], np.diff(texts_of) != 0, [1])) if len(codes) else np.zeros(0))
         runs = [(a, b) for a, b in zip(change, change[1:]) if b - a >= SPACED_LETTERS and single[a]]
-        if runs:
-            joined = [self.restore("".join(plain.take(pa.array(codes[a:b])).to_pylist())) for a, b in runs]
-            codes = np.concatenate((codes, len(plain) + np.arange(len(runs))))
-            texts_of = np.concatenate((texts_of, texts_of[[a for a, _ in runs]]))
-            plain = pa.concat_arrays([plain, pa.array(joined, pa.string())])
+        joined = []
+        for a, b in runs:
+            letters = "".join(whole.take(pa.array(codes[a:b])).to_pylist())
+            joined += [(texts_of[a], word) for word in {self.restore(letters), *self.restore(letters, breaks=True).split()}]
+        number = np.full(len(plain), -1)
+        number[[at for at, _ in new]] = len(plain) + np.arange(len(new))
+        more = number[codes]
+        codes = np.concatenate((codes, more[more >= 0], len(plain) + len(new) + np.arange(len(joined))))
+        texts_of = np.concatenate((texts_of, texts_of[more >= 0], np.array([text for text, _ in joined], np.int64)))
+        plain = pa.concat_arrays([plain, pa.array([word for _, word in [*new, *joined]], pa.string())])
         return plain, codes, texts_of
 
 

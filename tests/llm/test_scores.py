@@ -72,6 +72,18 @@ def test_restored_words():
         assert toxicity.restore(disguised, model) == plain
 
 
+def test_disguised_words_are_read():
+    """Insults in made-up spellings: set apart after another word, with a
+    doubled letter, with a sign as first or last letter."""
+    lines = ["he is a moron and you are an idiot", "the stupid clown is good", "you idiot", "a moron", "what a mess it was"]
+    counts = toxicity.letter_counts(pa.array(lines * 50)) + 0.01
+    model = np.log(counts.reshape(-1, toxicity.ALPHABET) / counts.reshape(-1, toxicity.ALPHABET).sum(axis=1, keepdims=True)).ravel()
+    texts = {"he is a m o r o n": "moron", "y o u i d i o t": "idiot", "so stuupid": "stupid", "an |diot": "idiot", "a mes$": "mess", "stupid!": "stupid", "good": "good"}
+    words, codes, owner = toxicity.Reader(model.tobytes()).words(pa.array(texts))
+    for text, want in enumerate(texts.values()):
+        assert want in words.take(pa.array(codes[owner == text])).to_pylist()
+
+
 def test_language_model(docs):
     learn = F.col("doc_id") % 3 != 1
     found = context_tree.score(docs, learn).collect()
