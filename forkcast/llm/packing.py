@@ -38,6 +38,7 @@ TIERS = (256, 512, 1024, 2048)
 LONGEST = TIERS[-1]
 POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 16
+TIER_GROUPS = 1 << 30  # each tier's own range of group numbers in a task
 OUTPUT_ROWS = 4_000
 
 
@@ -54,7 +55,7 @@ class Packer:
     def __init__(self, first_sequence: int):
         self.first, self.sequences, self.order, self.tokens = first_sequence, 0, 0, 0
         self.pool: list[list[Piece]] = [[] for _ in TIERS]
-        self.windows = dict.fromkeys(TIERS, 0)
+        self.placed = dict.fromkeys(TIERS, 0)  # tokens
         self.rows: list[tuple] = []
 
     def add(self, key: object, ids: bytes) -> None:
@@ -106,8 +107,8 @@ class Packer:
 
     def close(self, size: int, pieces: list[Piece]) -> None:
         tier = TIERS[min(bisect_left(TIERS, size), len(TIERS) - 1)]
-        group = self.windows[tier] * tier // STEP_TOKENS
-        self.windows[tier] += 1
+        group = TIERS.index(tier) * TIER_GROUPS + self.placed[tier] // STEP_TOKENS
+        self.placed[tier] += size
         offset = 0
         for piece in pieces:
             key, ids = piece.document

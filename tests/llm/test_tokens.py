@@ -83,5 +83,20 @@ def test_packing(docs):
         assert size <= 2048 and size & (size - 1) == 0
 
 
+def test_step_groups_hold_equal_totals():
+    """All groups but the last of each tier."""
+    packer, draw = packing.Packer(0), np.random.default_rng(1)
+    for key, size in enumerate(draw.integers(1, 2500, 1000)):
+        packer.add(key, bytes(4 * int(size)))
+    packer.finish()
+    totals = {}
+    for _, _, length, *_, tier, group in packer.rows:
+        of_tier = totals.setdefault(tier, {})
+        of_tier[group] = of_tier.get(group, 0) + length
+    assert len({group for found in totals.values() for group in found}) == sum(map(len, totals.values()))
+    for found in totals.values():
+        assert all(found[group] == packing.STEP_TOKENS for group in sorted(found)[:-1])
+
+
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id string, text string"), WORD_BPE, closing_id=1).count() == 0
