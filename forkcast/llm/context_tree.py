@@ -182,18 +182,20 @@ class Level:
         self.weight = np.ones(len(own)) if below is None else np.exp(own - self.mixed) / 2
 
 
-# The tree is cut below this depth: the many subtrees grow in separate tasks,
-# and of what lies above there are at most 256 contexts of 255 choices.
-TOP = 1
+# The tree is cut at contexts of this many bytes: the many subtrees below grow
+# in separate tasks, and none of them holds a whole common shorter context.
+CUT = 3
+GROW_PAIRS = 100_000
 
 
-def grow(pair: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-    """What whole subtrees predict for each of a pair's choices, and their
-    roots: context and choice, zeros, ones, mixed log probability."""
+def grow(pair: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """What whole subtrees predict for each of a pair's choices, which root
+    each choice belongs to, and the roots: context and choice (sorted), zeros,
+    ones, mixed log probability."""
     node, bit = choices(pair)
     times, ones = np.repeat(n, 8).astype(float), (n[:, None] * bit).ravel().astype(float)
     levels, below = [], None
-    for depth in range(DEPTH, TOP, -1):
+    for depth in range(DEPTH, CUT - 1, -1):
         key = ((pair >> 8 & (1 << 8 * depth) - 1)[:, None] << 8 | node).ravel()
         keys, first, which = np.unique(key, return_index=True, return_inverse=True)
         if levels:
@@ -206,69 +208,100 @@ def grow(pair: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray,
     for level, of in reversed(levels):
         predicted += left * (level.weight * level.one)[of]
         left *= 1 - level.weight[of]
-    return predicted.reshape(-1, 8), (keys, zero, one, levels[-1][0].mixed)
-
-
-TREE = "pair long, predicted array<double>, root long, zeros double, ones double, mixed double"
-GROW_PAIRS = 100_000
-
-
-def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task over rows ``root, pair, n`` sorted by root. Returns a row per
-    pair with its predictions, and a row per choice at the roots."""
+    return predicted.reshape(-1, 8), which.reshape(-1, 8), (keys, zero, one, levels[-1][0].mixed)
 
-    def rows(pair: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        predicted, roots = grow(pair, n)
-        bounds = pa.array(np.arange(0, 8 * len(pair) + 1, 8), pa.int32())
-        lists = pa.ListArray.from_arrays(bounds, pa.array(predicted.ravel()))
-        names = [part.split()[0] for part in TREE.split(", ")]
-        empty = lambda size, kinds: [pa.nulls(size, kind) for kind in kinds]
-        yield pa.RecordBatch.from_arrays([pa.array(pair), lists, *empty(len(pair), [pa.int64(), *3 * [pa.float64()]])], names)
-        yield pa.RecordBatch.from_arrays([*empty(len(roots[0]), [pa.int64(), pa.list_(pa.float64())]), *map(pa.array, roots)], names)
 
+def whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Rows sorted by their first column, in portions that split none of its
+    values."""
     held, count = [], 0
     for batch in batches:
         held.append([column.to_numpy() for column in batch.columns])
         count += batch.num_rows
         if count >= GROW_PAIRS:
-            root, pair, n = map(np.concatenate, zip(*held))
-            whole = int(np.searchsorted(root, root[-1]))  # the last root may go on
+            columns = [np.concatenate(parts) for parts in zip(*held)]
+            whole = int(np.searchsorted(columns[0], columns[0][-1]))  # the last one may go on
             if whole:
-                yield from rows(pair[:whole], n[:whole])
+                yield [column[:whole] for column in columns]
                 release_memory()
-            held, count = [[root[whole:], pair[whole:], n[whole:]]], 0
+            held, count = [[column[whole:] for column in columns]], 0
     if held:
-        _, pair, n = map(np.concatenate, zip(*held))
-        yield from rows(pair, n)
+        yield [np.concatenate(parts) for parts in zip(*held)]
         release_memory()
 
 
+def subtree_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per choice at the subtrees' roots, from rows ``context, pair, n``."""
+    for _, pair, n in whole_contexts(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in grow(pair, n)[2]], ["place", "zeros", "ones", "mixed"])
+
+
+def middle_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Estimates of the nodes that join subtrees, from ``place, zeros, ones, below``."""
+    for batch in batches:
+        place, zeros, ones, below = (column.to_numpy() for column in batch.columns)
+        level = Level(zeros, ones, below)
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in (place, zeros, ones, level.mixed, level.weight, level.one)], ["place", "zeros", "ones", "mixed", "weight", "one"])
+
+
+def subtree_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``pair, log_p``, from rows ``context, pair, n, above, left`` that also
+    hold, as ``-1 - node``, what each root's shorter contexts predict."""
+    for context, pair, n, above, left in whole_contexts(batches):
+        at = pair < 0
+        order = np.argsort(context[at] << 8 | -1 - pair[at])  # as grow() has them
+        above, left, pair = above[at][order], left[at][order], pair[~at]
+        predicted, root, _ = grow(pair, n[~at])
+        one = above[root] + left[root] * predicted
+        chosen = np.where(choices(pair)[1] == 1, one, 1 - one)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(np.log10(chosen).sum(axis=1))], ["pair", "log_p"])
+
+
+def low_bytes(column: str, size: int) -> Column:
+    return F.col(column).bitwiseAND(F.lit((1 << 8 * size) - 1))
+
+
 def code_lengths(pairs: DataFrame) -> DataFrame:
     """``pair, log_p``: the weighted probability (log10) of each pair's byte
-    in its context, from rows ``pair, n``."""
+    in its context, from rows ``pair, n``.
+
+    Subtrees grow twice: first for their roots alone, from which all shorter
+    contexts follow, then for the lengths. That stores less than keeping what
+    each subtree predicts."""
     spark, folder = pairs.sparkSession, run_folder(pairs.sparkSession, "context-tree")
-    rooted = pairs.select(F.shiftright("pair", 8).bitwiseAND(F.lit((1 << 8 * (TOP + 1)) - 1)).alias("root"), "pair", "n")
-    rooted.repartition("root").sortWithinPartitions("root").mapInArrow(subtrees, TREE).write.option("compression", "zstd").parquet(folder)
-    tree = spark.read.parquet(folder)
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    def by_context(rows: DataFrame) -> DataFrame:
+        return rows.repartition("context").sortWithinPartitions("context")
+
+    pairs = stored(pairs.select(low_bytes("pair", CUT + 1).alias("context"), "pair", "n").withColumn("context", F.shiftright("context", 8)), "pairs")
+    roots = stored(by_context(pairs).mapInArrow(subtree_roots, "place long, zeros double, ones double, mixed double"), "roots")
+    joined = roots.groupBy(low_bytes("place", CUT).alias("place")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
+    middle = stored(joined.mapInArrow(middle_nodes, "place long, zeros double, ones double, mixed double, weight double, one double"), "middle")
     # The two top levels: at most 65,280 rows.
-    top = tree.where("root is not null").groupBy(F.shiftright("root", 8).bitwiseAND(F.lit(255)).alias("context"), F.col("root").bitwiseAND(F.lit(255)).alias("node"))
-    top = top.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below")).toArrow()
-    context, node, zeros, ones, below = (column.to_numpy() for column in top.columns)
+    top = middle.groupBy(low_bytes("place", 2).alias("place")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below")).toArrow()
+    place, zeros, ones, below = (column.to_numpy() for column in top.columns)
+    context, node = place >> 8, place & 255
     first = Level(zeros, ones, below)
     root = Level(*(np.bincount(node, weights=w, minlength=256) for w in (zeros, ones, first.mixed)))
-    sums, left = np.zeros((256, 256)), np.ones((256, 256))
-    sums[context, node] = (root.weight * root.one)[node] + (1 - root.weight[node]) * first.weight * first.one
-    left[context, node] = (1 - root.weight[node]) * (1 - first.weight)
+    sums, left = np.zeros(1 << 16), np.ones(1 << 16)
+    sums[place] = (root.weight * root.one)[node] + (1 - root.weight[node]) * first.weight * first.one
+    left[place] = (1 - root.weight[node]) * (1 - first.weight)
 
-    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pair = batch.column(0).to_numpy()
-            node, bit = choices(pair)
-            last = (pair >> 8 & 255)[:, None]
-            one = sums[last, node] + left[last, node] * batch.column(1).flatten().to_numpy().reshape(-1, 8)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.log10(np.where(bit == 1, one, 1 - one)).sum(axis=1))], ["pair", "log_p"])
+            at, weight, one = (column.to_numpy() for column in batch.columns)
+            low = at & 0xFFFF
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums[low] + left[low] * weight * one), pa.array(left[low] * (1 - weight))], ["place", "above", "left"])
 
-    return tree.where("pair is not null").select("pair", "predicted").mapInArrow(lengths, "pair long, log_p double")
+    above = middle.select("place", "weight", "one").mapInArrow(add_top, "place long, above double, left double")
+    known = roots.select(F.shiftright("place", 8).alias("context"), (-1 - low_bytes("place", 1)).alias("pair"), low_bytes("place", CUT).alias("place")).join(above, "place")
+    nothing = F.lit(0.0)
+    rows = pairs.select("context", "pair", "n", nothing.alias("above"), nothing.alias("left")).union(known.select("context", "pair", F.lit(0).cast("long"), "above", "left"))
+    return by_context(rows).mapInArrow(subtree_lengths, "pair long, log_p double")
 
 
 def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -311,16 +344,22 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
         value, key = value[key >= 0], key[key >= 0]
         order = np.argsort(key)
         key, value = key[order], value[order]
-        log_p, size, done = np.zeros(len(tokens)), np.zeros(len(tokens)), 1
+        base = np.log10((total + 0.5) / (tokens_learned + 0.5 * (distinct + 1)))
+        # Summed text by text as the contexts come, so nothing else is as long as the block.
+        model_score, n_bytes, base_score, n_known = (np.zeros(len(n_words)) for _ in range(4))
+        done = 1
         for found, starts in byte_contexts(words, tokens):
-            part = slice(done, done + len(starts))
-            log_p[part] = np.add.reduceat(value[np.searchsorted(key, found)], starts)
-            size[part] = np.diff(np.append(starts, len(found)))
+            part = tokens[done : done + len(starts)]
+            text = int(np.searchsorted(begins, done, side="right")) - 1
+            cuts = begins[text + 1 : np.searchsorted(begins, done + len(starts))]
+            cuts = np.append(done, cuts) - done
+            these = slice(text, text + len(cuts))
+            model_score[these] += np.add.reduceat(value[np.searchsorted(key, found)], starts[cuts])
+            n_bytes[these] += np.diff(np.append(starts[cuts], len(found)))
+            base_score[these] += np.add.reduceat(base[part], cuts)
+            n_known[these] += np.add.reduceat((total > 0)[part], cuts, dtype=float)
             done += len(starts)
-        base = np.log10((total + 0.5) / (tokens_learned + 0.5 * (distinct + 1)))
-        sums = lambda of_token: np.add.reduceat(of_token, begins)
-        n_bytes, model_score = sums(size), sums(log_p)
-        out = {"id": ids.values, "n_tokens": n_words + 1, "n_known": sums((total > 0)[tokens] * 1.0), "train_tokens": np.full(len(n_words), tokens_learned), "n_bytes": n_bytes, "base_score": sums(base[tokens]), "score": model_score, "bits_per_byte": -model_score / np.log10(2) / n_bytes}
+        out = {"id": ids.values, "n_tokens": n_words + 1, "n_known": n_known, "train_tokens": np.full(len(n_words), tokens_learned), "n_bytes": n_bytes, "base_score": base_score, "score": model_score, "bits_per_byte": -model_score / np.log10(2) / n_bytes}
         return pa.table({name: pc.cast(pa.array(column) if isinstance(column, np.ndarray) else column, pa.int64()) if name[:2] in ("n_", "tr") else column for name, column in out.items()})
 
     columns = f"id {kind}, n_tokens long, n_known long, train_tokens long, n_bytes long, base_score double, score double, bits_per_byte double"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import functools
 import itertools
 import math
 import random
@@ -131,11 +132,58 @@ def test_contexts_of_running_text(monkeypatch):
 def test_probabilities_of_a_byte_add_up():
     """Over all bytes that may follow a context."""
     pair = np.arange(256) | 0x6120 << 8
-    predicted, _ = context_tree.grow(pair, np.arange(256) % 7)
+    predicted, *_ = context_tree.grow(pair, np.arange(256) % 7)
     node, bit = context_tree.choices(pair)
     assert math.isclose(np.where(bit == 1, predicted, 1 - predicted).prod(axis=1).sum(), 1)
 
 
+def brute_context_tree(texts: list[str], learn: list[bool]) -> list[float]:
+    """Log10 probability of each text by plain recursion over the contexts."""
+    depth, seen = context_tree.DEPTH, collections.defaultdict(lambda: [0, 0])
+    children = collections.defaultdict(set)
+
+    def steps(text: str):
+        data = b"\0" * (depth - 1) + b"\n" + "".join(f"{w} " for w in WORD.findall(text.lower())).encode() + b"\n"
+        for i in range(depth, len(data)):
+            for k in range(8):
+                yield data[i - depth : i], (256 | data[i]) >> 8 - k, data[i] >> 7 - k & 1
+
+    for text, used in zip(texts, learn):
+        for context, node, bit in steps(text):
+            for d in range(depth + 1):
+                seen[context[depth - d :], node][bit] += used
+                if d < depth:
+                    children[context[depth - d :], node].add(context[depth - d - 1 :])
+
+    @functools.cache
+    def mixed(context: bytes, node: int) -> float:
+        zeros, ones = seen[context, node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) == depth:
+            return own
+        return np.logaddexp(own, sum(mixed(c, node) for c in sorted(children[context, node]))) - math.log(2)
+
+    @functools.cache
+    def next_one(context: bytes, node: int, d: int) -> float:
+        zeros, ones = seen[context[depth - d :], node]
+        own, one = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi), (ones + 0.5) / (zeros + ones + 1)
+        if d == depth:
+            return one
+        weight = math.exp(own - mixed(context[depth - d :], node)) / 2
+        return weight * one + (1 - weight) * next_one(context, node, d + 1)
+
+    return [sum(math.log10(p if bit else 1 - p) for p, bit in ((next_one(c, node, 0), bit) for c, node, bit in steps(text))) for text in texts]
+
+
+def test_language_model_equals_recursion(spark):
+    draw = random.Random(9)
+    texts = [*(prose(draw, draw.randint(0, 30)) for _ in range(40)), "", "Éa b", "ha ha ha", "ha ha ha"]
+    rows = [(i, text, i % 4 != 0) for i, text in enumerate(texts)]
+    found = context_tree.score(spark.createDataFrame(rows, "doc_id long, text string, used boolean"), F.col("used"))
+    got = [r.score for r in sorted(found.collect(), key=lambda r: r.doc_id)]
+    assert got == pytest.approx(brute_context_tree(texts, [r[2] for r in rows]), rel=1e-6)
+
+
 def test_quality_signals(spark):
     texts = [None, "", "one", "a b c", "a b c a b c", "a a a a a", "x y\nx y\n\n \n\nx  y", "a b c d a b c", "É #1 | <b> & a$ 100%", "\ta b\x0bc ", " ".join("abcdefghij" * 30)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
