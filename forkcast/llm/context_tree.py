@@ -35,7 +35,7 @@ from forkcast.session import run_folder, ship_package
 DEPTH = 5
 BLOCK_BYTES = 28 << 20
 END = "\n"
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 250_000
 
 
 def running_text(codes: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,20 +71,20 @@ def byte_contexts(words: pa.Array, tokens: np.ndarray) -> Iterator[tuple[np.ndar
 def count_contexts(words: pa.Array, tokens: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different numbers of :func:`byte_contexts`, sorted, and how often
     each occurs in tokens to learn from."""
-    pairs, n, done = [], [], 1
+    pair, n, done = np.zeros(0, np.int64), np.zeros(0, np.int64), 1
     for key, starts in byte_contexts(words, tokens):
         key <<= 1
         key |= np.repeat(learn[done : done + len(starts)], np.diff(np.append(starts, len(key))))
         done += len(starts)
         key.sort()
         first = np.flatnonzero(np.diff(key, prepend=-1))
-        pairs.append(key[first] >> 1)
-        n.append(np.diff(np.append(first, len(key))) * (key[first] & 1))
-    pair, n = np.concatenate(pairs), np.concatenate(n)
-    order = np.argsort(pair, kind="stable")
-    pair = pair[order]
-    first = np.flatnonzero(np.diff(pair, prepend=-1))
-    return pair[first], np.add.reduceat(n[order], first)
+        n = np.concatenate([n, np.diff(np.append(first, len(key))) * (key[first] & 1)])
+        pair = np.concatenate([pair, key[first] >> 1])
+        order = np.argsort(pair, kind="stable")  # two sorted runs: a merge
+        pair, n = pair[order], n[order]
+        first = np.flatnonzero(np.diff(pair, prepend=-1))
+        pair, n = pair[first], np.add.reduceat(n, first)
+    return pair, n
 
 
 def pack_codes(codes: np.ndarray) -> bytes:
@@ -106,30 +106,31 @@ def to_blocks(docs: DataFrame) -> DataFrame:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
 
-        def block(parts: list[pa.Table]) -> pa.RecordBatch:
-            rows = pa.concat_tables(parts).combine_chunks()
-            words, bounds = split_words(rows.column(1).chunk(0))
-            coded = pa.concat_arrays([pa.array([END]), words]).dictionary_encode()
-            codes, n_words = coded.indices.to_numpy()[1:], np.diff(bounds)
-            learn = rows.column(2).to_numpy()
-            counts = np.bincount(codes[np.repeat(learn, n_words)], minlength=len(coded.dictionary))
+        def block(parts: list[tuple]) -> pa.RecordBatch:
+            ids, words, n_words, learn = zip(*parts)
+            n_words, learn = np.concatenate(n_words), np.concatenate(learn)
+            coded = pa.chunked_array([pa.array([END]), *words]).dictionary_encode()
+            codes, words = np.concatenate([chunk.indices.to_numpy() for chunk in coded.chunks])[1:], coded.chunk(0).dictionary
+            counts = np.bincount(codes[np.repeat(learn, n_words)], minlength=len(words))
             counts[0] = learn.sum()
             one = lambda values, of: pa.array([values], pa.list_(of))
             return pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0).chunk(0)), one(learn, pa.bool_()), one(n_words, pa.int32()), pa.array([pack_codes(codes)], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary), one(counts, pa.int64())],
+                [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(learn)], pa.int32()), pa.concat_arrays(ids)), one(learn, pa.bool_()), one(n_words, pa.int32()), pa.array([pack_codes(codes)], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), one(counts, pa.int64())],
                 ["block", "ids", "learn", "n_words", "codes", "words", "counts"],
             )
 
         for batch in batches:
             done = 0
             for texts in portions(batch.column(1)):
-                part = pa.table([batch.column(0).slice(done, len(texts)), pc.ascii_lower(texts), batch.column(2).slice(done, len(texts))], ["id", "text", "learn"])
-                done += len(texts)
                 if held and size + texts.nbytes > BLOCK_BYTES:
                     yield block(held)
                     number, held, size = number + 1, [], 0
                     release_memory()
-                held.append(part)
+                words, bounds = split_words(pc.ascii_lower(texts))
+                these = pa.array(np.arange(done, done + len(texts)))
+                # taken, not sliced: a slice would keep the batch's texts
+                held.append((batch.column(0).take(these), words, np.diff(bounds), batch.column(2).take(these).to_numpy(zero_copy_only=False)))
+                done += len(texts)
                 size += texts.nbytes
         if held:
             yield block(held)
@@ -211,16 +212,24 @@ def grow(pair: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple
     return predicted.reshape(-1, 8), which.reshape(-1, 8), (keys, zero, one, levels[-1][0].mixed)
 
 
-def whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Rows sorted by their first column, in portions that split none of its
-    values."""
+def context_of(pair: np.ndarray | Column) -> np.ndarray | Column:
+    """The subtree of a pair, or of a root given as ``-1 - place``."""
+    if isinstance(pair, Column):
+        return F.when(pair < 0, F.shiftright(-1 - pair, 8)).otherwise(F.shiftright(pair, 8).bitwiseAND(F.lit((1 << 8 * CUT) - 1)))
+    return np.where(pair < 0, -1 - pair >> 8, pair >> 8 & (1 << 8 * CUT) - 1)
+
+
+def whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Rows sorted by :func:`context_of` their first column, in portions that
+    split no subtree."""
     held, count = [], 0
     for batch in batches:
         held.append([column.to_numpy() for column in batch.columns])
         count += batch.num_rows
         if count >= GROW_PAIRS:
             columns = [np.concatenate(parts) for parts in zip(*held)]
-            whole = int(np.searchsorted(columns[0], columns[0][-1]))  # the last one may go on
+            context = context_of(columns[0])
+            whole = int(np.searchsorted(context, context[-1]))  # the last one may go on
             if whole:
                 yield [column[:whole] for column in columns]
                 release_memory()
@@ -231,8 +240,8 @@ def whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarra
 
 
 def subtree_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per choice at the subtrees' roots, from rows ``context, pair, n``."""
-    for _, pair, n in whole_contexts(batches):
+    """A row per choice at the subtrees' roots, from rows ``pair, n``."""
+    for pair, n in whole_subtrees(batches):
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in grow(pair, n)[2]], ["place", "zeros", "ones", "mixed"])
 
 
@@ -245,16 +254,16 @@ def middle_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def subtree_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``pair, log_p``, from rows ``context, pair, n, above, left`` that also
-    hold, as ``-1 - node``, what each root's shorter contexts predict."""
-    for context, pair, n, above, left in whole_contexts(batches):
+    """``pair, log_p``, from rows ``pair, n, left``. Those of a root have as
+    ``n`` what its shorter contexts predict, and in ``left`` their rest."""
+    for pair, n, left in whole_subtrees(batches):
         at = pair < 0
-        order = np.argsort(context[at] << 8 | -1 - pair[at])  # as grow() has them
-        above, left, pair = above[at][order], left[at][order], pair[~at]
+        order = np.argsort(-1 - pair[at])  # as grow() has them
+        above, left, pair = n[at][order], left[at][order], pair[~at]
         predicted, root, _ = grow(pair, n[~at])
         one = above[root] + left[root] * predicted
         chosen = np.where(choices(pair)[1] == 1, one, 1 - one)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(np.log10(chosen).sum(axis=1))], ["pair", "log_p"])
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(np.log10(chosen).sum(axis=1).astype(np.float32))], ["pair", "log_p"])
 
 
 def low_bytes(column: str, size: int) -> Column:
@@ -263,7 +272,8 @@ def low_bytes(column: str, size: int) -> Column:
 
 def code_lengths(pairs: DataFrame) -> DataFrame:
     """``pair, log_p``: the weighted probability (log10) of each pair's byte
-    in its context, from rows ``pair, n``.
+    in its context, from rows ``pair, n``. Lengths are single precision, as
+    they are most of what is shuffled; texts add them up in double.
 
     Subtrees grow twice: first for their roots alone, from which all shorter
     contexts follow, then for the lengths. That stores less than keeping what
@@ -274,11 +284,11 @@ def code_lengths(pairs: DataFrame) -> DataFrame:
         frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-    def by_context(rows: DataFrame) -> DataFrame:
-        return rows.repartition("context").sortWithinPartitions("context")
+    def by_subtree(rows: DataFrame) -> DataFrame:
+        return rows.repartition(context_of(F.col("pair"))).sortWithinPartitions(context_of(F.col("pair")))
 
-    pairs = stored(pairs.select(low_bytes("pair", CUT + 1).alias("context"), "pair", "n").withColumn("context", F.shiftright("context", 8)), "pairs")
-    roots = stored(by_context(pairs).mapInArrow(subtree_roots, "place long, zeros double, ones double, mixed double"), "roots")
+    pairs = stored(pairs, "pairs")
+    roots = stored(by_subtree(pairs).mapInArrow(subtree_roots, "place long, zeros double, ones double, mixed double"), "roots")
     joined = roots.groupBy(low_bytes("place", CUT).alias("place")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
     middle = stored(joined.mapInArrow(middle_nodes, "place long, zeros double, ones double, mixed double, weight double, one double"), "middle")
     # The two top levels: at most 65,280 rows.
@@ -298,10 +308,9 @@ def code_lengths(pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums[low] + left[low] * weight * one), pa.array(left[low] * (1 - weight))], ["place", "above", "left"])
 
     above = middle.select("place", "weight", "one").mapInArrow(add_top, "place long, above double, left double")
-    known = roots.select(F.shiftright("place", 8).alias("context"), (-1 - low_bytes("place", 1)).alias("pair"), low_bytes("place", CUT).alias("place")).join(above, "place")
-    nothing = F.lit(0.0)
-    rows = pairs.select("context", "pair", "n", nothing.alias("above"), nothing.alias("left")).union(known.select("context", "pair", F.lit(0).cast("long"), "above", "left"))
-    return by_context(rows).mapInArrow(subtree_lengths, "pair long, log_p double")
+    known = roots.select("place", low_bytes("place", CUT).alias("low")).join(above.withColumnRenamed("place", "low"), "low")
+    rows = pairs.select("pair", F.col("n").cast("double"), F.lit(0.0).alias("left")).union(known.select(-1 - F.col("place"), "above", "left"))
+    return by_subtree(rows).mapInArrow(subtree_lengths, "pair long, log_p float")
 
 
 def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -326,8 +335,8 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     # Most words occur in one block only, whose own count is then the total:
     # only the others are looked up.
     # Words have keys below zero, contexts their own numbers.
-    values = words.join(vocabulary.where("blocks > 1"), "word").where("total != n").select(F.col("block").alias("of"), (-1 - F.col("slot").cast("long")).alias("key"), F.col("total").cast("double").alias("value"))
-    values = values.union(pairs.select("block", "pair").join(model, "pair").select("block", "pair", "log_p"))
+    values = words.join(vocabulary.where("blocks > 1"), "word").where("total != n").select(F.col("block").alias("of"), (-1 - F.col("slot").cast("long")).alias("key"), "total", F.lit(None).cast("float").alias("log_p"))
+    values = values.union(pairs.select("block", "pair").join(model, "pair").select("block", "pair", F.lit(None).cast("long"), "log_p"))
 
     def scored(block: pa.Table, values: pa.Table) -> pa.Table:
         texts = scored_texts(block, values)
@@ -338,12 +347,12 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
         ids, n_words, codes, words, counts = (block.column(name)[0] for name in ("ids", "n_words", "codes", "words", "counts"))
         words, n_words = words.values, n_words.values.to_numpy()
         tokens, begins = running_text(unpack_codes(codes.as_py(), int(n_words.sum())), n_words)
-        key, value = values.column("key").to_numpy(), values.column("value").to_numpy()
         total = counts.values.to_numpy().astype(float)
-        total[-1 - key[key < 0]] = value[key < 0]
-        value, key = value[key >= 0], key[key >= 0]
-        order = np.argsort(key)
-        key, value = key[order], value[order]
+        of_words = values.filter(pc.less(values.column("key"), 0))
+        total[-1 - of_words.column("key").to_numpy()] = of_words.column("total").to_numpy()
+        key, value = values.column("key").to_numpy(), values.column("log_p").to_numpy()
+        order = np.argsort(key)[len(of_words) :]
+        key, value = key[order], value[order].astype(float)
         base = np.log10((total + 0.5) / (tokens_learned + 0.5 * (distinct + 1)))
         # Summed text by text as the contexts come, so nothing else is as long as the block.
         model_score, n_bytes, base_score, n_known = (np.zeros(len(n_words)) for _ in range(4))
