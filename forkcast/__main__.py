@@ -21,7 +21,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from forkcast.plans import curation, lists, model, pipeline, reports, storage, submissions
+from forkcast.plans import curation, lists, model, pipeline, reports, serving, storage, submissions
 from forkcast.session import build_session
 
 TABLE_QUERIES = {
@@ -32,13 +32,15 @@ TABLE_QUERIES = {
         (lists, ("top_rated_in_zip", "cuisine_ratings_in_zip", "best_cuisine_in_zip", "best_cuisine_top_restaurants",
                  "restaurant_avg_stars", "first_search", "top_rated_per_search", "top_rated_all_zips",
                  "cuisine_ratings_all_zips", "best_cuisine_per_zip", "best_cuisine_lists_per_search",
-                 "approx_distinct_by_cuisine")),
+                 "approx_distinct_by_cuisine", "restaurant_keywords")),
         (submissions, ("validate_rating_submissions", "training_ratings", "submission_rejects_by_reason",
                        "daily_submission_counts", "late_submission_report", "submission_key_check",
                        "reviewer_rating_profile", "search_rejects_by_reason")),
         (model, ("factor_scores", "factor_mse", "factor_top_n", "recommend_first_search", "recommend_per_search",
                  "recommend_in_search_zip", "recommend_all_reviewers", "train_and_evaluate_model",
-                 "als_recommendations", "als_holdout_error", "model_save_load")),
+                 "als_recommendations", "als_holdout_error", "model_save_load", "serve_trained_model",
+                 "similar_restaurants", "recommend_new_raters", "recommendation_hit_rate", "tune_rating_model")),
+        (serving, ("serve_search_lists",)),
         (reports, ("map_points", "map_viewport", "rating_color_scale", "report_measures", "report_city_filter",
                    "recommendation_map_report", "recommendations_csv_roundtrip", "profit_ratio", "product_groups",
                    "profit_bins", "top_customers", "top_customer_rows", "geo_drill_rollup", "product_drill_rollup",

@@ -162,7 +162,19 @@ def _label_rank(labels: np.ndarray) -> np.ndarray:
     return np.unique(labels, return_inverse=True)[1].reshape(labels.shape)
 
 
-def _best_of_block(user_mat: np.ndarray, item_ids, item_labels, item_feats, n: int) -> Best:
+def _leave_out(scores: np.ndarray, left_out: list, iids: np.ndarray) -> None:
+    """Give the items that each user leaves out the lowest score, in place."""
+    ids, which = np.unique(iids, return_inverse=True)
+    items = np.concatenate([np.asarray(some, dtype=np.int64) for some in left_out])
+    users = np.repeat(np.arange(len(left_out)), [len(some) for some in left_out])
+    at = np.minimum(np.searchsorted(ids, items), len(ids) - 1)
+    found = ids[at] == items
+    out = np.zeros((len(scores), len(ids)), dtype=bool)
+    out[users[found], at[found]] = True
+    scores[out[:, which]] = -np.inf
+
+
+def _best_of_block(user_mat: np.ndarray, item_ids, item_labels, item_feats, n: int, left_out=None) -> Best:
     """Top ``n`` items of every user of a block pair, ordered by score
     descending, then item id, then label (vectorised per slice of users)."""
     iids = np.asarray(item_ids, dtype=np.int64)
@@ -173,6 +185,8 @@ def _best_of_block(user_mat: np.ndarray, item_ids, item_labels, item_feats, n: i
     chosen, best = [], []
     for start in range(0, len(user_mat), USER_SLICE):
         scores = _block_scores(user_mat[start : start + USER_SLICE], imat)
+        if left_out is not None:
+            _leave_out(scores, left_out[start : start + USER_SLICE], iids)
         picked = _top_n_slice(scores, iids, label_rank, keep)
         chosen.append(picked)
         best.append(np.take_along_axis(scores, picked, axis=1))
@@ -180,6 +194,10 @@ def _best_of_block(user_mat: np.ndarray, item_ids, item_labels, item_feats, n: i
     return Best(iids[picked], labels[picked], np.concatenate(best))
 
 
+# Optional column of the users: ids of items that are not to be listed.
+LEFT_OUT = "left_out"
+
+
 def _block_ids(vectors: DataFrame, keys, block_size: int, name: str) -> DataFrame:
     """Assign each vector to a block of at most about ``block_size`` vectors
     within its key group: the group's block count comes from its size (one
@@ -206,7 +224,8 @@ def _blocks(
     keyed = _block_ids(vectors, keys, block_size, name)
     if tasks:
         keyed = keyed.repartition(tasks, *keys, name)
-    members = [F.col("id"), F.col("features")] + ([F.col("label")] if with_labels else [])
+    with_left_out = LEFT_OUT in vectors.columns
+    members = [F.col("id"), F.col("features")] + ([F.col("label")] if with_labels else []) + ([F.col(LEFT_OUT)] if with_left_out else [])
     grouped = keyed.groupBy(*keys, name).agg(F.collect_list(F.struct(*members)).alias("members"))
     cols = [
         *keys,
@@ -216,6 +235,8 @@ def _blocks(
     ]
     if with_labels:
         cols.append(F.transform("members", lambda m: m["label"]).alias(f"{name}_labels"))
+    if with_left_out:
+        cols.append(F.transform("members", lambda m: m[LEFT_OUT]).alias(f"{name}_{LEFT_OUT}"))
     return grouped.select(*cols)
 
 
@@ -263,7 +284,9 @@ def top_n_by_score(
 
     ``users`` is ``(id int, features array<float>, *keys)``; ``venues`` is a
     table for :func:`venue_blocks` or its result. Within a key group, user ids
-    are unique. Returns ``(*keys, user, rank, item[, label], score)``. With
+    are unique. Users may have a column ``left_out array<int>`` of venues that
+    their lists leave out: they are passed over before the cut, so a list is
+    shorter than ``n`` only where no other venue remains. Returns ``(*keys, user, rank, item[, label], score)``. With
     keys, only blocks of the same group meet (an equi-join on the keys);
     without keys every user block meets every venue block.
     """
@@ -290,7 +313,8 @@ def top_n_by_score(
         if with_labels:
             columns["label"] = best.labels.reshape(-1)
         columns["score"] = best.scores.reshape(-1)
-        return pd.DataFrame(columns)
+        rows = pd.DataFrame(columns)
+        return rows[rows["score"] != -np.inf]
 
     def score_blocks(batches):
         # Pairs of one user block mostly follow each other; their results are
@@ -306,7 +330,7 @@ def top_n_by_score(
                     current, best = block, None
                     user_ids = np.asarray(row["ublk_ids"], dtype=np.int64)
                     user_mat = np.asarray(row["ublk_feats"], dtype=np.float64).reshape(len(user_ids), rank)
-                found = _best_of_block(user_mat, row["vblk_ids"], row.get("vblk_labels"), row["vblk_feats"], n)
+                found = _best_of_block(user_mat, row["vblk_ids"], row.get("vblk_labels"), row["vblk_feats"], n, row.get(f"ublk_{LEFT_OUT}"))
                 best = found if best is None else best.merge(found, n)
         if best is not None:
             yield frame(current, user_ids, best)

@@ -7,12 +7,16 @@ fixed so a rerun on the same ratings gives the same factors.
 
 from __future__ import annotations
 
+import itertools
+from typing import NamedTuple
+
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.operators.factors import ratings_per_pair, squared_error_totals
+from forkcast.session import store
 
 RANK = 10
 ITERATIONS = 10
@@ -122,6 +126,48 @@ def holdout_split(ratings: DataFrame, test_share: float = 0.2, seed: int = SEED)
     return ratings.where(~is_test), ratings.where(is_test)
 
 
+def stored_split(ratings: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """:func:`holdout_split` with both sides stored, for jobs that fit and
+    score several times."""
+    train, test = holdout_split(ratings, test_share)
+    return store(train, "training-side"), store(test, "held-out-side")
+
+
+class Result(NamedTuple):
+    """A setting's error on held-out ratings; no error if none could be scored."""
+
+    rank: int
+    regularisation: float
+    n_scored: int
+    rmse: float | None
+
+
+RANKS = (5, 10, 20)
+REGULARISATIONS = (0.01, 0.1)
+
+
+def compare_settings(train: DataFrame, test: DataFrame, ranks=RANKS, regularisations=REGULARISATIONS) -> list[Result]:
+    """Fit every setting on ``train`` and measure its error on ``test``."""
+    results = []
+    for rank, regularisation in itertools.product(ranks, regularisations):
+        n_scored, rmse = 0, None
+        if not train.isEmpty():
+            scored = fit(train, rank=rank, regularisation=regularisation).transform(test)
+            error = F.col("rating") - F.col("prediction").cast("double")
+            n_scored, rmse = scored.agg(F.count(F.lit(1)), F.sqrt(F.avg(error * error))).first()
+        results.append(Result(rank, regularisation, n_scored, rmse))
+    return results
+
+
+def best_setting(results: list[Result]) -> Result:
+    """The smallest error; ties go to the smaller rank, then to the stronger
+    regularisation. Without any held-out error the usual setting is kept."""
+    measured = [result for result in results if result.rmse is not None]
+    if not measured:
+        return next(result for result in results if (result.rank, result.regularisation) == (RANK, REGULARISATION))
+    return min(measured, key=lambda result: (result.rmse, result.rank, -result.regularisation))
+
+
 def holdout_error(ratings: DataFrame, test_share: float = 0.2, **fit_args) -> DataFrame:
     """Fit on a hash-chosen share of the ratings and score the rest.
 

@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forkcast.operators import keywords
 from forkcast.operators import rankings as rk
 from forkcast.operators import submissions as subs
+from forkcast.operators.sizing import broadcast_if_small
 from forkcast.plans import sql_text
 from forkcast.plans.inputs import curated
 from forkcast.plans.storage import read_by_zip
@@ -150,6 +152,20 @@ def approx_distinct_by_cuisine(spark: SparkSession, tables_dir: str, rsd: float
     )
 
 
+def restaurant_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that most set each restaurant's reviews apart.
+
+    Texts are cut to their distinct words in the scan and shuffled once, by
+    review: that both removes copies and meets the curated reviews."""
+    c = curated(spark, tables_dir)
+    kept = c.master.select("review_id", F.col("business_id"))
+    texts = read_table(spark, tables_dir, "reviews").where(F.col("text").isNotNull())
+    texts = texts.join(broadcast_if_small(c.restaurants.select("business_id")), "business_id", "left_semi")
+    texts = texts.select("review_id", keywords.distinct_words(F.col("text")).alias("words")).dropDuplicates(["review_id"])
+    found = keywords.group_keywords(kept.join(texts, "review_id"), "business_id", rk.LIST_LENGTH)
+    return found.withColumnRenamed("n_texts", "n_reviews")
+
+
 # Result SQL (DuckDB dialect): each query's result stated over the input tables, run by the tests.
 _ZIP = DEFAULT_ZIP
 
@@ -281,3 +297,20 @@ JOIN best b ON b.postal_code = s.zipcode
 JOIN lists l ON l.cuisine = b.cuisine
 JOIN restaurants r ON r.restaurant_id_hash = l.restaurant_id_hash
 """
+
+RESTAURANT_KEYWORDS_SQL = f"""
+WITH {sql_text.CURATED_CTES},
+texts AS (
+  SELECT DISTINCT m.business_id, m.review_id, r.text FROM master m JOIN reviews r USING (review_id) WHERE r.text IS NOT NULL
+),
+words AS (
+  SELECT DISTINCT business_id, review_id, lower(unnest(regexp_extract_all(text, '\\p{{L}}{{3,}}'))) AS word FROM texts
+),
+spread AS (SELECT word, count(*) AS d FROM words GROUP BY word),
+counts AS (SELECT business_id, word, count(*) AS n_reviews FROM words GROUP BY ALL)
+SELECT business_id,
+       CAST(row_number() OVER (PARTITION BY business_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, n_reviews, score
+FROM (SELECT *, round(n_reviews * ln((SELECT count(*) FROM texts)::DOUBLE / d), 6) AS score FROM counts JOIN spread USING (word))
+QUALIFY rank <= 10
+"""

@@ -9,11 +9,12 @@ in a factor table are ignored. Scores are dot products in double, rounded to
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast import schemas
-from forkcast.operators import curation, factors, training
+from forkcast.operators import curation, factors, hit_rates, neighbours, new_raters, training
 from forkcast.operators import submissions as subs
 from forkcast.operators.rankings import LIST_LENGTH
 from forkcast.operators.sizing import broadcast_if_small
@@ -166,12 +167,15 @@ def train_and_evaluate_model(spark: SparkSession, tables_dir: str, out_dir: str
     error and save the model (Spark ML format and factor tables)."""
     out_dir = out_dir or run_folder(spark, "model")
     model, summary = training.train_and_evaluate(training_ratings(spark, tables_dir))
-    model.write().save(f"{out_dir}/als")
-    users, venues = training.model_factors(model)
-    model_store.FactorModel(users, venues).save(f"{out_dir}/factors")
+    _save_model(model, out_dir)
     return summary
 
 
+def _save_model(model: ALSModel, out_dir: str) -> None:
+    model.write().save(f"{out_dir}/als")
+    model_store.FactorModel(*training.model_factors(model)).save(f"{out_dir}/factors")
+
+
 def als_holdout_error(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
     """Held-out accuracy of the rating model: fit on 80% of the training
     ratings (chosen by row hash) and report RMSE/MAE on the other 20%."""
@@ -196,6 +200,73 @@ def model_save_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
 
 
+def serve_trained_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain on all ratings, save the model, and recommend restaurants to
+    every searching user. Serving gets only the saved model's path, the
+    searches and the restaurants, so it can be run again without training."""
+    out_dir = out_dir or run_folder(spark, "retrained")
+    train_and_evaluate_model(spark, tables_dir, out_dir)
+    searches = read_table(spark, tables_dir, "search_log")
+    return serve_searches(searches, _restaurants(spark, tables_dir), f"{out_dir}/factors")
+
+
+def serve_searches(search_log: DataFrame, restaurants: DataFrame, model_path: str) -> DataFrame:
+    """Recommendations of the model saved at ``model_path`` for every valid
+    request, one list per user."""
+    searches = subs.valid_searches(search_log, require_zip=False)
+    top = _top_n_for(searches, model_store.load(search_log.sparkSession, model_path))
+    detailed = store(_with_restaurants(top, restaurants, ("business_id", "restaurant_name")), "user-lists")
+    return searches.select("request_id", "user").join(detailed, "user").select(
+        "request_id", "user", "rank", F.col("item").alias("restaurant_id_hash"), "business_id", "restaurant_name", F.col("score").alias("rating")
+    )
+
+
+def similar_restaurants(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """For every restaurant key, the ten others that the model finds most
+    alike, by the cosine of their features."""
+    rest = _restaurants(spark, tables_dir)
+    vectors = factors.with_vectors(rest, _serving_model(spark, tables_dir, model_path).venues, "restaurant_id_hash")
+    return neighbours.most_similar(vectors, LIST_LENGTH).select(
+        F.col("id").alias("restaurant_id_hash"), "rank", F.col("similar").alias("similar_id_hash"), "similarity"
+    )
+
+
+def recommend_new_raters(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Ten venues for every user who submitted ratings but is missing from the
+    saved model, kept if they are restaurants. The users' features are fitted
+    to all their ratings; the model itself stays as it is."""
+    model = _serving_model(spark, tables_dir, model_path)
+    ratings = store(training_ratings(spark, tables_dir).select("user", "item", "rating", "origin"), "ratings")
+    known = model.users.select(F.col("id").alias("user"))
+    new = ratings.where(F.col("origin") == "submission").select("user").distinct().join(known, "user", "left_anti")
+    # Read from storage, so that joins can split a hot user or venue.
+    venues = store(factors.unique_factors(model.venues), "venue-factors")
+    users = new_raters.fitted_users(ratings.join(store(new, "new-raters"), "user", "left_semi"), venues)
+    top = factors.top_n_by_score(users, venues, LIST_LENGTH)
+    detailed = _with_restaurants(top, _restaurants(spark, tables_dir), ("business_id",))
+    return detailed.select("user", "rank", F.col("item").alias("restaurant_id_hash"), "business_id", "score")
+
+
+def recommendation_hit_rate(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
+    """How often ten recommendations hold a venue that the user turned out to
+    like, beside the same for the ten most-rated venues."""
+    train, test = training.stored_split(training_ratings(spark, tables_dir), test_share)
+    return hit_rates.hit_rates(train, test)
+
+
+def tune_rating_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, test_share: float = 0.2) -> DataFrame:
+    """Fit the model with several ranks and regularisations on one split, and
+    train the setting with the smallest held-out error on all ratings. Saves
+    that model as ``train_and_evaluate_model`` does; returns a row per setting."""
+    out_dir = out_dir or run_folder(spark, "tuned-model")
+    ratings = store(training_ratings(spark, tables_dir), "ratings")
+    results = training.compare_settings(*training.stored_split(ratings, test_share))
+    best = training.best_setting(results)
+    _save_model(training.fit(ratings, rank=best.rank, regularisation=best.regularisation), out_dir)
+    rows = [(*result, result == best) for result in results]
+    return spark.createDataFrame(rows, "rank int, regularisation double, n_scored bigint, rmse double, chosen boolean")
+
+
 # Result SQL (DuckDB dialect): each query's result stated over the input tables, run by the tests.
 _FACTOR_CTES = """
 uf AS (SELECT id, any_value(features) AS features FROM user_factors GROUP BY id HAVING count(*) = 1),
