@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.llm import bpe, context_tree, exact_copies, near_copies, packing, personal_data, quality_model, quality_rules, token_counts, toxicity
+from forkcast.llm import bpe, context_tree, exact_copies, near_copies, packing, personal_data, quality_model, quality_rules, ranked_search, token_counts, token_links, toxicity
 from forkcast.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -100,3 +100,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals of every document's text and whether the rules keep it."""
     return quality_rules.judge(read_table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    linked = token_links.link_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"), digests=True)
+    return linked.withColumnRenamed("groups", "groups_sha256")
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.search(read_table(spark, tables_dir, "benchmark"), read_table(spark, tables_dir, "documents"))

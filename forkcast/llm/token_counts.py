@@ -28,6 +28,17 @@ SAFE = regex.compile(r"(?<=\S) (?=\S)")
 MAX_KNOWN = 500_000
 
 
+def safe_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts in order, without the spaces between them, and
+    where each text's parts begin (one entry more than texts)."""
+    doubtful = pc.match_substring_regex(texts, DOUBTFUL)
+    lists = pc.split_pattern(texts, " ")
+    if pc.any(doubtful).as_py():
+        lists = pc.if_else(doubtful, pa.array([SAFE.split(t.as_py()) if d.as_py() else [] for t, d in zip(texts, doubtful)], pa.list_(pa.string())), lists)
+    bounds = lists.offsets.to_numpy().astype(np.int64)
+    return lists.flatten(), bounds - bounds[0]
+
+
 class Counter:
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -49,12 +60,7 @@ class Counter:
         return np.fromiter((self.known[part] for part in parts), np.int64, len(parts))
 
     def of_texts(self, texts: pa.Array) -> np.ndarray:
-        doubtful = pc.match_substring_regex(texts, DOUBTFUL)
-        lists = pc.split_pattern(texts, " ")
-        if pc.any(doubtful).as_py():
-            lists = pc.if_else(doubtful, pa.array([SAFE.split(t.as_py()) if d.as_py() else [] for t, d in zip(texts, doubtful)], pa.list_(pa.string())), lists)
-        parts, bounds = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
-        bounds = bounds - bounds[0]
+        parts, bounds = safe_parts(texts)
         # every part but a text's first has the space before it
         first = np.zeros(len(parts), bool)
         first[bounds[:-1]] = True
