@@ -287,7 +287,7 @@ def code_lengths(pairs: DataFrame) -> DataFrame:
     def by_subtree(rows: DataFrame) -> DataFrame:
         return rows.repartition(context_of(F.col("pair"))).sortWithinPartitions(context_of(F.col("pair")))
 
-    pairs = stored(pairs, "pairs")
+    pairs = stored(pairs.sortWithinPartitions("pair"), "pairs")  # sorted, they take less room
     roots = stored(by_subtree(pairs).mapInArrow(subtree_roots, "place long, zeros double, ones double, mixed double"), "roots")
     joined = roots.groupBy(low_bytes("place", CUT).alias("place")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
     middle = stored(joined.mapInArrow(middle_nodes, "place long, zeros double, ones double, mixed double, weight double, one double"), "middle")

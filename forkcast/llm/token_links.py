@@ -23,6 +23,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import heapq
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -38,27 +39,14 @@ from forkcast.llm.token_counts import safe_parts
 from forkcast.llm.words import lists_at, portions, release_memory
 from forkcast.session import run_folder, ship_package
 
-BLOCK_BYTES = 24 << 20
-MAX_KNOWN = 300_000
+BLOCK_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 MAX_RADIX = 4096
 
 
-def overlaps(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[str, int, list[tuple[int, int]]]:
-    """Groups of two sides' tokens as text, their number, and all links. Both
-    sides have the same bytes."""
-    groups, links, n = [], [], 0
-    i = j = first_i = first_j = end_a = end_b = 0
-    while i < len(a):
-        links.append((a[i], b[j]))
-        next_a, next_b = end_a + sizes_a[i], end_b + sizes_b[j]
-        if next_a <= next_b:
-            i, end_a = i + 1, next_a
-        if next_b <= next_a:
-            j, end_b = j + 1, next_b
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-            first_i, first_j, n = i, j, n + 1
-    return ";".join(groups), n, links
+def joined(strings: pa.Array, of: np.ndarray, size: int, separator: str) -> pa.Array:
+    """Strings that belong to the same of ``size`` places (ascending), joined."""
+    return pc.binary_join(lists_at(strings, np.searchsorted(of, np.arange(size + 1))), separator)
 
 
 class Aligner:
@@ -75,50 +63,78 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         byte = {symbol: i for i, symbol in enumerate(byte_symbols())}
-        self.bytes_a = [b""] * self.a.get_vocab_size()
+        bytes_a = [b""] * self.a.get_vocab_size()
         for token, i in self.a.get_vocab(with_added_tokens=False).items():
-            self.bytes_a[i] = bytes(byte[c] for c in token)
+            bytes_a[i] = bytes(byte[c] for c in token)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-        self.size_a, self.size_b = len(self.bytes_a), len(self.bytes_b)
-        self.known: dict[str, tuple] = {}
-
-    def of_part(self, part: str, a: list[int], b: list[int]) -> tuple:
-        """Whether both sides give the part back, numbers of tokens and groups,
-        the groups, and the links as numbers led by the second side's id."""
-        text, bytes_a, bytes_b = f" {part}".encode(), [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(bytes_a) != text or b"".join(bytes_b) != text:
-            return False, 0, 0, 0, "", b""
-        groups, n, links = overlaps(a, b, list(map(len, bytes_a)), list(map(len, bytes_b)))
-        return True, len(a), len(b), n, groups, np.array([y * self.size_a + x for x, y in links], np.int64).tobytes()
-
-    def of_parts(self, parts: list[str]) -> list[tuple]:
-        if len(self.known) + len(parts) > MAX_KNOWN:
-            self.known.clear()
-        new = [part for part in parts if part not in self.known]
-        for start in range(0, len(new), 20_000):
-            some = new[start : start + 20_000]
-            a = self.a.encode_batch_fast([f" {part}" for part in some], add_special_tokens=False)
-            b = self.b.encode(some, num_threads=1)
-            self.known.update((part, self.of_part(part, x.ids, y)) for part, x, y in zip(some, a, b))
-        return [self.known[part] for part in parts]
+        bytes_b = [bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.bytes = [pa.array(side, pa.binary()) for side in (bytes_a, bytes_b)]
+        self.sizes = [np.array(list(map(len, side))) for side in (bytes_a, bytes_b)]
+        self.names = pa.array(map(str, range(max(len(bytes_a), len(bytes_b)))))
+        self.size_a, self.size_b = len(bytes_a), len(bytes_b)
+
+    def encode(self, parts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Both sides' ids in order, and the part that each belongs to."""
+        a = [e.ids for e in self.a.encode_batch_fast([f" {part}" for part in parts], add_special_tokens=False)]
+        sides = []
+        for ids in (a, self.b.encode(parts, num_threads=1)):
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            sides.append((np.fromiter(itertools.chain.from_iterable(ids), np.int64, sizes.sum()), np.repeat(np.arange(len(ids)), sizes)))
+        return sides
+
+    def lossless(self, parts: list[str], sides: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Which parts both sides give back byte by byte."""
+        texts = pc.binary_join_element_wise("", pa.array(parts, pa.string()), " ").cast(pa.binary())
+        sizes = pc.binary_length(texts).to_numpy()
+        found = [np.bincount(of, weights=size[ids], minlength=len(parts)) for size, (ids, of) in zip(self.sizes, sides)]
+        same = (found[0] == sizes) & (found[1] == sizes)
+        whole = b"".join(texts.filter(pa.array(same)).to_pylist())
+        ends, sizes = np.cumsum(sizes[same]).tolist(), sizes[same].tolist()
+        alike = np.ones(len(ends), bool)
+        for table, (ids, of) in zip(self.bytes, sides):
+            given = table.take(pa.array(ids[same[of]])).buffers()[2]
+            data = given.to_pybytes() if whole else b""
+            if data[: len(whole)] != whole:
+                alike &= [data[end - n : end] == whole[end - n : end] for end, n in zip(ends, sizes)]
+        same[same] = alike
+        return same
+
+    def of_parts(self, parts: list[str]) -> tuple[np.ndarray, list[np.ndarray], pa.Array, np.ndarray]:
+        """Of each part: whether both sides give it back; its numbers of tokens
+        (both sides), groups and links; its groups. Then all links in order, as
+        numbers led by the second side's id."""
+        n, sides = len(parts), self.encode(parts)
+        same = self.lossless(parts, sides)
+        sides = [(ids[same[of]], of[same[of]]) for ids, of in sides]
+        (a, part_a), (b, part_b) = sides
+        end_a, end_b = (np.cumsum(size[ids]) for size, (ids, _) in zip(self.sizes, sides))
+        # Bytes between two ends next to each other lie in one token of each
+        # side, and in no other such stretch do the two meet.
+        ends = np.concatenate([end_a, end_b])
+        ends.sort(kind="stable")
+        ends = ends[np.flatnonzero(np.diff(ends, prepend=0))]
+        link_a, link_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
+        both = np.intersect1d(end_a, end_b, assume_unique=True)
+        part_group = part_a[np.searchsorted(end_a, both)]
+        texts = [joined(self.names.take(pa.array(ids)), np.searchsorted(both, end), len(both), ",") for ids, end in ((a, end_a), (b, end_b))]
+        groups = joined(pc.binary_join_element_wise(*texts, "|"), part_group, n, ";")
+        counts = [np.bincount(of, minlength=n) for of in (part_a, part_b, part_group, part_a[link_a])]
+        return same, counts, groups, b[link_b] * self.size_a + a[link_a]
 
     def of_texts(self, texts: pa.Array) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray]:
         """Counts and groups of each text; all links, and each one's text."""
         parts, bounds = safe_parts(texts)
         coded = parts.dictionary_encode()
-        ok, n_a, n_b, n_groups, groups, links = zip(*self.of_parts(coded.dictionary.to_pylist()))
+        same, counts, groups, links = self.of_parts(coded.dictionary.to_pylist())
         codes = coded.indices.to_numpy()
-        whole = np.minimum.reduceat(np.array(ok)[codes], bounds[:-1]) & (pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0)
-        sizes = np.array([len(some) // 8 for some in links])
-        sums = [np.add.reduceat(np.array(n)[codes], bounds[:-1]) * whole for n in (n_a, n_b, n_groups, sizes)]
-        joined = pc.binary_join(lists_at(pa.array(groups, pa.string()).take(coded.indices), bounds), ";")
-        described = pc.if_else(pa.array(whole), joined, "")
-        of_parts = lists_at(pa.array(np.frombuffer(b"".join(links), np.int64)), np.append(0, np.cumsum(sizes)))
-        of_text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), sizes[codes])
+        whole = np.minimum.reduceat(same[codes], bounds[:-1]) & (pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0)
+        sums = [np.add.reduceat(n[codes], bounds[:-1]) * whole for n in counts]
+        described = pc.if_else(pa.array(whole), pc.binary_join(lists_at(groups.take(coded.indices), bounds), ";"), "")
+        of_parts = lists_at(pa.array(links), np.append(0, np.cumsum(counts[3])))
+        of_text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(bounds)), counts[3][codes])
         kept = whole[of_text]
-        counts = {name: pa.array(n) for name, n in zip(("n_a", "n_b", "n_groups", "n_links"), sums)}
-        return counts | {"groups": described}, of_parts.take(coded.indices).flatten().to_numpy()[kept], of_text[kept]
+        named = {name: pa.array(n) for name, n in zip(("n_a", "n_b", "n_groups", "n_links"), sums)}
+        return named | {"groups": described}, of_parts.take(coded.indices).flatten().to_numpy()[kept], of_text[kept]
 
 
 @functools.lru_cache(1)
@@ -205,7 +221,7 @@ def link_tokens(docs: DataFrame, bytes_path: str, pieces_path: str, id_column: s
 
         for batch in batches:
             done = 0
-            for texts in portions(batch.column(1), 2 << 20):
+            for texts in portions(batch.column(1), PORTION_BYTES):
                 if held and size + texts.nbytes > BLOCK_BYTES:
                     yield from block(held)
                     number, held, size = number + 1, [], 0
