@@ -32,10 +32,11 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """All lines of ``path`` under ``schema`` plus a ``_bad_line`` column that
     holds the raw text of lines that are not one object (null otherwise)."""
     as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
-    # Inside brackets, a line with anything after its object is no list of one.
-    objects = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), as_text)
+    # With a null after it, a line that is one object makes a list of two; one
+    # with anything after its object, a bracket of its own too, doesn't.
+    objects = F.from_json(F.concat(F.lit("["), "value", F.lit(",null]")), as_text)
     lines = spark.read.text(path).where(F.col("value").rlike(r"\S")).select("value", objects.alias("objects"))
-    good = F.col("value").rlike(r"^\s*\{") & F.coalesce(F.size("objects") == 1, F.lit(False))
+    good = F.col("value").rlike(r"^\s*\{") & F.coalesce(F.size("objects") == 2, F.lit(False))
     lines = lines.select(F.when(good, F.col("objects")[0]).alias("object"), F.when(~good, F.col("value")).alias(BAD_LINE))
     return lines.select(*[typed(F.col("object")[f.name], f.dataType).alias(f.name) for f in schema.fields], BAD_LINE)
 

@@ -5,14 +5,16 @@ one file in a ``batch_id=<n>`` folder. Rating lines carry
 ``line_no, user_ref, venue_ref, rating, submitted_at`` and search lines
 ``request_id, user_ref, zipcode, submitted_at``. Every field is read as
 text under a declared schema (never inferred, so ``07190`` keeps its zero)
-and typed by the checks; lines may end in ``\\r\\r\\n``. The form's own rating
-file has three fields, ``user_ref, venue_ref, rating``, and keeps growing.
+and typed by the checks. Lines end in ``\\r\\r\\n``; line breaks and quotes
+inside a quoted field belong to its text. The form's own rating file has three
+fields, ``user_ref, venue_ref, rating``, and keeps growing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forkcast import schemas
 from forkcast.sources.csv_files import SPACE_OPTIONS
@@ -50,19 +52,30 @@ def _typed_search_lines(df: DataFrame) -> DataFrame:
     )
 
 
-def _reader(spark: SparkSession, schema, folder: str):
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("basePath", folder)
+# How fields are written, so that CSV_OPTIONS read the same text back.
+WRITE_OPTIONS = SPACE_OPTIONS | {"escape": '"'}
+
+DELIVERED_LINE = "value string, batch_id bigint"
+
+
+def _fields(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Delivered lines split into the text fields of ``schema``."""
+    in_line = T.StructType([f for f in schema.fields if f.name != "batch_id"])
+    fields = F.from_csv("value", ", ".join(f"{f.name} string" for f in in_line), CSV_OPTIONS)
+    return lines.select("batch_id", fields.alias("fields")).select("fields.*", "batch_id")
+
+
+def _lines(reader, folder: str):
+    return reader.schema(DELIVERED_LINE).option("lineSep", FORM_LINE_END).option("basePath", folder)
 
 
 def read_rating_files(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
     """Rating lines of every file under ``folder`` (or of ``files`` in it)."""
-    raw = _reader(spark, schemas.RATING_FILE, folder).csv(files or folder)
-    return _typed_rating_lines(raw)
+    return _typed_rating_lines(_fields(_lines(spark.read, folder).text(files or folder), schemas.RATING_FILE))
 
 
 def read_search_files(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
-    raw = _reader(spark, schemas.SEARCH_FILE, folder).csv(files or folder)
-    return _typed_search_lines(raw)
+    return _typed_search_lines(_fields(_lines(spark.read, folder).text(files or folder), schemas.SEARCH_FILE))
 
 
 def read_form_file(spark: SparkSession, path: str) -> DataFrame:
@@ -93,17 +106,17 @@ def form_fields(lines: DataFrame) -> DataFrame:
 
 
 def stream_rating_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.RATING_FILE).options(**CSV_OPTIONS)
+    reader = _lines(spark.readStream, folder)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _typed_rating_lines(reader.csv(folder))
+    return _typed_rating_lines(_fields(reader.text(folder), schemas.RATING_FILE))
 
 
 def stream_search_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.SEARCH_FILE).options(**CSV_OPTIONS)
+    reader = _lines(spark.readStream, folder)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _typed_search_lines(reader.csv(folder))
+    return _typed_search_lines(_fields(reader.text(folder), schemas.SEARCH_FILE))
 
 
 def rating_line_text(lines: DataFrame) -> DataFrame:
@@ -116,7 +129,7 @@ def rating_line_text(lines: DataFrame) -> DataFrame:
         "rating",
         F.date_format("submitted_at", TIME_FORMAT).alias("submitted_at"),
     )
-    return lines.select("batch_id", "line_no", F.to_csv(fields, SPACE_OPTIONS).alias("value"))
+    return lines.select("batch_id", "line_no", F.to_csv(fields, WRITE_OPTIONS).alias("value"))
 
 
 def search_line_text(searches: DataFrame) -> DataFrame:
@@ -126,35 +139,34 @@ def search_line_text(searches: DataFrame) -> DataFrame:
         "zipcode",
         F.date_format("submitted_at", TIME_FORMAT).alias("submitted_at"),
     )
-    return searches.select("batch_id", "request_id", F.to_csv(fields, SPACE_OPTIONS).alias("value"))
+    return searches.select("batch_id", "request_id", F.to_csv(fields, WRITE_OPTIONS).alias("value"))
 
 
-def deliver(lines: DataFrame, folder: str, order, crlf: bool = False) -> None:
+def deliver(lines: DataFrame, folder: str, order) -> None:
     """Append delivery files under ``folder``: one file per ``batch_id``
     (in ``batch_id=<n>/``), lines in ``order``. ``lines`` holds
     ``batch_id``, the ordering columns and the formatted ``value``. This is
     the submission form's sink: new batches become new files, so file
     streams pick them up and nothing already delivered is rewritten."""
-    if crlf:
-        lines = lines.withColumn("value", F.concat("value", F.lit("\r\r")))
     (
         lines.repartition("batch_id")
         .sortWithinPartitions("batch_id", *order)
         .select("batch_id", "value")
         .write.mode("append")
         .partitionBy("batch_id")
+        .option("lineSep", FORM_LINE_END)
         .text(folder)
     )
 
 
-def deliver_ratings(ratings: DataFrame, folder: str, crlf: bool = True) -> None:
+def deliver_ratings(ratings: DataFrame, folder: str) -> None:
     """Deliver rating submissions (batch_id, line_no, user_ref, venue_ref,
     rating, submitted_at) as per-batch files; a line delivered twice is
     written twice."""
-    deliver(rating_line_text(ratings), folder, ["line_no"], crlf)
+    deliver(rating_line_text(ratings), folder, ["line_no"])
 
 
-def deliver_searches(searches: DataFrame, folder: str, crlf: bool = False) -> None:
+def deliver_searches(searches: DataFrame, folder: str) -> None:
     """Deliver search submissions (request_id, user_ref, zipcode, batch_id,
     submitted_at) as per-batch files."""
-    deliver(search_line_text(searches), folder, ["request_id"], crlf)
+    deliver(search_line_text(searches), folder, ["request_id"])

@@ -246,3 +246,29 @@ def test_form_file_that_grows(spark, tmp_path):
     assert run(f'\r\n"12\n",8,5{end},8,5{end}7,8,5{end}') == second
     rejected = submission_tables.quarantine_table(spark, table).collect()
     assert sorted((r.line, r.reason) for r in rejected) == [('"12\n",8,5', "bad_user"), (",8,5", "bad_user")]
+
+
+def test_only_single_objects_are_json_lines(spark):
+    # Made-up lines; all but the first and last hold more or less than one object.
+    lines = ['{"business_id":"a"}', '{"business_id":"f"}]', '{"business_id":"g"}] trailing', '{"business_id":"h"},{}', '{"business_id":"i"} {}', "[]", "null", ' {"business_id":"b"} ']
+    path = _folder() + "/lines"
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(path)
+    assert sorted(r.business_id for r in json_lines.read_venue_json(spark, path).collect()) == ["a", "b"]
+    assert json_lines.read_json_lines(spark, path, schemas.RAW_VENUE).where("_bad_line is not null").count() == 6
+
+
+def test_delivered_texts_come_back_unchanged(spark):
+    """Line breaks, quotes, commas and spaces typed into the forms (made up)."""
+    at = datetime.datetime(2020, 1, 1)
+    odd = ["4\n", '8"9', 'a "b", c', " 4 ", "", "4\r\n", "\\", '\\"', "4"]
+    root = _folder()
+    _rating_files(spark, root + "/ratings", [(1, i, "7", f"8{text}", text, at) for i, text in enumerate(odd)])
+    read = submission_files.read_rating_files(spark, root + "/ratings").collect()
+    assert {r.line_no: (r.venue_ref, r.rating, r.submitted_at) for r in read} == {i: (f"8{text}", text, at) for i, text in enumerate(odd)}
+    ratings = pipeline.ingest_ratings(spark, root + "/ratings", root + "/table").collect()
+    assert sorted((r.item, r.rating) for r in ratings) == [(84, 4.0)]  # of "4 " only the trimmed text is a number
+    assert submission_tables.quarantine_table(spark, root + "/table").count() == len(odd) - 1
+    searches = spark.createDataFrame([(i, "7", text, 1, at) for i, text in enumerate(odd)], schemas.SEARCH_LOG)
+    submission_files.deliver_searches(searches, root + "/searches")
+    found = pipeline.ingest_searches(spark, root + "/searches", root + "/requests").collect()
+    assert {r.request_id: (r.zipcode, r.submitted_at) for r in found} == {i: (text.strip(" "), at) for i, text in enumerate(odd) if text}
