@@ -5,9 +5,9 @@ merges in a priority queue ordered by merge rank; entries whose symbols have
 changed since are skipped. Decoding joins the vocabulary's strings.
 
 The file is the JSON form of the ``tokenizers`` library for a lower-casing
-vocabulary with word ends, and ids equal that library's, but for characters
-that only the later of the two's Unicode tables knows as letters. Null and empty
-texts have no ids; their decoded text is empty. Texts of any length are
+vocabulary with word ends, and ids equal that library's. Characters newer than
+Python's Unicode table are normalised and split by the library itself, as its
+own table may be of another age. Null and empty texts have no ids; their decoded text is empty. Texts of any length are
 encoded whole, word by word.
 """
 
@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
+from tokenizers import Tokenizer
 
 from forkcast.llm.words import WordCodes, arrow_function, lists_at, portions
 
@@ -41,6 +42,7 @@ class Codec:
     """A vocabulary and its merge ranks, with encoding and decoding."""
 
     def __init__(self, spec: str):
+        self.library = Tokenizer.from_str(spec)
         spec = json.loads(spec)
         model = spec["model"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -51,6 +53,7 @@ class Codec:
         self.pieces = regex.compile(steps[0]["pattern"]["Regex"])
         self.around_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.symbols = byte_symbols()
+        self.bytes = {symbol: byte for byte, symbol in enumerate(self.symbols)}
         strings = [""] * (1 + max([*self.vocabulary.values(), *self.special.values()]))
         for string, i in [*self.vocabulary.items(), *self.special.items()]:
             strings[i] = string + " "
@@ -90,13 +93,19 @@ class Codec:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            part = unicodedata.normalize("NFC", part)
-            # a capital sigma has the same lower case wherever it stands
-            part = part.replace("Σ", "σ").lower()
-            for piece in self.pieces.findall(part):
+            for piece in self.split(part):
                 ids += self.merged(piece)
         return ids
 
+    def split(self, part: str) -> list[str]:
+        """The pieces of a normalised word, within which symbols merge."""
+        if not part.isascii() and any(unicodedata.category(c) == "Cn" for c in part):
+            split = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+            return [bytes(self.bytes[c] for c in piece).decode() for piece, _ in split]
+        part = unicodedata.normalize("NFC", part)
+        # a capital sigma has the same lower case wherever it stands
+        return self.pieces.findall(part.replace("Σ", "σ").lower())
+
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
         return (array.array("i", self.encode_word(word)).tobytes() for word in words)
 

@@ -100,3 +100,12 @@ def test_step_groups_hold_equal_totals():
 
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id string, text string"), WORD_BPE, closing_id=1).count() == 0
+
+
+def test_every_character_is_encoded_as_by_the_library():
+    """Newer ones too, which Python and the library may know differently."""
+    library, codec = Tokenizer.from_file(WORD_BPE), bpe.codec(bpe.read_spec(WORD_BPE))
+    characters = [chr(i) for i in range(0x80, 0x32000) if not 0xD800 <= i < 0xE000]
+    words = [f"a{c}b{c}{c}1{c}" for c in characters]
+    for word, coded in zip(words, library.encode_batch(words, add_special_tokens=False)):
+        assert codec.encode_word(word) == coded.ids, hex(ord(word[1]))
