@@ -71,20 +71,24 @@ def byte_contexts(words: pa.Array, tokens: np.ndarray) -> Iterator[tuple[np.ndar
 def count_contexts(words: pa.Array, tokens: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different numbers of :func:`byte_contexts`, sorted, and how often
     each occurs in tokens to learn from."""
-    pair, n, done = np.zeros(0, np.int64), np.zeros(0, np.int64), 1
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        pair, n = map(np.concatenate, zip(*parts))
+        order = np.argsort(pair, kind="stable")  # of sorted runs: a merge
+        pair, n = pair[order], n[order]
+        first = np.flatnonzero(np.diff(pair, prepend=-1))
+        return pair[first], np.add.reduceat(n, first)
+
+    runs, done = [], 1
     for key, starts in byte_contexts(words, tokens):
         key <<= 1
         key |= np.repeat(learn[done : done + len(starts)], np.diff(np.append(starts, len(key))))
         done += len(starts)
         key.sort()
         first = np.flatnonzero(np.diff(key, prepend=-1))
-        n = np.concatenate([n, np.diff(np.append(first, len(key))) * (key[first] & 1)])
-        pair = np.concatenate([pair, key[first] >> 1])
-        order = np.argsort(pair, kind="stable")  # two sorted runs: a merge
-        pair, n = pair[order], n[order]
-        first = np.flatnonzero(np.diff(pair, prepend=-1))
-        pair, n = pair[first], np.add.reduceat(n, first)
-    return pair, n
+        runs.append(merged([(key[first] >> 1, np.diff(np.append(first, len(key))) * (key[first] & 1))]))
+        while len(runs) > 1 and len(runs[-2][0]) < 2 * len(runs[-1][0]):
+            runs[-2:] = [merged(runs[-2:])]
+    return merged(runs)
 
 
 def pack_codes(codes: np.ndarray) -> bytes:
@@ -239,10 +243,16 @@ def whole_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarra
         release_memory()
 
 
+TREE = "pair long, n long, place long, zeros double, ones double, mixed double"
+
+
 def subtree_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per choice at the subtrees' roots, from rows ``pair, n``."""
+    """The rows ``pair, n`` as they come, and a row per choice at the subtrees' roots."""
+    names = [part.split()[0] for part in TREE.split(", ")]
     for pair, n in whole_subtrees(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in grow(pair, n)[2]], ["place", "zeros", "ones", "mixed"])
+        roots = grow(pair, n)[2]
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n), pa.nulls(len(pair), pa.int64()), *(pa.nulls(len(pair), pa.float64()) for _ in range(3))], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(roots[0]), pa.int64()), pa.nulls(len(roots[0]), pa.int64()), *map(pa.array, roots)], names)
 
 
 def middle_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,8 +297,8 @@ def code_lengths(pairs: DataFrame) -> DataFrame:
     def by_subtree(rows: DataFrame) -> DataFrame:
         return rows.repartition(context_of(F.col("pair"))).sortWithinPartitions(context_of(F.col("pair")))
 
-    pairs = stored(pairs.sortWithinPartitions("pair"), "pairs")  # sorted, they take less room
-    roots = stored(by_subtree(pairs).mapInArrow(subtree_roots, "place long, zeros double, ones double, mixed double"), "roots")
+    tree = stored(by_subtree(pairs).mapInArrow(subtree_roots, TREE), "tree")
+    pairs, roots = tree.where("pair is not null").select("pair", "n"), tree.where("place is not null").drop("pair", "n")
     joined = roots.groupBy(low_bytes("place", CUT).alias("place")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
     middle = stored(joined.mapInArrow(middle_nodes, "place long, zeros double, ones double, mixed double, weight double, one double"), "middle")
     # The two top levels: at most 65,280 rows.
