@@ -35,6 +35,7 @@ from forkcast.session import run_folder, ship_package
 DEPTH = 5
 BLOCK_BYTES = 28 << 20
 END = "\n"
+HALF = 1 << 24
 WORDS_AT_ONCE = 250_000
 
 
@@ -323,6 +324,17 @@ def code_lengths(pairs: DataFrame) -> DataFrame:
     return by_subtree(rows).mapInArrow(subtree_lengths, "pair long, log_p float")
 
 
+def looked_up(key: np.ndarray, value: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key. Some are sorted at a time, each with its
+    place in the low bits, since neighbours are found much faster."""
+    found, places = np.empty(len(wanted)), np.arange(1 << 15)
+    for start in range(0, len(wanted), len(places)):
+        some = wanted[start : start + len(places)] << 15 | places[: len(wanted) - start]
+        some.sort()
+        found[start + (some & len(places) - 1)] = value[np.searchsorted(key, some >> 15)]
+    return found
+
+
 def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score all texts with a model of those for which ``learn`` is true.
 
@@ -344,9 +356,12 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
     model = code_lengths(pairs.groupBy("pair").agg(F.sum("n").alias("n")))
     # Most words occur in one block only, whose own count is then the total:
     # only the others are looked up.
-    # Words have keys below zero, contexts their own numbers.
-    values = words.join(vocabulary.where("blocks > 1"), "word").where("total != n").select(F.col("block").alias("of"), (-1 - F.col("slot").cast("long")).alias("key"), "total", F.lit(None).cast("float").alias("log_p"))
-    values = values.union(pairs.select("block", "pair").join(model, "pair").select("block", "pair", F.lit(None).cast("long"), "log_p"))
+    # Words have keys below zero, contexts their own numbers. A word's total
+    # comes in two halves, each exact in single precision.
+    halves = F.explode(F.array(*[F.struct(F.lit(i).alias("half"), half.cast("float").alias("value")) for i, half in enumerate((F.col("total") % HALF, F.floor(F.col("total") / HALF)))]))
+    totals = words.join(vocabulary.where("blocks > 1"), "word").where("total != n").select("block", "slot", halves.alias("h"))
+    values = totals.select(F.col("block").alias("of"), (-1 - 2 * F.col("slot").cast("long") - F.col("h.half")).alias("key"), "h.value")
+    values = values.union(pairs.select("block", "pair").join(model, "pair").select("block", "pair", "log_p"))
 
     def scored(block: pa.Table, values: pa.Table) -> pa.Table:
         texts = scored_texts(block, values)
@@ -358,10 +373,12 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
         words, n_words = words.values, n_words.values.to_numpy()
         tokens, begins = running_text(unpack_codes(codes.as_py(), int(n_words.sum())), n_words)
         total = counts.values.to_numpy().astype(float)
-        of_words = values.filter(pc.less(values.column("key"), 0))
-        total[-1 - of_words.column("key").to_numpy()] = of_words.column("total").to_numpy()
-        key, value = values.column("key").to_numpy(), values.column("log_p").to_numpy()
-        order = np.argsort(key)[len(of_words) :]
+        key, value = values.column("key").to_numpy(), values.column("value").to_numpy()
+        of_words = key < 0
+        slot, half = np.divmod(-1 - key[of_words], 2)
+        total[slot] = 0
+        np.add.at(total, slot, value[of_words].astype(float) * np.where(half, HALF, 1))
+        order = np.argsort(key)[len(slot) :]
         key, value = key[order], value[order].astype(float)
         base = np.log10((total + 0.5) / (tokens_learned + 0.5 * (distinct + 1)))
         # Summed text by text as the contexts come, so nothing else is as long as the block.
@@ -373,7 +390,7 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
             cuts = begins[text + 1 : np.searchsorted(begins, done + len(starts))]
             cuts = np.append(done, cuts) - done
             these = slice(text, text + len(cuts))
-            model_score[these] += np.add.reduceat(value[np.searchsorted(key, found)], starts[cuts])
+            model_score[these] += np.add.reduceat(looked_up(key, value, found), starts[cuts])
             n_bytes[these] += np.diff(np.append(starts[cuts], len(found)))
             base_score[these] += np.add.reduceat(base[part], cuts)
             n_known[these] += np.add.reduceat((total > 0)[part], cuts, dtype=float)
