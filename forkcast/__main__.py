@@ -5,13 +5,14 @@
     python -m forkcast curate --reviewers R --venues V --reviews W --out OUT
     python -m forkcast ingest-ratings --files RATINGS --table TABLE
     python -m forkcast ingest-searches --files SEARCHES --table TABLE
-    python -m forkcast query NAME --tables TABLES --out OUT [--model MODEL] [--reviews REVIEWS] [--zip ZIP]
+    python -m forkcast query NAME --tables TABLES --out OUT [--model MODEL] [--reviews REVIEWS] [--zip ZIP] [--blocks N]
 
 ``query`` runs one table query (for example ``top_rated_all_zips``) over a
 folder of Parquet input tables and writes its result as Parquet. Queries that
 serve the rating model take ``--model``, the folder of a saved model; queries
 of one postal code take ``--zip`` and ``--reviews``, a curated review table
-stored by postal code. The
+stored by postal code. ``--blocks``, also of ``refresh``, is the number of tasks
+that train the rating model together; raise it for larger clusters. The
 session comes from ``spark-submit``/the environment; shared scratch space is
 the cluster's ``spark.checkpoint.dir``.
 """
@@ -21,7 +22,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from forkcast.plans import curation, lists, model, pipeline, reports, serving, storage, submissions
+from forkcast.operators.training import BLOCKS
+from forkcast.plans import curation, lists, model, outcomes, pipeline, reports, serving, storage, submissions
 from forkcast.session import build_session
 
 TABLE_QUERIES = {
@@ -32,7 +34,7 @@ TABLE_QUERIES = {
         (lists, ("top_rated_in_zip", "cuisine_ratings_in_zip", "best_cuisine_in_zip", "best_cuisine_top_restaurants",
                  "restaurant_avg_stars", "first_search", "top_rated_per_search", "top_rated_all_zips",
                  "cuisine_ratings_all_zips", "best_cuisine_per_zip", "best_cuisine_lists_per_search",
-                 "approx_distinct_by_cuisine", "restaurant_keywords")),
+                 "approx_distinct_by_cuisine", "restaurant_keywords", "friend_favourites", "fill_short_zip_lists")),
         (submissions, ("validate_rating_submissions", "training_ratings", "submission_rejects_by_reason",
                        "daily_submission_counts", "late_submission_report", "submission_key_check",
                        "reviewer_rating_profile", "search_rejects_by_reason")),
@@ -40,6 +42,7 @@ TABLE_QUERIES = {
                  "recommend_in_search_zip", "recommend_all_reviewers", "train_and_evaluate_model",
                  "als_recommendations", "als_holdout_error", "model_save_load", "serve_trained_model",
                  "similar_restaurants", "recommend_new_raters", "recommendation_hit_rate", "tune_rating_model")),
+        (outcomes, ("ratings_after_search", "retraining_gain")),
         (serving, ("serve_search_lists",)),
         (reports, ("map_points", "map_viewport", "rating_color_scale", "report_measures", "report_city_filter",
                    "recommendation_map_report", "recommendations_csv_roundtrip", "profit_ratio", "product_groups",
@@ -51,7 +54,7 @@ TABLE_QUERIES = {
 }
 
 
-QUERY_OPTIONS = {"model": "model_path", "reviews": "reviews_path", "zip": "zip_code"}
+QUERY_OPTIONS = {"model": "model_path", "reviews": "reviews_path", "zip": "zip_code", "blocks": "blocks"}
 
 
 def _raw(args) -> pipeline.RawFiles:
@@ -67,6 +70,8 @@ def main(argv=None) -> None:
             p.add_argument(f"--{flag}", required=True)
         p.add_argument("--ratings", required=name == "refresh")
         p.add_argument("--searches", required=name == "refresh")
+        if name == "refresh":
+            p.add_argument("--blocks", type=int, default=BLOCKS)
     for name in ("ingest-ratings", "ingest-searches"):
         p = sub.add_parser(name)
         p.add_argument("--files", required=True)
@@ -76,7 +81,7 @@ def main(argv=None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     for flag, option in QUERY_OPTIONS.items():
-        p.add_argument(f"--{flag}", dest=option)
+        p.add_argument(f"--{flag}", dest=option, type=int if flag == "blocks" else str)
     args = parser.parse_args(argv)
     if args.command == "query":
         options = {name: getattr(args, name) for name in QUERY_OPTIONS.values() if getattr(args, name) is not None}
@@ -86,7 +91,7 @@ def main(argv=None) -> None:
 
     spark = build_session(f"forkcast-{args.command}")
     if args.command == "refresh":
-        pipeline.full_refresh(spark, _raw(args), args.out).show(truncate=False)
+        pipeline.full_refresh(spark, _raw(args), args.out, args.blocks).show(truncate=False)
     elif args.command == "curate":
         pipeline.curate(spark, _raw(args), args.out, text_handoff=True)
     elif args.command == "ingest-ratings":

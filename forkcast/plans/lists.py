@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.operators import keywords
+from forkcast.operators import curation, friends, keywords, nearest
 from forkcast.operators import rankings as rk
 from forkcast.operators import submissions as subs
 from forkcast.operators.sizing import broadcast_if_small
 from forkcast.plans import sql_text
 from forkcast.plans.inputs import curated
 from forkcast.plans.storage import read_by_zip
+from forkcast.session import store
 from forkcast.sources.tables import read_table
 
 DEFAULT_ZIP = "89158"
@@ -106,14 +107,11 @@ def first_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _searched_zip_lists(searches: DataFrame, lists: DataFrame, zip_col: str = "postal_code") -> DataFrame:
     """Attach per-zip lists to every request of that zip.
 
-    The lists hold at most ten rows per postal code, so they are the small
-    side. They are derived from the whole review table, so instead of
-    counting them up front (which would compute them twice) the join is left
-    to adaptive execution, which broadcasts them once their measured size is
-    under the broadcast threshold; requests (many, and skewed to a hot zip)
-    then need no shuffle by zip.
+    The lists hold at most ten rows per postal code. They are stored first:
+    adaptive execution then broadcasts them while their measured size allows,
+    and beyond that can split the requests of a hot postal code over tasks.
     """
-    return searches.join(lists.withColumnRenamed(zip_col, "zipcode"), "zipcode", "inner")
+    return searches.join(store(lists.withColumnRenamed(zip_col, "zipcode"), "zip-lists"), "zipcode", "inner")
 
 
 def top_rated_per_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,6 +164,36 @@ def restaurant_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumnRenamed("n_texts", "n_reviews")
 
 
+def friend_favourites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every reviewer, the ten restaurants new to them that most of their
+    friends like."""
+    reviewers = read_table(spark, tables_dir, "reviewers")
+    reviewed = curation.clean_reviews(read_table(spark, tables_dir, "reviews"))
+    found = friends.favourites(reviewers, curated(spark, tables_dir).master, reviewed, rk.LIST_LENGTH)
+    return found.select("user_id", F.col("rank").cast("int").alias("rank"), "business_id", "n_friends", "avg_rating")
+
+
+def fill_short_zip_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest popular restaurants from elsewhere, for searches whose
+    postal code has fewer than ten of its own.
+
+    Ranks go on where the code's own list ends. Distances are measured from the
+    mean position of the code's restaurants; a code without any gets no rows."""
+    c = curated(spark, tables_dir)
+    searches = subs.valid_searches(read_table(spark, tables_dir, "search_log")).select("request_id", "zipcode")
+    own = rk.top_rated(c.master.where("postal_code is not null"), ("postal_code",)).groupBy("postal_code").agg(F.max("rank").alias("listed"))
+    located = c.restaurants.where(nearest.has_place())
+    centres = located.groupBy("postal_code").agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
+    centres = centres.join(own, "postal_code", "left").withColumnRenamed("postal_code", "centre").fillna(0, ["listed"])
+    centres = centres.join(searches.select(F.col("zipcode").alias("centre")).distinct(), "centre", "left_semi")
+    centres = store(centres.withColumn("wanted", rk.LIST_LENGTH - F.col("listed")), "zip-centres")
+    popular = located.where(F.col("review_count") >= rk.POPULAR_MIN_REVIEWS)
+    places = popular.select(F.col("business_id").alias("place"), F.col("postal_code").alias("home"), "latitude", "longitude")
+    near = nearest.nearest_places(centres, places).join(centres.select("centre", "listed"), "centre")
+    rows = near.select("centre", (F.col("listed") + F.col("rank")).cast("int").alias("rank"), F.col("place").alias("business_id"), "distance_m")
+    return _searched_zip_lists(searches, rows, "centre").select("request_id", "rank", "business_id", "distance_m")
+
+
 # Result SQL (DuckDB dialect): each query's result stated over the input tables, run by the tests.
 _ZIP = DEFAULT_ZIP
 
@@ -314,3 +342,42 @@ SELECT business_id,
 FROM (SELECT *, round(n_reviews * ln((SELECT count(*) FROM texts)::DOUBLE / d), 6) AS score FROM counts JOIN spread USING (word))
 QUALIFY rank <= 10
 """
+
+FRIEND_FAVOURITES_SQL = f"""
+WITH {sql_text.CURATED_CTES},
+pairs AS (
+  SELECT DISTINCT user_id, trim(unnest(string_split(friends, ',')), ' ') AS friend FROM reviewers
+),
+liked AS (SELECT user_id AS friend, business_id FROM master GROUP BY ALL HAVING avg(review_stars) >= 4),
+means AS (SELECT business_id, avg(review_stars) AS avg_rating FROM master GROUP BY business_id),
+counts AS (
+  SELECT p.user_id, l.business_id, count(*) AS n_friends
+  FROM pairs p JOIN liked l USING (friend) WHERE friend NOT IN ('', 'None') AND friend <> p.user_id GROUP BY ALL
+)
+SELECT user_id,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_friends DESC, avg_rating DESC, business_id) AS INTEGER) AS rank,
+       business_id, n_friends, avg_rating
+FROM (SELECT * FROM counts ANTI JOIN clean_reviews USING (user_id, business_id)) JOIN means USING (business_id)
+QUALIFY rank <= 10
+"""
+
+FILL_SHORT_ZIP_LISTS_SQL = f"""
+WITH {sql_text.CURATED_CTES}, {sql_text.VALID_SEARCHES_CTE},
+own AS (SELECT postal_code, max(rank) AS k FROM ({TOP_RATED_ALL_ZIPS_SQL}) GROUP BY postal_code),
+located AS (SELECT * FROM restaurants WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+centres AS (
+  SELECT postal_code, coalesce(any_value(k), 0) AS k, radians(avg(latitude)) AS lat, radians(avg(longitude)) AS lon
+  FROM located LEFT JOIN own USING (postal_code) WHERE postal_code IN (SELECT zipcode FROM valid_searches) GROUP BY postal_code
+),
+away AS (
+  SELECT c.postal_code, c.k, p.business_id,
+         CAST(round(2 * 6378137 * asin(sqrt(pow(sin((radians(latitude) - lat) / 2), 2)
+           + cos(lat) * cos(radians(latitude)) * pow(sin((radians(longitude) - lon) / 2), 2)))) AS BIGINT) AS distance_m
+  FROM centres c JOIN located p ON p.postal_code IS DISTINCT FROM c.postal_code AND p.review_count >= 10
+),
+filled AS (
+  SELECT *, CAST(k + row_number() OVER (PARTITION BY postal_code ORDER BY distance_m, business_id) AS INTEGER) AS rank
+  FROM away QUALIFY rank <= 10
+)
+SELECT s.request_id, f.rank, f.business_id, f.distance_m FROM valid_searches s JOIN filled f ON f.postal_code = s.zipcode
+"""

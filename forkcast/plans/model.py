@@ -68,6 +68,13 @@ def _with_restaurants(top: DataFrame, restaurants: DataFrame, columns) -> DataFr
     return top.join(broadcast_if_small(rest), "item", "inner")
 
 
+def top_restaurants(spark: SparkSession, tables_dir: str, users: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``user, item, rank``: the restaurants among the ten best-scoring venues of
+    every user of ``users.user`` that the model knows."""
+    keys = _restaurants(spark, tables_dir).select(F.col("restaurant_id_hash").alias("item"))
+    return _top_n_for(users, _serving_model(spark, tables_dir, model_path)).join(broadcast_if_small(keys), "item", "left_semi").select("user", "item", "rank")
+
+
 def recommend_per_search(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Personal recommendations for every valid search request in one pass.
 
@@ -162,30 +169,39 @@ def recommend_all_reviewers(spark: SparkSession, tables_dir: str, model_path: st
     return detailed.select("user", "rank", F.col("item").alias("restaurant_id_hash"), "business_id", "score")
 
 
-def train_and_evaluate_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_and_evaluate_model(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, blocks: int = training.BLOCKS
+) -> DataFrame:
     """The training job: fit ALS on all training ratings, report training
-    error and save the model (Spark ML format and factor tables)."""
+    error and save the model (Spark ML format and factor tables). ``blocks`` is
+    the number of tasks that share a half-iteration."""
     out_dir = out_dir or run_folder(spark, "model")
-    model, summary = training.train_and_evaluate(training_ratings(spark, tables_dir))
-    _save_model(model, out_dir)
+    model, summary = training.train_and_evaluate(training_ratings(spark, tables_dir), blocks=blocks)
+    _save_model(model, out_dir, blocks)
     return summary
 
 
-def _save_model(model: ALSModel, out_dir: str) -> None:
+def _save_model(model: ALSModel, out_dir: str, blocks: int = training.BLOCKS) -> None:
+    """Save the model with its rank and block count, which a later training
+    needs to arrive at the same factors."""
     model.write().save(f"{out_dir}/als")
     model_store.FactorModel(*training.model_factors(model)).save(f"{out_dir}/factors")
+    settings = model.userFactors.sparkSession.createDataFrame([(model.rank, blocks)], "rank int, blocks int")
+    settings.write.parquet(f"{out_dir}/settings")
 
 
-def als_holdout_error(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
+def als_holdout_error(
+    spark: SparkSession, tables_dir: str, test_share: float = 0.2, blocks: int = training.BLOCKS
+) -> DataFrame:
     """Held-out accuracy of the rating model: fit on 80% of the training
     ratings (chosen by row hash) and report RMSE/MAE on the other 20%."""
-    return training.holdout_error(training_ratings(spark, tables_dir), test_share)
+    return training.holdout_error(training_ratings(spark, tables_dir), test_share, blocks=blocks)
 
 
-def als_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def als_recommendations(spark: SparkSession, tables_dir: str, blocks: int = training.BLOCKS) -> DataFrame:
     """Top ten venues per valid searching user from a freshly trained model."""
     ratings = training_ratings(spark, tables_dir)
-    model = training.fit(ratings)
+    model = training.fit(ratings, blocks=blocks)
     searches = subs.valid_searches(read_table(spark, tables_dir, "search_log"), require_zip=False)
     return training.recommend_for_users(model, searches.select("user"), LIST_LENGTH)
 

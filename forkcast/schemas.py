@@ -55,6 +55,9 @@ RAW_REVIEWER = _struct(
     *[(c, L) for c in COMPLIMENT_COUNTERS],
 )
 
+# Delivered profiles are parsed without the lists of friends, which only the table is read for.
+REVIEWER_TABLE = _struct(*[(f.name, f.dataType) for f in RAW_REVIEWER.fields], ("friends", S))
+
 RAW_REVIEW = _struct(
     ("review_id", S),
     ("user_id", S),
@@ -204,7 +207,7 @@ ZIP_PLACE = _struct(("postal_code", S), ("city", S), ("state", S))
 # Parquet input tables by name.
 TABLES = {
     "venues": RAW_VENUE,
-    "reviewers": RAW_REVIEWER,
+    "reviewers": REVIEWER_TABLE,
     "reviews": RAW_REVIEW,
     "rating_log": RATING_LOG,
     "search_log": SEARCH_LOG,
