@@ -15,7 +15,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Alternates two steps until nothing changes: each node hands its larger
     neighbours, then its smaller ones, to the smallest node it knows. Both
     are a minimum per node and a join back, so no neighbourhood is gathered
-    in one place. Every step is written to the shared folder."""
+    in one place. Every step is written to the shared folder, the minima too:
+    the join back can then split a node with very many neighbours."""
     spark, folder = links.sparkSession, run_folder(links.sparkSession, "components")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -30,9 +31,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while (now := state(edges)) != before:
         before, turn = now, turn + 1
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), f"{turn}-least")
+        larger = stored(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), f"{turn}-larger")
+        least = stored(larger.groupBy("u").agg(F.min("v").alias("m")), f"{turn}-least-of-larger")
         smaller = larger.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
         edges = stored(smaller.union(least.select("u", F.col("m").alias("v"))).distinct(), str(turn))
     roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.session import run_folder
+from forkcast.session import run_folder, store
 
 # 64 bits a word; about 100 MB when broadcast.
 MAX_FILTER_WORDS = 1 << 21
@@ -77,8 +77,10 @@ class CopyIndex:
         return maybe_repeated(rows, self.marked, self.words)
 
     def groups(self) -> DataFrame:
-        """``digest, keep_id, group_size`` of all texts that may repeat."""
-        return self.test(self.digests).where("repeated").groupBy("digest").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        """``digest, keep_id, group_size`` of all texts that may repeat. Stored,
+        so that a join can split the rows of a text with very many copies."""
+        groups = self.test(self.digests).where("repeated").groupBy("digest").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        return store(groups, "copy-groups")
 
 
 def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -98,5 +100,8 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     index = CopyIndex(docs, id_column, text_column)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), text_digest(F.col(text_column)).alias("digest"))
     tested = index.test(rows)
-    stay = tested.where("repeated").join(index.groups(), "digest").where("id <=> keep_id").dropDuplicates(["digest"])
+    # Joined by id as well: the copies of one text spread over the tasks, and
+    # only rows that repeat an id and a text meet again.
+    keep = index.groups().select(F.col("digest").alias("keep_digest"), "keep_id")
+    stay = tested.where("repeated").join(keep, F.expr("digest = keep_digest and id <=> keep_id")).dropDuplicates(["digest"])
     return tested.where("not repeated").select("row.*").union(stay.select("row.*"))

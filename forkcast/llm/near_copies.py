@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from forkcast.llm.components import connected_components
 from forkcast.llm.words import arrow_function, portions, split_words
-from forkcast.session import run_folder, ship_package
+from forkcast.session import run_folder, ship_package, store
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -161,8 +161,10 @@ def first_of_components(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     distinct = prints.groupBy("fp").agg(F.min(row).alias("first"))
     keyed = variants(distinct).select("key", "fp").repartition("key").sortWithinPartitions("key")
     roots = connected_components(keyed.mapInArrow(links_of_variants(max_bits), "a long, b long"))
-    rooted = distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    return rooted.select("fp", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root").select("fp", "first")
+    rooted = store(distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root")), "rooted")
+    # Stored, so that the join can split a component of very many fingerprints.
+    firsts = store(rooted.groupBy("root").agg(F.min("first").alias("first")), "component-firsts")
+    return rooted.select("fp", "root").join(firsts, "root").select("fp", "first")
 
 
 def find_near_copies(

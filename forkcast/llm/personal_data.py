@@ -184,11 +184,11 @@ def find(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     scanned = spark.read.parquet(folder)
     rows = scanned.where(F.size("mentions") > 0).select("id", "mark", F.explode("mentions").alias("m")).select("id", "mark", "m.*")
     new = rows.where("kind < 0").drop("kind").join(reliable_patterns(rows.select("kind", "instance", "pattern")), "pattern")
-    new = new.groupBy("id", "mark").agg(F.collect_set(F.struct("kind", "start", "end")).alias("new"))
-    # one finding per place, should two patterns disagree about its kind
-    first = F.filter(F.array_sort("new"), lambda x, i: ~F.exists(F.slice(F.array_sort("new"), 1, i), lambda y: y["start"] == x["start"]))
+    # one finding per place, should patterns disagree about its kind
+    new = new.groupBy("id", "mark", "start").agg(F.min(F.struct("kind", "start", "end")).alias("one"))
+    new = new.groupBy("id", "mark").agg(F.collect_list("one").alias("new"))
     joined = scanned.alias("s").join(new.alias("n"), F.expr("s.id <=> n.id and s.mark = n.mark"), "left")
-    found = F.when(F.isnull("new"), F.col("seeds")).otherwise(F.array_sort(F.concat("seeds", first)))
+    found = F.when(F.isnull("new"), F.col("seeds")).otherwise(F.array_sort(F.concat("seeds", "new")))
     return joined.select("s.id", "s.mark", "seeds", found.alias("found"))
 
 

@@ -92,27 +92,39 @@ def restore(word: str, model: list[float], breaks: bool = False) -> str:
     """The likeliest plain word behind ``word``; ``word`` itself where it
     holds other characters than letters a to z, look-alikes and separators.
     With ``breaks`` it may be several words, with spaces between them."""
-    # by the last two letters: the best score so far and its letters
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # By the last two letters: the best score so far, and its letters as a
+    # chain back from the last one, so that no step copies the word.
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     before = ""
     for char in word:
         options = [(char, 0.0)] if "a" <= char <= "z" else [(letter, REPLACED) for letter in LOOK_ALIKES.get(char, "")]
         skip = SEPARATED if char in SEPARATORS else REPEATED if char == before else None
         if not options and skip is None:
             return word
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
-            found = [((b, ord(letter) - 96), score + cost + model[(a * ALPHABET + b) * ALPHABET + ord(letter) - 96], text + letter) for letter, cost in options]
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, chain) in best.items():
+            found = [((b, ord(letter) - 96), score + cost + model[(a * ALPHABET + b) * ALPHABET + ord(letter) - 96], (letter, chain)) for letter, cost in options]
             if skip is not None:
-                found.append(((a, b), score + skip, text))
+                found.append(((a, b), score + skip, chain))
             for state, value, letters in found:
                 if state not in after or value > after[state][0]:
                     after[state] = (value, letters)
         if breaks:
-            ends = max((score + model[(a * ALPHABET + b) * ALPHABET], text) for (a, b), (score, text) in after.items() if b)
-            after[0, 0] = (ends[0], ends[1] + " ")
+            score, chain = likeliest_end(after, model)
+            after[0, 0] = (score, (" ", chain))
         best, before = after, char
-    return max((score + model[(a * ALPHABET + b) * ALPHABET], text) for (a, b), (score, text) in best.items() if b or not breaks)[1]
+    chain, letters = likeliest_end(best, model, breaks)[1], []
+    while chain:
+        letter, chain = chain
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def likeliest_end(states: dict[tuple[int, int], tuple[float, tuple]], model: list[float], in_word: bool = True) -> tuple[float, tuple]:
+    """The best score and letters if the word ends here; with ``in_word`` only
+    after a letter."""
+    ends = ((score + model[(a * ALPHABET + b) * ALPHABET], chain) for (a, b), (score, chain) in states.items() if b or not in_word)
+    return max(ends, key=lambda end: end[0])
 
 
 DISGUISED = r"^.*[a-z].*[^\p{L}].*$|^[^\p{L}]+[a-z]|" + THRICE

@@ -53,6 +53,15 @@ def test_patterns_find_unseen_identifiers(docs):
     assert not found[201].found
 
 
+def test_many_findings_in_one_text(spark, docs):
+    """Each place is found once, also where a second pattern surrounds it."""
+    n, part = 2_000, "please reach me at x7(at)mail today "
+    seeds = "".join(f"please reach me at user{i}@mail.example.com today " for i in range(6 * n))
+    more = spark.createDataFrame([(300, part * n, "x", 0), (301, seeds, "x", 0)], docs.schema)
+    found = personal_data.find(docs.union(more)).where("id = 300").first().found
+    assert [tuple(s) for s in found] == [(0, len(part) * i + 19, len(part) * i + 29) for i in range(n)]
+
+
 def test_masked_texts(docs):
     masked = personal_data.mask(docs)
     assert masked.columns == docs.columns and masked.count() == docs.count()

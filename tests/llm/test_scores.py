@@ -8,6 +8,7 @@ import itertools
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,41 @@ def test_restored_words():
         assert toxicity.restore(disguised, model) == plain
 
 
+def test_restored_words_are_the_likeliest():
+    """Against trying every letter or omission behind each character."""
+    draw = random.Random(8)
+    table = np.log(np.random.default_rng(8).dirichlet(np.ones(toxicity.ALPHABET), toxicity.ALPHABET**2)).ravel().tolist()
+
+    def score(letters: str) -> float:
+        codes = [0, 0, *[ord(c) - 96 for c in letters], 0]
+        return sum(table[(a * toxicity.ALPHABET + b) * toxicity.ALPHABET + c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+
+    for _ in range(60):
+        word = "".join(draw.choices("aabst1350*.-", k=draw.randint(1, 7)))
+        choices, before = [], ""
+        for char in word:
+            options = [(char, 0.0)] if char.isalpha() else [(letter, toxicity.REPLACED) for letter in toxicity.LOOK_ALIKES.get(char, "")]
+            if char in toxicity.SEPARATORS or char == before:
+                options.append(("", toxicity.SEPARATED if char in toxicity.SEPARATORS else toxicity.REPEATED))
+            choices.append(options)
+            before = char
+        readings = {}
+        for reading in itertools.product(*choices):
+            letters = "".join(letter for letter, _ in reading)
+            readings[letters] = max(readings.get(letters, -math.inf), sum(cost for _, cost in reading) + score(letters))
+        assert readings[toxicity.restore(word, table)] == pytest.approx(max(readings.values()))
+
+
+def test_very_long_words_take_linear_time():
+    model = [-3.0] * toxicity.ALPHABET**3
+    times = []
+    for length in (50_000, 400_000):
+        started = time.perf_counter()
+        assert len(toxicity.restore("st0p" * (length // 4), model)) == length
+        times.append(time.perf_counter() - started)
+    assert times[1] < 30 * times[0]  # eight times the length; 64 if quadratic
+
+
 def test_disguised_words_are_read():
     """Insults in made-up spellings: set apart after another word, with a
     doubled letter, with a sign as first or last letter."""
