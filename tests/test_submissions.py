@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions import parse_rating, parse_ref
 from forkcast.operators import submissions as subs
+from forkcast.plans import pipeline
 from forkcast.plans import submissions as jobs
 from tests.conftest import assert_same_rows
 
@@ -105,3 +106,16 @@ def test_late_lines(spark):
     )
     got = {r.batch_id: (r.n_lines, r.n_late, r.max_lateness_seconds) for r in subs.late_lines_per_batch(lines).collect()}
     assert got == {1: (1, 0, 0), 2: (2, 1, 2 * 86400), 3: (1, 1, 2 * 86400)}
+
+
+def test_merging_one_batch_writes_few_files_and_replays_add_nothing(spark, tmp_path):
+    columns = "batch_id bigint, line_no int, user int, item int, rating double, reason string"
+    lines = spark.createDataFrame([(3, n, n, n % 7, 4.0, None) for n in range(1, 101)] * 2, columns)
+    folder = tmp_path / "origin=submission" / "batch_id=3"
+    pipeline.merge_into_training(spark, str(tmp_path), lines.where("line_no <= 60"), [3])
+    assert len(list(folder.glob("*.parquet"))) == 1
+    for _ in range(2):
+        pipeline.merge_into_training(spark, str(tmp_path), lines, [3])
+        assert len(list(folder.glob("*.parquet"))) == 2
+    merged = spark.read.parquet(str(folder)).select("line_id").collect()
+    assert sorted(r.line_id for r in merged) == [3_000_000 + n for n in range(1, 101)]
