@@ -8,7 +8,8 @@ ambiguous and ignored.
 Top-n per user is exact and blocked: users and venues are grouped into
 blocks, each pair of blocks is scored as one matrix product inside a Python
 task (NumPy), and a task keeps only the best ``n`` of each user over the
-venue blocks it has seen. User blocks are dealt to an explicit number of
+venue blocks it has seen. Once a user has ``n`` venues, others are scored only
+if their vectors are long enough to reach the last of these. User blocks are dealt to an explicit number of
 tasks. Nothing per user-venue pair is ever materialised as a row, and the
 venue blocks are broadcast only when the venue table's size has been checked.
 """
@@ -119,6 +120,14 @@ def _block_scores(user_mat: np.ndarray, item_mat: np.ndarray) -> np.ndarray:
     return _round_half_up(acc)
 
 
+def _pair_scores(user_rows: np.ndarray, item_rows: np.ndarray) -> np.ndarray:
+    """Rounded scores of users and items side by side, as :func:`_block_scores` has them."""
+    acc = np.zeros(len(user_rows), dtype=np.float64)
+    for k in range(user_rows.shape[1]):
+        acc += user_rows[:, k] * item_rows[:, k]
+    return _round_half_up(acc)
+
+
 # Users are scored in slices of this many rows, so a slice's score matrix
 # stays cache-sized however large the venue block is.
 USER_SLICE = 256
@@ -157,6 +166,20 @@ class Best:
         order = np.lexsort((_label_rank(labels), items, -scores), axis=1)[:, :n]
         return Best(*(np.take_along_axis(a, order, axis=1) for a in (items, labels, scores)))
 
+    def insert(self, users: np.ndarray, items: np.ndarray, labels: np.ndarray, scores: np.ndarray) -> Best:
+        """Rank single items, each for the user in row ``users``, among these; as many stay."""
+        changed, n = np.unique(users), self.items.shape[1]
+        users = np.concatenate([np.repeat(changed, n), users])
+        items = np.concatenate([self.items[changed].reshape(-1), items])
+        labels = np.concatenate([self.labels[changed].reshape(-1), labels])
+        scores = np.concatenate([self.scores[changed].reshape(-1), scores])
+        order = np.lexsort((_label_rank(labels), items, -scores, users))
+        first = np.searchsorted(users[order], changed)
+        kept = order[first[:, None] + np.arange(n)]
+        merged = Best(self.items.copy(), self.labels.copy(), self.scores.copy())
+        merged.items[changed], merged.labels[changed], merged.scores[changed] = items[kept], labels[kept], scores[kept]
+        return merged
+
 
 def _label_rank(labels: np.ndarray) -> np.ndarray:
     return np.unique(labels, return_inverse=True)[1].reshape(labels.shape)
@@ -194,6 +217,44 @@ def _best_of_block(user_mat: np.ndarray, item_ids, item_labels, item_feats, n: i
     return Best(iids[picked], labels[picked], np.concatenate(best))
 
 
+def _improve(best: Best, user_mat: np.ndarray, item_ids, item_labels, item_feats, left_out=None) -> Best:
+    """``best`` with those items of a further block that rank among its items.
+
+    A score is at most the product of the two vectors' lengths, so items too
+    short for a user's last score are passed over. A plain matrix product finds
+    the others that may reach it; only these get their exact scores."""
+    iids = np.asarray(item_ids, dtype=np.int64)
+    labels = np.zeros(len(iids), dtype=np.int8) if item_labels is None else np.asarray(item_labels, dtype=object)
+    imat = np.asarray(item_feats, dtype=np.float64).reshape(len(iids), user_mat.shape[1])
+    lengths = np.sqrt((imat * imat).sum(axis=1))
+    longest_first = np.argsort(-lengths)
+    iids, labels, imat, lengths = (a[longest_first] for a in (iids, labels, imat, lengths))
+    user_lengths = np.sqrt((user_mat * user_mat).sum(axis=1))
+    # Allows for rounded scores and for products added in another order.
+    slack = 10.0**-SCORE_DECIMALS + 1e-14 * user_lengths * lengths[0]
+    least = np.maximum(best.scores[:, -1] - slack, np.finfo(np.float64).min)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        least_length = np.where(least > 0, least / user_lengths, 0.0)
+    # Users that need items of like length are compared together.
+    by_length = np.argsort(least_length)
+    users, items = [], []
+    for start in range(0, len(user_mat), USER_SLICE):
+        some = by_length[start : start + USER_SLICE]
+        n_items = np.searchsorted(-lengths, -least_length[some[0]] * (1 - 1e-14), side="right")
+        if n_items == 0:
+            break
+        products = user_mat[some] @ imat[:n_items].T
+        if left_out is not None:
+            _leave_out(products, [left_out[u] for u in some], iids[:n_items])
+        row, item = np.nonzero(products >= least[some, None])
+        users.append(some[row])
+        items.append(item)
+    if not any(len(found) for found in users):
+        return best
+    users, items = np.concatenate(users), np.concatenate(items)
+    return best.insert(users, iids[items], labels[items], _pair_scores(user_mat[users], imat[items]))
+
+
 # Optional column of the users: ids of items that are not to be listed.
 LEFT_OUT = "left_out"
 
@@ -330,8 +391,12 @@ def top_n_by_score(
                     current, best = block, None
                     user_ids = np.asarray(row["ublk_ids"], dtype=np.int64)
                     user_mat = np.asarray(row["ublk_feats"], dtype=np.float64).reshape(len(user_ids), rank)
-                found = _best_of_block(user_mat, row["vblk_ids"], row.get("vblk_labels"), row["vblk_feats"], n, row.get(f"ublk_{LEFT_OUT}"))
-                best = found if best is None else best.merge(found, n)
+                items, left_out = (row["vblk_ids"], row.get("vblk_labels"), row["vblk_feats"]), row.get(f"ublk_{LEFT_OUT}")
+                if best is not None and best.items.shape[1] == n:
+                    best = _improve(best, user_mat, *items, left_out)
+                else:
+                    found = _best_of_block(user_mat, *items, n, left_out)
+                    best = found if best is None else best.merge(found, n)
         if best is not None:
             yield frame(current, user_ids, best)
 

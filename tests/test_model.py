@@ -161,6 +161,23 @@ def test_one_frame_per_user_block(spark):
     assert {(r.user, r.rank, r.item, round(r.score, 6)) for r in got.collect()} == _brute_force(users, venues, 5, 4)
 
 
+@pytest.mark.parametrize("coarse", [False, True])
+def test_further_venues_are_scored_only_if_they_may_rank(monkeypatch, coarse):
+    rng = np.random.default_rng(11)
+    vectors = rng.integers(-2, 3, (2300, 10)).astype(float) if coarse else rng.normal(0.5, 0.3, (2300, 10))
+    users, venues, ids = vectors[:300], vectors[300:], rng.permutation(2000)
+    users[7] = 0.0
+    left_out = [rng.choice(ids, 20) for _ in users]
+    first, further = (ids[:1000], None, venues[:1000]), (ids[1000:], None, venues[1000:])
+    best = factors._best_of_block(users, *first, 10, left_out)
+    want = best.merge(factors._best_of_block(users, *further, 10, left_out), 10)
+    scored, pair_scores = [], factors._pair_scores
+    monkeypatch.setattr(factors, "_pair_scores", lambda u, v: scored.append(len(u)) or pair_scores(u, v))
+    got = factors._improve(best, users, *further, left_out)
+    assert (got.items == want.items).all() and (got.scores == want.scores).all()
+    assert 0 < sum(scored) < 0.05 * len(users) * 1000
+
+
 @pytest.fixture
 def splitting_joins(spark):
     """No broadcasts, and partitions count as skewed at test size."""
