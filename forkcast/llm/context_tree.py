@@ -102,6 +102,29 @@ def unpack_codes(data: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel()
 
 
+def pack_words(words: pa.Array) -> bytes:
+    """Words, which hold no spaces, compressed together. As an array each would
+    take a place and padding besides its bytes."""
+    return pa.compress(pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_buffer(), "zstd", asbytes=True)
+
+
+def unpack_words(data: bytes, size: int) -> pa.Array:
+    text = pa.StringArray.from_buffers(1, pa.array([0, size], pa.int32()).buffers()[1], pa.decompress(data, size, "zstd"))
+    return pc.split_pattern(text, " ").values
+
+
+def packed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks with their words and counts packed, to be shuffled."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            one = batch.slice(row, 1)
+            words, counts = one.column("words")[0].values, one.column("counts")[0].values
+            size = pc.sum(pc.binary_length(words)).as_py() + len(words) - 1
+            packed = {"words": pa.array([pack_words(words)], pa.binary()), "words_size": pa.array([size], pa.int32()), "counts": pa.array([pack_codes(counts.to_numpy())], pa.binary())}
+            yield pa.RecordBatch.from_pydict({name: one.column(name) for name in ("block", "ids", "n_words", "codes")} | packed)
+            release_memory()
+
+
 def to_blocks(docs: DataFrame) -> DataFrame:
     """Rows ``id, text, learn`` as blocks of numbered words. ``counts`` has
     how often each word occurs in texts to learn from."""
@@ -365,10 +388,10 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
         return texts
 
     def scored_texts(block: pa.Table, values: pa.Table) -> pa.Table:
-        ids, n_words, codes, words, counts = (block.column(name)[0] for name in ("ids", "n_words", "codes", "words", "counts"))
-        words, n_words = words.values, n_words.values.to_numpy()
+        ids, n_words, codes, words, size, counts = (block.column(name)[0] for name in ("ids", "n_words", "codes", "words", "words_size", "counts"))
+        words, n_words = unpack_words(words.as_py(), size.as_py()), n_words.values.to_numpy()
         tokens, begins = running_text(unpack_codes(codes.as_py(), int(n_words.sum())), n_words)
-        total = counts.values.to_numpy().astype(float)
+        total = unpack_codes(counts.as_py(), len(words)).astype(float)
         of_words = values.filter(pc.less(values.column("key"), 0))
         total[-1 - of_words.column("key").to_numpy()] = of_words.column("total").to_numpy()
         key, value = values.column("key").to_numpy(), values.column("log_p").to_numpy()
@@ -393,4 +416,5 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
         return pa.table({name: pc.cast(pa.array(column) if isinstance(column, np.ndarray) else column, pa.int64()) if name[:2] in ("n_", "tr") else column for name, column in out.items()})
 
     columns = f"id {kind}, n_tokens long, n_known long, train_tokens long, n_bytes long, base_score double, score double, bits_per_byte double"
-    return blocks.groupBy("block").cogroup(values.groupBy("of")).applyInArrow(scored, columns).withColumnRenamed("id", id_column)
+    packed = blocks.mapInArrow(packed_blocks, f"block long, ids array<{kind}>, n_words array<int>, codes binary, words binary, words_size int, counts binary")
+    return packed.groupBy("block").cogroup(values.groupBy("of")).applyInArrow(scored, columns).withColumnRenamed("id", id_column)

@@ -245,3 +245,12 @@ def test_rules_fail_in_one_way():
     patterns = [([1] * 6, 900), *[([-1 if i == k else 1 for i in range(6)], 20) for k in range(5)]]
     classes = quality_rules.estimate_rates(patterns)
     assert [quality_rules.posteriors(p, classes)[0] > 0.5 for p, _ in patterns] == [True, *itertools.repeat(False, 5)]
+
+
+def test_packed_words_are_small_and_come_back():
+    words = pa.array([context_tree.END, "", "naïve", "語", *(f"word{n}" for n in range(5000))])
+    packed = context_tree.pack_words(words)
+    assert len(packed) < words.nbytes / 3
+    assert context_tree.unpack_words(packed, len(" ".join(words.to_pylist()).encode())) == words
+    end = words.slice(0, 1)
+    assert context_tree.unpack_words(context_tree.pack_words(end), 1) == end
