@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from forkcast.llm.words import WordCodes, arrow_function, lists_at, portions
+from forkcast.llm.words import WordCodes, arrow_function, kept_for_stage, lists_at, portions
 
 
 def byte_symbols() -> list[str]:
@@ -123,7 +123,7 @@ class Codec:
         return [data[a : max(a, b - 1)] for a, b in zip(bounds, bounds[1:])]
 
 
-@functools.lru_cache(2)
+@kept_for_stage
 def codec(spec: str) -> Codec:
     return Codec(spec)
 

@@ -19,7 +19,6 @@ each row is a document of its own.
 
 from __future__ import annotations
 
-import functools
 import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.llm.bpe import read_spec
-from forkcast.llm.words import WordCodes, portions
+from forkcast.llm.words import WordCodes, kept_for_stage, portions
 from forkcast.session import ship_package
 
 TIERS = (256, 512, 1024, 2048)
@@ -40,6 +39,7 @@ POOL_TOKENS = 1 << 20
 STEP_TOKENS = 1 << 16
 TIER_GROUPS = 1 << 30  # each tier's own range of group numbers in a task
 OUTPUT_ROWS = 4_000
+PORTION = 4 << 20
 
 
 class Piece(NamedTuple):
@@ -121,7 +121,7 @@ PIECE = "start long, length long, ids binary, doc_tokens long, sequence_id long,
 PIECE_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
 
-@functools.lru_cache(2)
+@kept_for_stage
 def library_codes(spec: str) -> WordCodes:
     """Ids of words as the ``tokenizers`` library gives them."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -134,8 +134,8 @@ def library_codes(spec: str) -> WordCodes:
     tokenizer.no_padding()
 
     def encode(words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), 20_000):
-            for found in tokenizer.encode_batch_fast(words[start : start + 20_000], add_special_tokens=False):
+        for start in range(0, len(words), 4_000):
+            for found in tokenizer.encode_batch_fast(words[start : start + 4_000], add_special_tokens=False):
                 yield array("I", found.ids).tobytes()
 
     return WordCodes(encode, max_words=1_000_000)
@@ -165,7 +165,7 @@ def pack(docs: DataFrame, path: str, closing_id: int, id_column: str = "doc_id",
 
         for rows in batches:
             kind, done = rows.column(0).type, 0
-            for part in portions(rows.column(1)):
+            for part in portions(rows.column(1), PORTION):
                 ids, bounds = library_codes(spec).of_texts(part)
                 data, at = ids.tobytes(), (4 * bounds).tolist()
                 for key, a, b in zip(rows.column(0).slice(done, len(part)).to_pylist(), at, at[1:]):

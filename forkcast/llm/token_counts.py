@@ -9,7 +9,6 @@ task. Null and empty texts have no tokens.
 
 from __future__ import annotations
 
-import functools
 import os
 
 import numpy as np
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import Column
 
 from forkcast.llm.bpe import read_spec
-from forkcast.llm.words import arrow_function, portions
+from forkcast.llm.words import arrow_function, kept_for_stage, portions
 
 # Unicode white space, as a character class for RE2 (whose \s is ASCII only).
 WHITE = r"\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -71,7 +70,7 @@ class Counter:
         return np.add.reduceat(total, bounds[:-1])
 
 
-@functools.lru_cache(2)
+@kept_for_stage
 def counter(spec: str) -> Counter:
     return Counter(spec)
 

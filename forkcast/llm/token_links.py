@@ -20,7 +20,6 @@ one of the two can't give back exactly. Every row counts by itself.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import heapq
 import itertools
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 
 from forkcast.llm.bpe import byte_symbols, read_spec
 from forkcast.llm.token_counts import safe_parts
-from forkcast.llm.words import lists_at, portions, release_memory
+from forkcast.llm.words import kept_for_stage, lists_at, portions, release_memory
 from forkcast.session import run_folder, ship_package
 
 BLOCK_BYTES = 8 << 20
@@ -137,7 +136,7 @@ class Aligner:
         return named | {"groups": described}, of_parts.take(coded.indices).flatten().to_numpy()[kept], of_text[kept]
 
 
-@functools.lru_cache(1)
+@kept_for_stage
 def aligner(spec: str, pieces: bytes) -> Aligner:
     return Aligner(spec, pieces)
 

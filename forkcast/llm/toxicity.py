@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.llm.learning import labelled_sample
-from forkcast.llm.words import arrow_function, portions, split_words
+from forkcast.llm.words import arrow_function, kept_for_stage, portions, split_words
 from forkcast.session import ship_package
 
 MAX_LABELLED = 20_000
@@ -175,7 +175,7 @@ class Reader:
         return plain, codes, texts_of
 
 
-@functools.lru_cache(2)
+@kept_for_stage
 def reader(model: bytes) -> Reader:
     return Reader(model)
 

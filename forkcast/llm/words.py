@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import ctypes
+import functools
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +37,36 @@ def release_memory() -> None:
         trim(0)
 
 
+_stores: list = []
+_stage: int | None = None
+
+
+def kept_for_stage(make: Callable) -> Callable:
+    """Like ``functools.lru_cache``, for what a Python worker keeps from task
+    to task: vocabularies, words and their ids. It goes when the worker takes
+    up texts of another stage, which may need the memory for its own."""
+    kept = functools.lru_cache(2)(make)
+    _stores.append(kept)
+    return kept
+
+
+def drop_earlier_stores() -> None:
+    """Drop what this worker keeps from other stages than the present one."""
+    global _stage
+    context = TaskContext.get()
+    stage = context.stageId() if context else None
+    if stage != _stage:
+        _stage = stage
+        for kept in _stores:
+            kept.cache_clear()
+        gc.collect()
+        release_memory()
+
+
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[pa.Array]:
     """Cut a text column into consecutive slices of at most ``max_bytes``
     (one text at least); nulls become empty texts."""
+    drop_earlier_stores()
     texts = pc.fill_null(texts, "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
@@ -71,8 +101,9 @@ class WordCodes:
     """Token ids of whole texts from the token ids of their distinct words.
 
     For tokenizers that never join characters across white space. Each
-    distinct word is encoded once and kept; the store is emptied when it
-    reaches ``max_words``, which bounds a worker's memory."""
+    distinct word is encoded once and kept; when the store reaches
+    ``max_words``, which bounds a worker's memory, only words that have just
+    occurred again stay."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_words: int = 500_000):
         self.encode, self.max_words = encode, max_words
@@ -80,7 +111,7 @@ class WordCodes:
 
     def of_words(self, words: list[str]) -> pa.Array:
         if len(self.known) + len(words) > self.max_words:
-            self.known.clear()
+            self.known = {word: self.known[word] for word in words if word in self.known}
         new = [word for word in words if word not in self.known]
         self.known.update(zip(new, self.encode(new), strict=True))
         found = [self.known[word] for word in words]

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forkcast.llm import bpe, packing, token_counts
+from forkcast.llm import bpe, packing, token_counts, words
 
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -109,3 +111,27 @@ def test_every_character_is_encoded_as_by_the_library():
     words = [f"a{c}b{c}{c}1{c}" for c in characters]
     for word, coded in zip(words, library.encode_batch(words, add_special_tokens=False)):
         assert codec.encode_word(word) == coded.ids, hex(ord(word[1]))
+
+
+def test_a_worker_keeps_words_for_one_stage(monkeypatch):
+    """The next stage finds the memory free."""
+    spec, texts = bpe.read_spec(WORD_BPE), pa.array(["one two"])
+    for stage, kept in ((1, 0), (1, 1), (2, 0)):
+        monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(stageId=lambda: stage))
+        for part in words.portions(texts):
+            assert packing.library_codes.cache_info().currsize == kept
+            packing.library_codes(spec).of_texts(part)
+
+
+def test_a_full_store_keeps_words_that_recur():
+    encoded = []
+
+    def encode(new):
+        encoded.extend(new)
+        return [bytes(4)] * len(new)
+
+    codes = words.WordCodes(encode, max_words=3)
+    codes.of_words(["a", "b"])
+    codes.of_words(["a", "c"])
+    assert encoded == ["a", "b", "c"]
+    assert set(codes.known) == {"a", "c"}
