@@ -20,16 +20,20 @@ each row is a document of its own.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.llm.bpe import read_spec
+from forkcast.llm.bpe import byte_symbols, read_spec
 from forkcast.llm.words import WordCodes, kept_for_stage, portions
 from forkcast.session import ship_package
 
@@ -40,6 +44,8 @@ STEP_TOKENS = 1 << 16
 TIER_GROUPS = 1 << 30  # each tier's own range of group numbers in a task
 OUTPUT_ROWS = 4_000
 PORTION = 4 << 20
+LETTERS = re.compile("[A-Za-zªµºÀ-ÖØ-öø-ÿЀ-џ]+")
+SIGNS = '!"#$%&()*+,-./:;=?@[]^_`{|}~'  # an apostrophe may begin a word's ending
 
 
 class Piece(NamedTuple):
@@ -121,24 +127,58 @@ PIECE = "start long, length long, ids binary, doc_tokens long, sequence_id long,
 PIECE_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
 
-@kept_for_stage
-def library_codes(spec: str) -> WordCodes:
-    """Ids of words as the ``tokenizers`` library gives them."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from array import array
-
-    from tokenizers import Tokenizer
+class LibraryCodes(WordCodes):
+    """Ids of words as the ``tokenizers`` library gives them.
+
+    Most new words are runs of letters. Where the vocabulary's rules only put
+    them into lower case, they go straight to the library's merging model,
+    which takes a quarter of the time. Signs that the rules part from letters
+    are words of their own, so that a word is encoded once whatever follows it."""
+
+    def __init__(self, spec: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        super().__init__(self.encode_words, max_words=1_000_000)
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.symbols = dict(enumerate(byte_symbols()))
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        letters = "".join(c for c in map(chr, range(0x500)) if LETTERS.fullmatch(c))
+        self.direct = self.pieces(letters) == [self.lowered(letters)] and not any(map(LETTERS.fullmatch, added))
+        signs = [s for s in SIGNS if self.pieces(f"a{s}") == ["a", s] and not any(s in token for token in added)]
+        self.sign_after_letter = f"([A-Za-z])([{''.join(map(re.escape, signs))}])" if signs else None
+
+    def pieces(self, text: str) -> list[str]:
+        """The parts of a text within which symbols merge."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def lowered(self, word: str) -> str:
+        """A run of letters in lower case, a symbol for each byte."""
+        word = word.lower()
+        return word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols)
+
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for word in words:
+            if self.direct and LETTERS.fullmatch(word):
+                ids = [token.id for token in self.model.tokenize(self.lowered(word))]
+            else:
+                ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+            yield array("I", ids).tobytes()
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.sign_after_letter:
+            texts = pc.replace_substring_regex(texts, self.sign_after_letter, r"\1 \2")
+        return super().of_texts(texts)
 
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
 
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), 4_000):
-            for found in tokenizer.encode_batch_fast(words[start : start + 4_000], add_special_tokens=False):
-                yield array("I", found.ids).tobytes()
-
-    return WordCodes(encode, max_words=1_000_000)
+@kept_for_stage
+def library_codes(spec: str) -> LibraryCodes:
+    return LibraryCodes(spec)
 
 
 def pack(docs: DataFrame, path: str, closing_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

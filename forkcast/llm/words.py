@@ -112,9 +112,10 @@ class WordCodes:
     def of_words(self, words: list[str]) -> pa.Array:
         if len(self.known) + len(words) > self.max_words:
             self.known = {word: self.known[word] for word in words if word in self.known}
-        new = [word for word in words if word not in self.known]
+        found = list(map(self.known.get, words))
+        new = [word for word, ids in zip(words, found) if ids is None]
         self.known.update(zip(new, self.encode(new), strict=True))
-        found = [self.known[word] for word in words]
+        found = [self.known[word] if ids is None else ids for word, ids in zip(words, found)]
         bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))) // 4
         return lists_at(pa.array(np.frombuffer(b"".join(found), "<i4")), bounds)
 
@@ -123,5 +124,6 @@ class WordCodes:
         than texts)."""
         words, bounds = split_words(texts)
         coded = words.dictionary_encode()
-        taken = self.of_words(coded.dictionary.to_pylist()).take(coded.indices)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # ten times as fast as to_pylist
+        taken = self.of_words(distinct).take(coded.indices)
         return taken.flatten().to_numpy(), taken.offsets.to_numpy().astype(np.int64)[bounds]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import json
 import os
 from types import SimpleNamespace
 
@@ -135,3 +137,37 @@ def test_a_full_store_keeps_words_that_recur():
     codes.of_words(["a", "c"])
     assert encoded == ["a", "b", "c"]
     assert set(codes.known) == {"a", "c"}
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows():
+    codes = packing.LibraryCodes(bpe.read_spec(WORD_BPE))
+    codes.of_texts(pa.array(["word word, word. (word) word;"]))
+    assert set(codes.known) == {"word", ",", ".", ";", "(word", ")"}
+
+
+def other_rules(change):
+    spec = json.loads(bpe.read_spec(WORD_BPE))
+    change(spec)
+    return json.dumps(spec)
+
+
+# Vocabularies that keep capitals, or look for added words or signs first.
+SPECS = [
+    bpe.read_spec(WORD_BPE),
+    other_rules(lambda spec: spec["normalizer"]["normalizers"].pop()),
+    other_rules(lambda spec: spec["added_tokens"][0].update(content="the")),
+    other_rules(lambda spec: spec["added_tokens"][0].update(content="e.g")),
+]
+FRAGMENTS = ["The", "the", "other", "e.g.", "it's", "IT'S", ".'s", "x'", "é,", "Й", "İ", "\u0331", "\u0338", "=", "...", "a-b", "<|endoftext|>", "<|ENDOFTEXT|>", "ª", "ÿ", " ", "\n"]
+
+
+@functools.cache
+def packing_codes(spec):
+    return packing.LibraryCodes(spec), Tokenizer.from_str(spec)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(max_codepoint=0x4FF, exclude_categories=["Cs"]), max_size=4)).map("".join))
+def test_packing_encodes_any_text_like_the_library(text):
+    for codes, library in map(packing_codes, SPECS):
+        assert codes.of_texts(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
